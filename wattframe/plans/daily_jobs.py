@@ -101,6 +101,15 @@ def daily_features_all_sources_job(spark: SparkSession, data_dir: str) -> DataFr
     return write_table(merged, table_location(spark, "daily_features_all"))
 
 
+def clean_daily_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily features of the cleaned readings (rejected meters, imputation and flat days applied first)."""
+    from .quality_jobs import clean_readings_job
+
+    cleaned = clean_readings_job(spark, data_dir).drop("imputed")
+    features = D.daily_features(R.daily_profiles(cleaned, READINGS.step_minutes), READINGS)
+    return write_table(features, table_location(spark, "daily_features_clean/readings"))
+
+
 # Intermediate tables of the readings job.
 
 def readings_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
