@@ -135,7 +135,7 @@ def _interpolated(v_raw: Column, base: Column, g_lo: Column, g_hi: Column,
     return let(F.filter(F.sequence(F.lit(0), F.lit(n - 1)), lambda k: F.get(v_raw, k).isNotNull()), fill_with)
 
 
-def _fillable_day(v_raw: Column, prev_tail: Column, lo_slot: Column, hi_slot: Column, n: int) -> Column:
+def fillable_day(v_raw: Column, prev_tail: Column, lo_slot: Column, hi_slot: Column, n: int) -> Column:
     """True when the day spans the whole grid range and every NULL slot follows a valid one.
 
     Exactly the days that are complete after one-slot interpolation, found
@@ -208,6 +208,15 @@ def grid_days(readings: DataFrame, step_minutes: int = 30, order_col: str = "rea
     return out
 
 
+def profiles_from_days(days: DataFrame, n: int) -> DataFrame:
+    """Interpolated profile (v, day_sum) of day rows already known to be complete."""
+    filled = _interpolated(F.col("v_raw"), F.col("base"), F.col("g_lo"), F.col("g_hi"),
+                           F.col("prev_tail"), F.col("next_head"), n)
+    out = days.select("unique_id", "date", let(filled, lambda v: F.struct(
+        v.alias("v"), array_sum(v).alias("day_sum"))).alias("_p"))
+    return out.select("unique_id", "date", "_p.v", "_p.day_sum")
+
+
 def daily_profiles(readings: DataFrame, step_minutes: int = 30, order_col: str = "reading_id") -> DataFrame:
     """One row per meter and complete day: every slot on the grid and non-NULL after interpolation.
 
@@ -215,12 +224,8 @@ def daily_profiles(readings: DataFrame, step_minutes: int = 30, order_col: str =
     """
     n = 1440 // step_minutes
     days = grid_days(readings, step_minutes, order_col, interpolate=False)
-    done = days.where(_fillable_day(F.col("v_raw"), F.col("prev_tail"), F.col("lo_slot"), F.col("hi_slot"), n))
-    filled = _interpolated(F.col("v_raw"), F.col("base"), F.col("g_lo"), F.col("g_hi"),
-                           F.col("prev_tail"), F.col("next_head"), n)
-    out = done.select("unique_id", "date", let(filled, lambda v: F.struct(
-        v.alias("v"), array_sum(v).alias("day_sum"))).alias("_p"))
-    return out.select("unique_id", "date", "_p.v", "_p.day_sum")
+    done = days.where(fillable_day(F.col("v_raw"), F.col("prev_tail"), F.col("lo_slot"), F.col("hi_slot"), n))
+    return profiles_from_days(done, n)
 
 
 def align_to_grid(readings: DataFrame, step_minutes: int = 30, order_col: str = "reading_id") -> DataFrame:
@@ -323,7 +328,7 @@ def complete_day_counts(readings: DataFrame, step_minutes: int = 30, order_col:
     per_meter = days.groupBy("unique_id").agg(
         F.sum("valid").alias("valid_slots"),
         F.count_if(full_range & (F.col("valid") == n)).alias("complete_before"),
-        F.count_if(_fillable_day(F.col("v_raw"), F.col("prev_tail"), F.col("lo_slot"), F.col("hi_slot"), n))
+        F.count_if(fillable_day(F.col("v_raw"), F.col("prev_tail"), F.col("lo_slot"), F.col("hi_slot"), n))
         .alias("complete_after"),
     )
     return bounds.join(per_meter, "unique_id", "left").select(

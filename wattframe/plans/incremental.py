@@ -14,24 +14,17 @@ from pyspark.sql import functions as F
 from ..config import DailyParams
 from ..operators import daily as D
 from ..operators import regularize as R
-from .output import write_table
+from .output import path_exists, write_table
 
 LOG_COLUMNS = ["unique_id", "dataset", "finished_at"]
 FEATURE_BUCKETS = 64
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def done_meters(spark: SparkSession, given_log: DataFrame, state_dir: str, dataset: str) -> DataFrame:
     """Meters of ``dataset`` already finished: in the given log or in this job's own log."""
     logs = given_log.select(*LOG_COLUMNS)
     own = f"{state_dir}/completed_meters"
-    if _exists(spark, own):
+    if path_exists(spark, own):
         logs = logs.unionByName(spark.read.parquet(own).select(*LOG_COLUMNS))
     return logs.where(F.col("dataset") == dataset).select("unique_id").distinct()
 
