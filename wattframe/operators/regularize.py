@@ -46,8 +46,10 @@ def dedupe_readings(readings: DataFrame, order_col: str = "reading_id") -> DataF
     """
     keys = ["unique_id", "timestamp"]
     rest = [c for c in readings.columns if c not in keys]
-    picked = readings.groupBy(*keys).agg(F.min_by(F.struct(*rest), F.col(order_col)).alias("_first"))
-    return picked.select(*[F.col(c) if c in keys else F.col(f"_first.{c}") for c in readings.columns])
+    # One min_by per column keeps every aggregation buffer a primitive, so Spark
+    # plans a hash aggregate (with map-side combining) instead of a sort.
+    aggs = [(F.min(c) if c == order_col else F.min_by(c, F.col(order_col))).alias(c) for c in rest]
+    return readings.groupBy(*keys).agg(*aggs).select(*readings.columns)
 
 
 def meter_bounds(readings: DataFrame, step_minutes: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators.predict import connection_profiles, train_and_score
 from ..sources.readings import read_source
 from .daily_jobs import source_daily_features
+from .output import table_location, write_table
 
 
 def connection_labels(spark: SparkSession, data_dir: str, indicator: str) -> DataFrame:
@@ -18,8 +19,14 @@ def connection_labels(spark: SparkSession, data_dir: str, indicator: str) -> Dat
 
 def _predict(spark: SparkSession, data_dir: str, indicator: str, winter: bool = False) -> DataFrame:
     features = source_daily_features(spark, data_dir, "export")
-    profiles = connection_profiles(features, winter=winter)
-    return train_and_score(profiles, connection_labels(spark, data_dir, indicator))
+    # The model makes several passes over its input; a written per-connection
+    # table keeps each pass from recomputing the daily features.
+    name = "winter" if winter else "all"
+    profiles = write_table(connection_profiles(features, winter=winter),
+                           table_location(spark, f"predict/connection_profiles_{name}"))
+    labels = write_table(connection_labels(spark, data_dir, indicator),
+                         table_location(spark, f"predict/labels_{indicator}"))
+    return train_and_score(profiles, labels)
 
 
 def predict_pv_installation_job(spark: SparkSession, data_dir: str) -> DataFrame:
