@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 
 from ..config import SAX_LETTERS, DailyParams, sax_breakpoints
 from ..functions.arrays import (
-    array_sum,
-    central_moment_sum,
     first_differences,
     let,
     longest_run,
     run_bounds,
     run_lengths,
+    slots_sum,
 )
 
 GLOBAL_FEATURES = [
@@ -43,23 +42,40 @@ def _null_double() -> Column:
 def day_stats(v: Column, n: int) -> Column:
     """struct(mn, mx, constant, mean, sd) of a day; sd is the population sd.
 
-    A constant day gets sd 0 and its exact value as mean, so it never yields
-    rounding noise in place of a zero spread.
+    Sums follow NumPy's pairwise order, so a value that equals the mean compares
+    equal exactly as it does there.  A constant day gets sd 0 and its exact
+    value as mean, so it never yields rounding noise in place of a zero spread.
     """
+    idx = list(range(n))
+
     def with_mean(b):
         constant = b["mn"] == b["mx"]
         return F.struct(b["mn"].alias("mn"), b["mx"].alias("mx"), constant.alias("constant"),
                         F.when(constant, b["mn"]).otherwise(b["total"] / n).alias("mean"))
 
     def with_sd(s):
-        sd = F.when(s["constant"], F.lit(0.0)).otherwise(F.sqrt(central_moment_sum(v, s["mean"], 2) / n))
+        def square(x):
+            d = s["mean"] - x
+            return d * d
+
+        sd = F.when(s["constant"], F.lit(0.0)).otherwise(F.sqrt(slots_sum(v, idx, square) / n))
         return F.struct(s["mn"].alias("mn"), s["mx"].alias("mx"), s["constant"].alias("constant"),
                         s["mean"].alias("mean"), sd.alias("sd"))
 
-    base = F.struct(F.array_min(v).alias("mn"), F.array_max(v).alias("mx"), array_sum(v).alias("total"))
+    base = F.struct(F.array_min(v).alias("mn"), F.array_max(v).alias("mx"), slots_sum(v, idx).alias("total"))
     return let(let(base, with_mean), with_sd)
 
 
+def _moment(v: Column, mean: Column, n: int, power: int) -> Column:
+    """Central moment of divisor n, powers formed as (x - mean)^2, then times or squared."""
+    def term(x):
+        d = x - mean
+        sq = d * d
+        return sq * d if power == 3 else (sq * sq if power == 4 else sq)
+
+    return slots_sum(v, list(range(n)), term) / n
+
+
 def znorm_col(v: Column, st: Column) -> Column:
     """z-scores of a day from its stats struct; all NULL when sd is 0."""
     return F.transform(v, lambda x: F.when(st["sd"] > 0, (x - st["mean"]) / st["sd"]).otherwise(_null_double()))
@@ -130,7 +146,10 @@ def _histogram_mode(v: Column, st: Column) -> Column:
             return total
 
         def from_bins(bins):
-            counts = F.array(*[F.size(F.filter(bins, lambda b, k=k: b == k)) for k in range(5)])
+            def is_bin(k):
+                return lambda b: b == k
+
+            counts = F.array(*[F.size(F.filter(bins, is_bin(k))) for k in range(5)])
 
             def pick(c):
                 idx = (F.array_position(c, F.array_max(c)) - 1).cast("int")
@@ -148,24 +167,23 @@ def global_feature_struct(v: Column, params: DailyParams = DailyParams()) -> Col
     n = params.slots
     h = params.hours_per_slot
     b_lo, b_hi = params.business_slots
-    business = F.slice(v, b_lo + 1, b_hi - b_lo + 1)
-    after = F.slice(v, b_hi + 2, n) if b_hi + 1 < n else F.array_repeat(F.lit(0.0), 0)
-    nonbusiness = F.concat(F.slice(v, 1, b_lo), after) if b_lo > 0 else after
+    business = list(range(b_lo, b_hi + 1))
+    nonbusiness = [i for i in range(n) if i < b_lo or i > b_hi]
 
     def body(st):
-        mean, sd = st["mean"], st["sd"]
-        m2 = sd * sd
-        m3 = central_moment_sum(v, mean, 3) / n
-        m4 = central_moment_sum(v, mean, 4) / n
+        mean = st["mean"]
+        m2 = _moment(v, mean, n, 2)
+        m3 = _moment(v, mean, n, 3)
+        m4 = _moment(v, mean, n, 4)
         return F.struct(
             mean.alias("load_mean"),
-            sd.alias("load_std"),
+            st["sd"].alias("load_std"),
             st["mx"].alias("load_max"),
             st["mn"].alias("load_min"),
             (st["mx"] - st["mn"]).alias("load_range"),
             (F.size(F.filter(v, lambda x: x > mean)) / F.lit(float(n))).alias("frac_above_mean"),
-            array_sum(business).alias("business_sum"),
-            array_sum(nonbusiness).alias("nonbusiness_sum"),
+            slots_sum(v, business).alias("business_sum"),
+            slots_sum(v, nonbusiness).alias("nonbusiness_sum"),
             F.when(~st["constant"], m3 / F.pow(m2, 1.5)).alias("load_skewness"),
             F.when(~st["constant"], m4 / (m2 * m2) - 3.0).alias("load_kurtosis"),
             _histogram_mode(v, st).alias("histogram_mode"),

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.arrays import array_sum, let
+from ..functions.arrays import let, slots_sum
 from ..functions.timecols import (
     epoch_day,
     global_slot,
@@ -215,7 +215,7 @@ def profiles_from_days(days: DataFrame, n: int) -> DataFrame:
     filled = _interpolated(F.col("v_raw"), F.col("base"), F.col("g_lo"), F.col("g_hi"),
                            F.col("prev_tail"), F.col("next_head"), n)
     out = days.select("unique_id", "date", let(filled, lambda v: F.struct(
-        v.alias("v"), array_sum(v).alias("day_sum"))).alias("_p"))
+        v.alias("v"), slots_sum(v, list(range(n))).alias("day_sum"))).alias("_p"))
     return out.select("unique_id", "date", "_p.v", "_p.day_sum")
 
 
