@@ -22,8 +22,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-def pairwise_sum(terms: list[Column]) -> Column:
-    """Sum of a fixed list of terms in NumPy's pairwise order, so results match it bit for bit.
+def pairwise_sum_sql(terms: list[str]) -> str:
+    """SQL text summing ``terms`` in NumPy's pairwise order, so results match it bit for bit.
 
     Below 8 terms the sum is sequential; up to 128 terms it keeps 8 interleaved
     partial sums and adds them as a balanced tree, then the rest in order;
@@ -31,32 +31,36 @@ def pairwise_sum(terms: list[Column]) -> Column:
     """
     n = len(terms)
     if n == 0:
-        return F.lit(0.0)
+        return "CAST(0 AS DOUBLE)"
     if n < 8:
-        total = F.lit(0.0)
+        total = "CAST(0 AS DOUBLE)"
         for t in terms:
-            total = total + t
+            total = f"({total} + {t})"
         return total
     if n <= 128:
         acc = list(terms[:8])
         i = 8
         while i < n - (n % 8):
             for j in range(8):
-                acc[j] = acc[j] + terms[i + j]
+                acc[j] = f"({acc[j]} + {terms[i + j]})"
             i += 8
-        total = ((acc[0] + acc[1]) + (acc[2] + acc[3])) + ((acc[4] + acc[5]) + (acc[6] + acc[7]))
+        total = f"((({acc[0]} + {acc[1]}) + ({acc[2]} + {acc[3]})) + (({acc[4]} + {acc[5]}) + ({acc[6]} + {acc[7]})))"
         for t in terms[i:]:
-            total = total + t
+            total = f"({total} + {t})"
         return total
     half = n // 2
     half -= half % 8
-    return pairwise_sum(terms[:half]) + pairwise_sum(terms[half:])
+    return f"({pairwise_sum_sql(terms[:half])} + {pairwise_sum_sql(terms[half:])})"
 
 
-def slots_sum(arr: Column, indices: list[int], term=None) -> Column:
-    """Pairwise sum of ``term(arr[i])`` (or ``arr[i]``) over the given slot indices."""
-    f = term or (lambda x: x)
-    return pairwise_sum([f(F.get(arr, i)) for i in indices])
+def slots_sum(column: str, indices: list[int], term: str = "{x}") -> Column:
+    """Pairwise sum over the given slots of an array column, as one SQL expression.
+
+    ``term`` is SQL text in which ``{x}`` stands for the slot's value, e.g.
+    ``"({x} - _mean) * ({x} - _mean)"``.  The column must be a named column
+    (not a lambda variable).
+    """
+    return F.expr(pairwise_sum_sql([term.format(x=f"`{column}`[{i}]") for i in indices]))
 
 
 def array_sum(arr: Column) -> Column:

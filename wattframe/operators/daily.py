@@ -39,46 +39,36 @@ def _null_double() -> Column:
     return F.lit(None).cast("double")
 
 
-def day_stats(v: Column, n: int) -> Column:
-    """struct(mn, mx, constant, mean, sd) of a day; sd is the population sd.
+STAT_COLUMNS = ["_mn", "_mx", "_constant", "_mean", "_m2", "_m3", "_m4", "_sd"]
 
-    Sums follow NumPy's pairwise order, so a value that equals the mean compares
-    equal exactly as it does there.  A constant day gets sd 0 and its exact
-    value as mean, so it never yields rounding noise in place of a zero spread.
-    """
-    idx = list(range(n))
-
-    def with_mean(b):
-        constant = b["mn"] == b["mx"]
-        return F.struct(b["mn"].alias("mn"), b["mx"].alias("mx"), constant.alias("constant"),
-                        F.when(constant, b["mn"]).otherwise(b["total"] / n).alias("mean"))
-
-    def with_sd(s):
-        def square(x):
-            d = s["mean"] - x
-            return d * d
-
-        sd = F.when(s["constant"], F.lit(0.0)).otherwise(F.sqrt(slots_sum(v, idx, square) / n))
-        return F.struct(s["mn"].alias("mn"), s["mx"].alias("mx"), s["constant"].alias("constant"),
-                        s["mean"].alias("mean"), sd.alias("sd"))
-
-    base = F.struct(F.array_min(v).alias("mn"), F.array_max(v).alias("mx"), slots_sum(v, idx).alias("total"))
-    return let(let(base, with_mean), with_sd)
 
+def with_day_stats(profiles: DataFrame, n: int) -> DataFrame:
+    """Add per-day scalars _mn, _mx, _constant, _mean, _m2, _m3, _m4 (central moments, divisor n) and _sd.
 
-def _moment(v: Column, mean: Column, n: int, power: int) -> Column:
-    """Central moment of divisor n, powers formed as (x - mean)^2, then times or squared."""
-    def term(x):
-        d = x - mean
-        sq = d * d
-        return sq * d if power == 3 else (sq * sq if power == 4 else sq)
-
-    return slots_sum(v, list(range(n)), term) / n
-
-
-def znorm_col(v: Column, st: Column) -> Column:
-    """z-scores of a day from its stats struct; all NULL when sd is 0."""
-    return F.transform(v, lambda x: F.when(st["sd"] > 0, (x - st["mean"]) / st["sd"]).otherwise(_null_double()))
+    They are plain column expressions, compiled by whole-stage code generation;
+    later lambdas only refer to them.  Sums follow NumPy's pairwise order, so a
+    value that equals the mean compares equal exactly as it does there.  A
+    constant day gets sd 0 and its exact value as mean.
+    """
+    idx = list(range(n))
+    v = F.col("v")
+    a = profiles.withColumns({"_mn": F.array_min(v), "_mx": F.array_max(v), "_tot": slots_sum("v", idx)})
+    b = a.withColumn("_constant", F.col("_mn") == F.col("_mx")).withColumn(
+        "_mean", F.when(F.col("_mn") == F.col("_mx"), F.col("_mn")).otherwise(F.col("_tot") / n))
+    d = "({x} - _mean)"
+    c = b.withColumns({
+        "_m2": slots_sum("v", idx, f"({d} * {d})") / n,
+        "_m3": slots_sum("v", idx, f"(({d} * {d}) * {d})") / n,
+        "_m4": slots_sum("v", idx, f"(({d} * {d}) * ({d} * {d}))") / n,
+    })
+    e = c.withColumn("_sd", F.when(F.col("_constant"), F.lit(0.0)).otherwise(F.sqrt(F.col("_m2"))))
+    return e.drop("_tot")
+
+
+def znorm_col(v: Column) -> Column:
+    """z-scores of a day from its stats columns; all NULL when sd is 0."""
+    return F.transform(v, lambda x: F.when(F.col("_sd") > 0, (x - F.col("_mean")) / F.col("_sd"))
+                       .otherwise(_null_double()))
 
 
 def sax_level(z: Column, breakpoints: list[float]) -> Column:
@@ -106,10 +96,22 @@ def sax_word_col(levels: Column, alphabet_size: int) -> Column:
 
 def znormalize_days(profiles: DataFrame, params: DailyParams = DailyParams()) -> DataFrame:
     """Add day_mean, day_sd (population, divisor n) and z; z is all NULL for a constant day."""
-    n = params.slots
-    out = profiles.withColumn("_z", let(day_stats(F.col("v"), n), lambda st: F.struct(
-        st["mean"].alias("day_mean"), st["sd"].alias("day_sd"), znorm_col(F.col("v"), st).alias("z"))))
-    return out.select(*profiles.columns, "_z.day_mean", "_z.day_sd", "_z.z")
+    st = with_day_stats(profiles, params.slots)
+    out = st.withColumn("z", znorm_col(F.col("v")))
+    return out.select(*profiles.columns, F.col("_mean").alias("day_mean"), F.col("_sd").alias("day_sd"), "z")
+
+
+def _transformed(profiles: DataFrame, params: DailyParams) -> DataFrame:
+    """Profiles with stats columns plus z, dv, levels, word and dlevels."""
+    a = params.alphabet_size
+    st = with_day_stats(profiles, params.slots)
+    z = st.withColumn("z", znorm_col(F.col("v")))
+    lv = z.withColumn("levels", sax_levels_col(F.col("z"), a))
+    return lv.withColumns({
+        "dv": first_differences(F.col("v")),
+        "word": sax_word_col(F.col("levels"), a),
+        "dlevels": first_differences(F.col("levels")),
+    })
 
 
 def profile_transform(profiles: DataFrame, params: DailyParams = DailyParams()) -> DataFrame:
@@ -117,23 +119,14 @@ def profile_transform(profiles: DataFrame, params: DailyParams = DailyParams())
 
     Adds columns day_mean, day_sd, z, dv, levels, word, dlevels.
     """
-    n, a = params.slots, params.alphabet_size
+    t = _transformed(profiles, params)
+    return t.select(*profiles.columns, F.col("_mean").alias("day_mean"), F.col("_sd").alias("day_sd"),
+                    "z", "dv", "levels", "word", "dlevels")
 
-    def body(st):
-        z = znorm_col(F.col("v"), st)
-        return let(sax_levels_col(z, a), lambda lv: F.struct(
-            st["mean"].alias("day_mean"), st["sd"].alias("day_sd"), z.alias("z"),
-            first_differences(F.col("v")).alias("dv"), lv.alias("levels"),
-            sax_word_col(lv, a).alias("word"), first_differences(lv).alias("dlevels"),
-        ))
 
-    out = profiles.withColumn("_t", let(day_stats(F.col("v"), n), body))
-    return out.select(*profiles.columns, "_t.*")
-
-
-def _histogram_mode(v: Column, st: Column) -> Column:
+def _histogram_mode(v: Column) -> Column:
     """Midpoint of the fullest of 5 equal-width bins on [min, max]; lowest bin wins ties."""
-    mn, mx = st["mn"], st["mx"]
+    mn, mx = F.col("_mn"), F.col("_mx")
     width = (mx - mn) / 5
     edges = F.array(mn, *[mn + width * k for k in range(1, 5)], mx)
 
@@ -159,39 +152,34 @@ def _histogram_mode(v: Column, st: Column) -> Column:
 
         return let(F.transform(v, bin_of), from_bins)
 
-    return F.when(st["constant"], mn).otherwise(let(edges, with_edges))
+    return F.when(F.col("_constant"), mn).otherwise(let(edges, with_edges))
 
 
-def global_feature_struct(v: Column, params: DailyParams = DailyParams()) -> Column:
-    """struct of the 13 global features of a day."""
+def global_feature_cols(v: Column, params: DailyParams = DailyParams()) -> dict[str, Column]:
+    """The 13 global features of a day; needs the columns of :func:`with_day_stats`."""
     n = params.slots
     h = params.hours_per_slot
     b_lo, b_hi = params.business_slots
     business = list(range(b_lo, b_hi + 1))
     nonbusiness = [i for i in range(n) if i < b_lo or i > b_hi]
-
-    def body(st):
-        mean = st["mean"]
-        m2 = _moment(v, mean, n, 2)
-        m3 = _moment(v, mean, n, 3)
-        m4 = _moment(v, mean, n, 4)
-        return F.struct(
-            mean.alias("load_mean"),
-            st["sd"].alias("load_std"),
-            st["mx"].alias("load_max"),
-            st["mn"].alias("load_min"),
-            (st["mx"] - st["mn"]).alias("load_range"),
-            (F.size(F.filter(v, lambda x: x > mean)) / F.lit(float(n))).alias("frac_above_mean"),
-            slots_sum(v, business).alias("business_sum"),
-            slots_sum(v, nonbusiness).alias("nonbusiness_sum"),
-            F.when(~st["constant"], m3 / F.pow(m2, 1.5)).alias("load_skewness"),
-            F.when(~st["constant"], m4 / (m2 * m2) - 3.0).alias("load_kurtosis"),
-            _histogram_mode(v, st).alias("histogram_mode"),
-            (longest_run(F.transform(v, lambda x: x > mean)) * h).alias("longest_above_mean_h"),
-            (longest_run(F.transform(first_differences(v), lambda x: x > 0)) * h).alias("longest_increase_h"),
-        )
-
-    return let(day_stats(v, n), body)
+    mean = F.col("_mean")
+    m2 = F.col("_m2")
+    constant = F.col("_constant")
+    return {
+        "load_mean": mean,
+        "load_std": F.col("_sd"),
+        "load_max": F.col("_mx"),
+        "load_min": F.col("_mn"),
+        "load_range": F.col("_mx") - F.col("_mn"),
+        "frac_above_mean": F.size(F.filter(v, lambda x: x > mean)) / F.lit(float(n)),
+        "business_sum": slots_sum("v", business),
+        "nonbusiness_sum": slots_sum("v", nonbusiness),
+        "load_skewness": F.when(~constant, F.col("_m3") / F.pow(m2, 1.5)),
+        "load_kurtosis": F.when(~constant, F.col("_m4") / (m2 * m2) - 3.0),
+        "histogram_mode": _histogram_mode(v),
+        "longest_above_mean_h": longest_run(F.transform(v, lambda x: x > mean)) * h,
+        "longest_increase_h": longest_run(F.transform(first_differences(v), lambda x: x > 0)) * h,
+    }
 
 
 def peak_feature_struct(levels: Column, dlevels: Column, params: DailyParams = DailyParams()) -> Column:
@@ -236,34 +224,33 @@ def peak_feature_struct(levels: Column, dlevels: Column, params: DailyParams = D
 
 def daily_features(profiles: DataFrame, params: DailyParams = DailyParams()) -> DataFrame:
     """13 global and 8 peak features per (unique_id, date) of a profile table."""
-    t = profile_transform(profiles, params)
-    feats = t.select(
-        "unique_id", "date",
-        global_feature_struct(F.col("v"), params).alias("_g"),
-        peak_feature_struct(F.col("levels"), F.col("dlevels"), params).alias("_p"),
-    )
-    return feats.select("unique_id", "date", "_g.*", "_p.*")
+    t = _transformed(profiles, params)
+    g = global_feature_cols(F.col("v"), params)
+    feats = t.select("unique_id", "date", *[g[name].alias(name) for name in GLOBAL_FEATURES],
+                     peak_feature_struct(F.col("levels"), F.col("dlevels"), params).alias("_p"))
+    return feats.select("unique_id", "date", *GLOBAL_FEATURES, "_p.*")
 
 
 def global_features(profiles: DataFrame, params: DailyParams = DailyParams()) -> DataFrame:
-    out = profiles.select("unique_id", "date", global_feature_struct(F.col("v"), params).alias("_g"))
-    return out.select("unique_id", "date", "_g.*")
+    st = with_day_stats(profiles, params.slots)
+    g = global_feature_cols(F.col("v"), params)
+    return st.select("unique_id", "date", *[g[name].alias(name) for name in GLOBAL_FEATURES])
 
 
 def peak_features(profiles: DataFrame, params: DailyParams = DailyParams()) -> DataFrame:
-    t = profile_transform(profiles, params)
+    t = _transformed(profiles, params)
     out = t.select("unique_id", "date", peak_feature_struct(F.col("levels"), F.col("dlevels"), params).alias("_p"))
     return out.select("unique_id", "date", "_p.*")
 
 
 def run_length_table(profiles: DataFrame, params: DailyParams = DailyParams()) -> DataFrame:
     """Runs above the day's mean and runs of successive increases per day."""
-    n = params.slots
-    out = profiles.select("unique_id", "date", let(day_stats(F.col("v"), n), lambda st: F.struct(
-        run_lengths(F.transform("v", lambda x: x > st["mean"])).alias("above_runs"),
+    st = with_day_stats(profiles, params.slots)
+    return st.select(
+        "unique_id", "date",
+        run_lengths(F.transform("v", lambda x: x > F.col("_mean"))).alias("above_runs"),
         run_lengths(F.transform(first_differences(F.col("v")), lambda x: x > 0)).alias("increase_runs"),
-    )).alias("_r"))
-    return out.select("unique_id", "date", "_r.*")
+    )
 
 
 def peak_segments(profiles: DataFrame, params: DailyParams = DailyParams()) -> DataFrame:
@@ -271,7 +258,7 @@ def peak_segments(profiles: DataFrame, params: DailyParams = DailyParams()) -> D
     n = params.slots
     h = params.hours_per_slot
     top = params.alphabet_size - 1
-    t = profile_transform(profiles, params)
+    t = _transformed(profiles, params)
     flags = F.transform("levels", lambda x: F.coalesce(x == top, F.lit(False)))
     bounds = let(run_bounds(flags, n), lambda b: F.arrays_zip(b["s"].alias("s"), b["e"].alias("e")))
     peaks = t.select("unique_id", "date", F.posexplode(bounds))

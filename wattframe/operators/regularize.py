@@ -214,9 +214,8 @@ def profiles_from_days(days: DataFrame, n: int) -> DataFrame:
     """Interpolated profile (v, day_sum) of day rows already known to be complete."""
     filled = _interpolated(F.col("v_raw"), F.col("base"), F.col("g_lo"), F.col("g_hi"),
                            F.col("prev_tail"), F.col("next_head"), n)
-    out = days.select("unique_id", "date", let(filled, lambda v: F.struct(
-        v.alias("v"), slots_sum(v, list(range(n))).alias("day_sum"))).alias("_p"))
-    return out.select("unique_id", "date", "_p.v", "_p.day_sum")
+    out = days.select("unique_id", "date", filled.alias("v"))
+    return out.withColumn("day_sum", slots_sum("v", list(range(n))))
 
 
 def daily_profiles(readings: DataFrame, step_minutes: int = 30, order_col: str = "reading_id") -> DataFrame:
