@@ -14,7 +14,7 @@ import numpy as np
 ACF_LAGS = 10
 PACF_LAGS = 5
 HOLT_GRID = np.arange(1, 100) / 100.0
-HW_GRID = np.arange(1, 20) * 0.05
+HW_GRID = np.arange(1, 20) / 20.0
 
 
 def _f(x) -> float | None:
