@@ -154,13 +154,16 @@ def start_daily_energy(stream: DataFrame, result_path: str, checkpoint: str,
     ship_package(stream.sparkSession)
     trig = trigger or {"availableNow": True}
     base = stream.withColumn("y", R.nan_to_null(F.col("y"))).withColumn("date", F.to_date("timestamp"))
-    base = base.withColumn("arrived_ts", F.col("arrived_at").cast("timestamp"))
-    timely = base.where(on_time(base)).select(
+    # The watermark follows every arrival, on time or late: it is the arrival clock
+    # that closes days, so it must advance even when only late rows come in.
+    clocked = base.withColumn("arrived_ts", F.col("arrived_at").cast("timestamp")) \
+        .withWatermark("arrived_ts", watermark_delay)
+    timely = clocked.where(on_time(clocked)).select(
         "unique_id", "date", "reading_id", "y",
         F.unix_micros(F.col("timestamp").cast("timestamp")).alias("ts_us"),
         F.unix_millis(close_at(F.col("timestamp")).cast("timestamp")).alias("close_ms"),
         "arrived_ts",
-    ).withWatermark("arrived_ts", watermark_delay)
+    )
     energy = timely.groupBy("unique_id", "date").applyInPandasWithState(
         _energy_state_fn, ENERGY_OUT, ENERGY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     q1 = (energy.writeStream.outputMode("append").format("parquet").option("path", f"{result_path}/closed")
@@ -171,8 +174,34 @@ def start_daily_energy(stream: DataFrame, result_path: str, checkpoint: str,
     return [q1, q2]
 
 
+def daily_energy_batch(rows: DataFrame) -> DataFrame:
+    """The batch form of the daily energy totals over on-time rows (first delivery per timestamp)."""
+    timely = rows.withColumn("y", R.nan_to_null(F.col("y"))).where(on_time(rows))
+    first = R.dedupe_readings(timely.select("reading_id", "unique_id", "timestamp", "y"))
+    return first.groupBy("unique_id", F.to_date("timestamp").alias("date")).agg(
+        F.sum("y").alias("energy_kwh"), F.count(F.lit(1)).alias("readings"),
+        F.count_if(F.col("y").isNull()).alias("missing"))
+
+
+def finish_daily_energy(spark: SparkSession, source_folder: str, result_path: str) -> None:
+    """After a bounded input has been consumed, write the meter-days whose state is still open.
+
+    Days close on the arrival clock; the last days of an input close only after
+    arrivals that never come, so at the end every day not yet written is
+    computed from the delivered files and written to ``<result_path>/drained``.
+    """
+    from ..sources.readings import METER_READINGS_SCHEMA
+
+    rows = spark.read.schema(METER_READINGS_SCHEMA).parquet(source_folder)
+    written = spark.read.schema(ENERGY_OUT).parquet(f"{result_path}/closed").select("unique_id", "date")
+    rest = daily_energy_batch(rows).join(written, ["unique_id", "date"], "left_anti")
+    rest.select(*[f.name for f in ENERGY_OUT.fields]).write.mode("overwrite").parquet(f"{result_path}/drained")
+
+
 def read_daily_energy(spark: SparkSession, result_path: str) -> DataFrame:
     closed = spark.read.schema(ENERGY_OUT).parquet(f"{result_path}/closed")
+    if path_exists(spark, f"{result_path}/drained"):
+        closed = closed.unionByName(spark.read.schema(ENERGY_OUT).parquet(f"{result_path}/drained"))
     late = spark.read.schema("unique_id string, date date").parquet(f"{result_path}/late") \
         .groupBy("unique_id", "date").agg(F.count(F.lit(1)).alias("late_rows"))
     both = closed.join(late, ["unique_id", "date"], "full")
