@@ -221,25 +221,47 @@ def nonlinearity(z: np.ndarray) -> float | None:
     return _f(10 * (n * math.log(sse0 / sse1)) / len(z))
 
 
+def _argmin_finite(sse: np.ndarray) -> int:
+    """Index of the least error; diverging fits (inf or NaN error) never win."""
+    return int(np.argmin(np.where(np.isfinite(sse), sse, np.inf)))
+
+
 def holt_parameters(z: np.ndarray) -> tuple[float | None, float | None]:
-    """Grid search over (alpha, beta) of additive-trend smoothing, least one-step squared error."""
+    """Grid search over (alpha, beta) of additive-trend smoothing, least one-step squared error.
+
+    All grid points advance together, one vector step per observation, with
+    in-place updates: l_t = a z_t + (1 - a) f_t, b_t = b (l_t - l_(t-1)) + (1 - b) b_(t-1).
+    """
     n = len(z)
     if n < 3:
         return None, None
-    a = HOLT_GRID[:, None]
-    b = HOLT_GRID[None, :]
-    level = np.full((len(HOLT_GRID), len(HOLT_GRID)), z[1])
-    trend = np.full_like(level, z[1] - z[0])
-    sse = np.zeros_like(level)
+    g = len(HOLT_GRID)
+    a = np.repeat(HOLT_GRID, g)
+    b = np.tile(HOLT_GRID, g)
+    one_a, one_b = 1 - a, 1 - b
+    level = np.full(a.shape, z[1])
+    trend = np.full(a.shape, z[1] - z[0])
+    sse = np.zeros(a.shape)
+    f = np.empty_like(level)
+    err = np.empty_like(level)
+    new = np.empty_like(level)
+    tmp = np.empty_like(level)
     for t in range(2, n):
-        f = level + trend
-        err = z[t] - f
-        sse += err * err
-        new_level = a * z[t] + (1 - a) * f
-        trend = b * (new_level - level) + (1 - b) * trend
-        level = new_level
-    i, j = np.unravel_index(np.argmin(sse), sse.shape)
-    return float(HOLT_GRID[i]), float(HOLT_GRID[j])
+        zt = z[t]
+        np.add(level, trend, out=f)
+        np.subtract(zt, f, out=err)
+        err *= err
+        sse += err
+        np.multiply(one_a, f, out=new)
+        np.multiply(a, zt, out=tmp)
+        new += tmp
+        np.subtract(new, level, out=tmp)
+        tmp *= b
+        trend *= one_b
+        trend += tmp
+        level, new = new, level
+    k = _argmin_finite(sse)
+    return float(a[k]), float(b[k])
 
 
 def holt_winters_parameters(z: np.ndarray, m: int) -> tuple[float | None, float | None, float | None]:
@@ -248,26 +270,43 @@ def holt_winters_parameters(z: np.ndarray, m: int) -> tuple[float | None, float
     if n <= 2 * m:
         return None, None, None
     g = len(HW_GRID)
-    a = HW_GRID[:, None, None].repeat(g, 1).repeat(g, 2).ravel()
-    b = HW_GRID[None, :, None].repeat(g, 0).repeat(g, 2).ravel()
-    c = HW_GRID[None, None, :].repeat(g, 0).repeat(g, 1).ravel()
+    a = np.repeat(HW_GRID, g * g)
+    b = np.tile(np.repeat(HW_GRID, g), g)
+    c = np.tile(HW_GRID, g * g)
+    one_a, one_b, one_c = 1 - a, 1 - b, 1 - c
     l0 = z[:m].mean()
     level = np.full(a.shape, l0)
     trend = np.full(a.shape, (z[m:2 * m].mean() - l0) / m)
-    season = np.tile(z[:m] - l0, (len(a), 1))
+    season = np.repeat((z[:m] - l0)[:, None], len(a), axis=1)
     sse = np.zeros(a.shape)
-    for t in range(m, n):
-        pos = t % m
-        s_old = season[:, pos]
-        f = level + trend + s_old
-        if t >= 2 * m:
-            err = z[t] - f
-            sse += err * err
-        new_level = a * (z[t] - s_old) + (1 - a) * (level + trend)
-        trend = b * (new_level - level) + (1 - b) * trend
-        season[:, pos] = c * (z[t] - new_level) + (1 - c) * s_old
-        level = new_level
-    k = int(np.argmin(sse))
+    f = np.empty_like(level)
+    lb = np.empty_like(level)
+    new = np.empty_like(level)
+    tmp = np.empty_like(level)
+    with np.errstate(over="ignore", invalid="ignore"):
+        for t in range(m, n):
+            zt = z[t]
+            s_old = season[t % m]
+            np.add(level, trend, out=lb)
+            if t >= 2 * m:
+                np.add(lb, s_old, out=f)
+                np.subtract(zt, f, out=tmp)
+                tmp *= tmp
+                sse += tmp
+            np.subtract(zt, s_old, out=new)
+            new *= a
+            lb *= one_a
+            new += lb
+            np.subtract(new, level, out=tmp)
+            tmp *= b
+            trend *= one_b
+            trend += tmp
+            np.subtract(zt, new, out=tmp)
+            tmp *= c
+            s_old *= one_c
+            s_old += tmp
+            level, new = new, level
+    k = _argmin_finite(sse)
     return float(a[k]), float(b[k]), float(c[k])
 
 

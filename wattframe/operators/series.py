@@ -136,8 +136,15 @@ def sequential_features(z: DataFrame, groups: list[str], period: int = SEASONAL_
 
     from ..plans.shipping import ship_package
 
-    ship_package(z.sparkSession)
-    return z.select("unique_id", "t", "z").groupBy("unique_id").applyInPandas(per_meter, schema)
+    spark = z.sparkSession
+    ship_package(spark)
+    # An explicit partition count keeps adaptive execution from merging the
+    # (small) input into a few tasks: the per-meter work is CPU-bound, so
+    # meters must spread over every core even when their rows are few.
+    tasks = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    spread = z.select("unique_id", "t", "z").repartition(tasks, "unique_id")
+    return spread.groupBy("unique_id").applyInPandas(per_meter, schema)
 
 
 BASIC_GROUPS = ["acf", "pacf", "crossing", "flat", "entropy", "hurst", "kpss", "pp", "arch", "nonlinearity",
