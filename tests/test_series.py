@@ -123,3 +123,22 @@ def test_arch_lm_and_unit_roots_defined_on_long_series():
     assert M.unitroot_kpss(walk) > M.unitroot_kpss(z)
     assert M.unitroot_pp(z) < M.unitroot_pp(walk)
     assert M.arch_lm(z[:20]) is None
+
+
+def test_block_features_equal_whole_series_kernels(spark, sf001, monkeypatch):
+    from wattframe.functions import series_blocks
+    from wattframe.plans.series_jobs import cleaned_readings
+
+    monkeypatch.setattr(series_blocks, "BLOCK", 256)
+    z = X.standardize_series(cleaned_readings(spark, sf001)).cache()
+    blocked = {r.unique_id: r.asDict() for r in X.block_features(z).collect()}
+    whole = {r.unique_id: r.asDict() for r in X.sequential_features(z, X.BLOCK_GROUPS).collect()}
+    assert set(blocked) == set(whole) and blocked
+    for uid, row in blocked.items():
+        for name, value in row.items():
+            other = whole[uid][name]
+            if name == "unique_id":
+                continue
+            assert (value is None) == (other is None), (uid, name, value, other)
+            if value is not None:
+                assert value == pytest.approx(other, rel=1e-6, abs=1e-9), (uid, name, value, other)

@@ -19,11 +19,13 @@ How the work is spread:
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions import series_blocks as B
 from ..functions import series_math as M
 
 SEASONAL_PERIOD = 48
@@ -147,6 +149,105 @@ def sequential_features(z: DataFrame, groups: list[str], period: int = SEASONAL_
     return spread.groupBy("unique_id").applyInPandas(per_meter, schema)
 
 
+BLOCK_GROUPS = ["acf", "pacf", "crossing", "flat", "kpss", "pp", "arch", "nonlinearity"]
+WHOLE_SERIES_GROUPS = ["entropy", "hurst", "holt", "hw", "stl", "heterogeneity"]
+
+
+def _block_schema(lags: int) -> T.StructType:
+    arr = T.ArrayType(T.DoubleType())
+    fields = [("unique_id", T.StringType()), ("block", T.LongType()), ("n", T.LongType()), ("pz", arr),
+              ("pd1", arr), ("pd2", arr), ("sz", T.DoubleType()), ("sd1", T.DoubleType()), ("sd2", T.DoubleType()),
+              ("k_tot", T.DoubleType()), ("k_s1", T.DoubleType()), ("k_s2", T.DoubleType()),
+              ("cross", T.LongType()), ("f_first", T.LongType()), ("f_last", T.LongType()),
+              ("f_inner", T.LongType()), ("a_xx", arr), ("a_xy", arr), ("a_yy", T.DoubleType()),
+              ("a_sy", T.DoubleType()), ("a_n", T.LongType()), ("n_xx", arr), ("n_xy", arr),
+              ("n_yy", T.DoubleType())]
+    return T.StructType([T.StructField(n, t) for n, t in fields])
+
+
+def block_features(z: DataFrame, period: int = SEASONAL_PERIOD) -> DataFrame:
+    """Sum-decomposable series features computed over bounded blocks of each series.
+
+    Each block holds BLOCK positions plus the halo before it, so no task holds
+    more than BLOCK + halo values of any meter however long its series.  Per
+    block partial sums are added per meter by ordinary aggregates; only run
+    offsets (KPSS) and run joins (flat spots) need a window, over block rows.
+    """
+    from ..plans.shipping import ship_package
+
+    spark = z.sparkSession
+    ship_package(spark)
+    size = B.BLOCK
+    defined = z.where(F.col("z").isNotNull()).select("unique_id", "t", "z")
+    consts = defined.groupBy("unique_id").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("z").alias("zbar"), F.min("z").alias("zmin"),
+        F.max("z").alias("zmax"), F.median("z").alias("med"))
+    n_max = consts.agg(F.max("n")).first()[0] or 0
+    lags = B.max_lag(int(n_max), period)
+    halo = lags + 3
+    own = defined.withColumn("block", F.floor((F.col("t") - 1) / size)).withColumn("halo", F.lit(False))
+    before = defined.where(F.pmod(F.col("t") - 1, F.lit(size)) >= size - halo) \
+        .withColumn("block", F.floor((F.col("t") - 1) / size) + 1).withColumn("halo", F.lit(True))
+    rows = own.unionByName(before).join(consts.select("unique_id", "med", "zmin", "zmax", "zbar"), "unique_id")
+    schema = _block_schema(lags)
+
+    def per_block(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("t")
+        first = pdf.iloc[0]
+        part = B.block_partials(pdf["t"].to_numpy(), pdf["z"].to_numpy(dtype="float64"),
+                                pdf["halo"].to_numpy(dtype=bool), float(first["med"]), float(first["zmin"]),
+                                float(first["zmax"]), float(first["zbar"]), lags)
+        if part["n"] == 0:
+            return pd.DataFrame(columns=[f.name for f in schema.fields])
+        row = {"unique_id": first["unique_id"], "block": int(first["block"])}
+        for name, value in part.items():
+            row[name] = value.tolist() if isinstance(value, np.ndarray) else value
+        return pd.DataFrame([row], columns=[f.name for f in schema.fields])
+
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    partials = rows.repartition(tasks, "unique_id", "block").groupBy("unique_id", "block") \
+        .applyInPandas(per_block, schema)
+    w = Window.partitionBy("unique_id").orderBy("block")
+    staged = partials.withColumn(
+        "offset", F.coalesce(F.sum("k_tot").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    ).withColumn("next_first", F.expr(
+        "first(f_first) IGNORE NULLS OVER (PARTITION BY unique_id ORDER BY block "
+        "ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)"))
+    sums = {"sz": "sz", "sd1": "sd1", "sd2": "sd2", "cross": "cross", "a_yy": "a_yy", "a_sy": "a_sy",
+            "a_n": "a_n", "n_yy": "n_yy"}
+    lengths = {"pz": lags + 1, "pd1": B.DIFF_LAGS + 1, "pd2": B.DIFF_LAGS + 1, "a_xx": (B.ARCH_LAGS + 1) ** 2,
+               "a_xy": B.ARCH_LAGS + 1, "n_xx": 16, "n_xy": 4}
+    aggs = [F.sum(c).alias(k) for k, c in sums.items()]
+    aggs += [F.array(*[F.sum(F.get(F.col(c), i)) for i in range(k)]).alias(c) for c, k in lengths.items()]
+    aggs.append(F.sum(F.col("n") * F.col("offset") * F.col("offset") + 2 * F.col("offset") * F.col("k_s1")
+                      + F.col("k_s2")).alias("kpss_ss"))
+    run_len = F.coalesce(F.col("next_first"), F.col("n_total") + 1) - F.col("f_last")
+    aggs.append(F.max(F.greatest(F.col("f_inner"), F.coalesce(run_len, F.lit(0)))).alias("flat_spots"))
+    totals = staged.join(consts.select("unique_id", F.col("n").alias("n_total")), "unique_id") \
+        .groupBy("unique_id").agg(*aggs)
+    ends = defined.join(consts.select("unique_id", "n"), "unique_id").where(
+        (F.col("t") <= halo) | (F.col("t") > F.col("n") - halo)).groupBy("unique_id").agg(
+        F.collect_list(F.struct("t", "z")).alias("ends"))
+    meters = totals.join(consts.select("unique_id", "n", "zbar", "zmin", "zmax"), "unique_id").join(ends, "unique_id")
+    names = [c for g in BLOCK_GROUPS for c in FEATURE_GROUPS[g]]
+    out_schema = _feature_schema(BLOCK_GROUPS)
+
+    def finish(batches):
+        for pdf in batches:
+            rows_out = []
+            for rec in pdf.to_dict("records"):
+                vals = {int(e["t"]): float(e["z"]) for e in rec["ends"]}
+                totals_rec = {k: (np.asarray(rec[k], dtype=float) if k in lengths else rec[k])
+                              for k in list(lengths) + list(sums) + ["kpss_ss"]}
+                totals_rec["zbar"] = rec["zbar"]
+                flat = int(rec["flat_spots"]) if rec["zmax"] > rec["zmin"] else None
+                feats = B.finish(int(rec["n"]), totals_rec, vals, period, flat)
+                rows_out.append({"unique_id": rec["unique_id"], **{n: feats.get(n) for n in names}})
+            yield pd.DataFrame(rows_out, columns=["unique_id", *names])
+
+    return meters.mapInPandas(finish, out_schema)
+
+
 BASIC_GROUPS = ["acf", "pacf", "crossing", "flat", "entropy", "hurst", "kpss", "pp", "arch", "nonlinearity",
                 "holt", "hw"]
 
@@ -165,6 +266,11 @@ def series_features(readings: DataFrame, groups: list[str] | None = None,
     groups = BASIC_GROUPS if groups is None else groups
     z = standardize_series(readings)
     out = series_length(readings).join(tile_features(z, period), "unique_id", "left")
-    if groups:
-        out = out.join(sequential_features(z, groups, period), "unique_id", "left")
+    blocked = [g for g in groups if g in BLOCK_GROUPS]
+    whole = [g for g in groups if g not in BLOCK_GROUPS]
+    if blocked:
+        cols = ["unique_id"] + [c for g in blocked for c in FEATURE_GROUPS[g]]
+        out = out.join(block_features(z, period).select(*cols), "unique_id", "left")
+    if whole:
+        out = out.join(sequential_features(z, whole, period), "unique_id", "left")
     return out

@@ -27,7 +27,13 @@ def series_length_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _group_table(spark: SparkSession, data_dir: str, group: str) -> DataFrame:
     z = X.standardize_series(cleaned_readings(spark, data_dir))
-    return X.sequential_features(z, [group])
+    if group in X.BLOCK_GROUPS:
+        features = X.block_features(z)
+    else:
+        features = X.sequential_features(z, [group])
+    # Meters whose series is undefined (a NULL reading, one value, no spread) get NULL features.
+    meters = z.select("unique_id").distinct()
+    return meters.join(features.select("unique_id", *X.FEATURE_GROUPS[group]), "unique_id", "left")
 
 
 def acf_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
