@@ -45,24 +45,30 @@ STAT_COLUMNS = ["_mn", "_mx", "_constant", "_mean", "_m2", "_m3", "_m4", "_sd"]
 def with_day_stats(profiles: DataFrame, n: int) -> DataFrame:
     """Add per-day scalars _mn, _mx, _constant, _mean, _m2, _m3, _m4 (central moments, divisor n) and _sd.
 
-    They are plain column expressions, compiled by whole-stage code generation;
-    later lambdas only refer to them.  Sums follow NumPy's pairwise order, so a
-    value that equals the mean compares equal exactly as it does there.  A
-    constant day gets sd 0 and its exact value as mean.
+    Later lambdas only refer to them.  The day sum follows NumPy's pairwise
+    order, so a value that equals the mean compares equal exactly as it does
+    there.  A constant day gets sd 0 and its exact value as mean.
     """
     idx = list(range(n))
     v = F.col("v")
     a = profiles.withColumns({"_mn": F.array_min(v), "_mx": F.array_max(v), "_tot": slots_sum("v", idx)})
     b = a.withColumn("_constant", F.col("_mn") == F.col("_mx")).withColumn(
         "_mean", F.when(F.col("_mn") == F.col("_mx"), F.col("_mn")).otherwise(F.col("_tot") / n))
-    d = "({x} - _mean)"
-    c = b.withColumns({
-        "_m2": slots_sum("v", idx, f"({d} * {d})") / n,
-        "_m3": slots_sum("v", idx, f"(({d} * {d}) * {d})") / n,
-        "_m4": slots_sum("v", idx, f"(({d} * {d}) * ({d} * {d}))") / n,
-    })
+    # Only the mean decides ties (values equal to it), so only the mean needs
+    # NumPy's exact summation order; the moments are one fold over the day.
+    zero = F.struct(F.lit(0.0).alias("s2"), F.lit(0.0).alias("s3"), F.lit(0.0).alias("s4"))
+
+    def add(acc, x):
+        d = x - F.col("_mean")
+        sq = d * d
+        return F.struct((acc["s2"] + sq).alias("s2"), (acc["s3"] + sq * d).alias("s3"),
+                        (acc["s4"] + sq * sq).alias("s4"))
+
+    c = b.withColumn("_sums", F.aggregate(v, zero, add)).select(
+        "*", (F.col("_sums.s2") / n).alias("_m2"), (F.col("_sums.s3") / n).alias("_m3"),
+        (F.col("_sums.s4") / n).alias("_m4"))
     e = c.withColumn("_sd", F.when(F.col("_constant"), F.lit(0.0)).otherwise(F.sqrt(F.col("_m2"))))
-    return e.drop("_tot")
+    return e.drop("_tot", "_sums")
 
 
 def znorm_col(v: Column) -> Column:

@@ -8,6 +8,8 @@ intermediate tables (profiles, symbolic levels, ...) without writing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,9 +88,13 @@ def daily_features_all_sources_job(spark: SparkSession, data_dir: str) -> DataFr
         "plants": daily_features_plants_job,
         "export": daily_features_interval_export_job,
     }
+    # The six jobs are independent; submitting them from separate driver threads
+    # lets Spark run their stages side by side instead of one job at a time.
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = {dataset: pool.submit(job, spark, data_dir) for dataset, job in jobs.items()}
+        tables = {dataset: f.result() for dataset, f in futures.items()}
     parts = []
-    for dataset, job in jobs.items():
-        table = job(spark, data_dir)
+    for dataset, table in tables.items():
         parts.append(table.select(
             F.lit(dataset).alias("dataset"),
             F.col("unique_id").cast("string").alias("unique_id"),
