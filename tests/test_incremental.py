@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from wattframe.operators import daily as D
 from wattframe.operators import regularize as R
-from wattframe.plans.incremental import resume_daily_features, upsert_daily_features, write_feature_table
+from wattframe.plans.incremental import (
+    read_resumed_features,
+    resume_daily_features,
+    upsert_daily_features,
+    write_feature_table,
+)
 from wattframe.sources.readings import read_meter_readings, read_source
 
 
@@ -24,7 +29,7 @@ def test_resume_skips_done_meters_and_second_run_adds_nothing(spark, sf001):
                                                            "left_anti")))
     assert first.exceptAll(full).count() == 0 and full.exceptAll(first).count() == 0
     assert resume_daily_features(spark, readings, log, state).count() == 0
-    assert spark.read.parquet(f"{state}/daily_features").count() == first.count()
+    assert read_resumed_features(spark, state).count() == first.count()
 
 
 def test_merge_replaces_adds_and_is_idempotent(spark, sf001):
@@ -35,9 +40,9 @@ def test_merge_replaces_adds_and_is_idempotent(spark, sf001):
     b = D.daily_features(R.daily_profiles(rows))
     table = f"{base}/t"
     write_feature_table(a, table)
-    merged = upsert_daily_features(spark, table, first, rows, f"{base}/stage")
+    merged = upsert_daily_features(spark, table, first, rows)
     expected = b.unionByName(a.join(b.select("unique_id", "date"), ["unique_id", "date"], "left_anti"))
     assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
     assert merged.groupBy("unique_id", "date").count().where("count > 1").count() == 0
-    again = upsert_daily_features(spark, table, first, rows, f"{base}/stage")
+    again = upsert_daily_features(spark, table, first, rows)
     assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0

@@ -6,15 +6,13 @@ the caller (normally under :func:`wattframe.plans.output.output_root`).
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DailyParams
 from ..operators import daily as D
 from ..operators import regularize as R
-from .output import path_exists, write_table
+from .output import list_dirs, path_exists, write_table
 
 LOG_COLUMNS = ["unique_id", "dataset", "finished_at"]
 FEATURE_BUCKETS = 64
@@ -35,17 +33,15 @@ def resume_daily_features(spark: SparkSession, readings: DataFrame, given_log: D
     """Daily features for meters not yet done; appended to the feature table and logged.
 
     Meters listed as done (exact id match) are removed by an anti join right
-    after the scan, before any shuffle of their readings.  New rows go to
-    ``<state_dir>/daily_features`` (append), newly written meters to
-    ``<state_dir>/completed_meters``.  Returns the rows added by this run.
+    after the scan, before any shuffle of their readings.  New rows are added
+    as a new run folder of ``<state_dir>/daily_features``, newly written
+    meters are appended to ``<state_dir>/completed_meters``.  Returns the rows
+    added by this run.
     """
     done = done_meters(spark, given_log, state_dir, dataset)
     todo = readings.join(done, "unique_id", "left_anti")
     features = D.daily_features(R.daily_profiles(todo, params.step_minutes, order_col), params)
-    run = uuid.uuid4().hex
-    added = write_table(features.withColumn("run", F.lit(run)), f"{state_dir}/daily_features", ["run"],
-                        mode="append")
-    new_rows = added.where(F.col("run") == run).drop("run")
+    new_rows = write_table(features, f"{state_dir}/daily_features")
     finished = new_rows.select("unique_id").distinct().select(
         F.col("unique_id").cast("string").alias("unique_id"), F.lit(dataset).alias("dataset"),
         F.localtimestamp().alias("finished_at"))
@@ -53,33 +49,68 @@ def resume_daily_features(spark: SparkSession, readings: DataFrame, given_log: D
     return new_rows
 
 
+def read_resumed_features(spark: SparkSession, state_dir: str) -> DataFrame:
+    """All rows appended so far by :func:`resume_daily_features` (every run)."""
+    return spark.read.parquet(f"{state_dir}/daily_features").drop("run")
+
+
 def _bucket(col: str = "unique_id") -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(FEATURE_BUCKETS)).cast("int")
 
 
 def write_feature_table(features: DataFrame, path: str) -> DataFrame:
-    """Write a daily feature table partitioned by a hash bucket of the meter id."""
-    return write_table(features.withColumn("bucket", _bucket()), path, ["bucket"]).drop("bucket")
+    """Write version 0 of a daily feature table, split into hash buckets of the meter id.
+
+    Layout: ``<path>/bucket=<b>/version=<v>``.  A merge adds new versions of
+    the buckets it changes; the current table is the latest version of every
+    bucket, so nothing is ever overwritten.
+    """
+    (features.withColumn("bucket", _bucket()).withColumn("version", F.lit(0)).write.mode("errorifexists")
+     .partitionBy("bucket", "version").parquet(path))
+    return read_feature_table(features.sparkSession, path)
+
+
+def _current_versions(spark: SparkSession, path: str) -> dict[int, int]:
+    current = {}
+    for b in list_dirs(spark, path):
+        if b.startswith("bucket="):
+            versions = [int(v.split("=", 1)[1]) for v in list_dirs(spark, f"{path}/{b}") if v.startswith("version=")]
+            if versions:
+                current[int(b.split("=", 1)[1])] = max(versions)
+    return current
+
+
+def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
+    """Current rows: the latest version of each bucket (found by listing folders, not by scanning)."""
+    current = _current_versions(spark, path)
+    paths = [f"{path}/bucket={b}/version={v}" for b, v in sorted(current.items())]
+    return spark.read.option("basePath", path).parquet(*paths).drop("bucket", "version")
 
 
-def merge_daily_features(spark: SparkSession, table_path: str, updates: DataFrame, staging_dir: str) -> DataFrame:
+def merge_daily_features(spark: SparkSession, table_path: str, updates: DataFrame) -> DataFrame:
     """Merge ``updates`` into the feature table by (unique_id, date): updates replace or add keys.
 
-    Only the hash buckets holding an updated meter are rewritten (dynamic
-    partition overwrite); the merged rows of those buckets are staged first so
-    the table is never read and overwritten by the same job.
+    Only the buckets holding an updated meter get a new version, written as
+    the bucket's current rows without the updated keys plus the updates.
     """
-    current = spark.read.parquet(table_path)
+    current_versions = _current_versions(spark, table_path)
     upd = updates.withColumn("bucket", _bucket())
-    touched = upd.select("bucket").distinct()
-    keep = current.join(touched, "bucket", "left_semi").join(upd.select("unique_id", "date"),
-                                                               ["unique_id", "date"], "left_anti")
-    merged = keep.unionByName(upd)
-    staged = f"{staging_dir}/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(staged)
-    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_path))
-    return spark.read.parquet(table_path).drop("bucket")
+    touched = sorted(r["bucket"] for r in upd.select("bucket").distinct().collect())
+    paths = [f"{table_path}/bucket={b}/version={current_versions[b]}" for b in touched if b in current_versions]
+    keep_cols = [c for c in updates.columns]
+    if paths:
+        current = spark.read.option("basePath", table_path).parquet(*paths).select(*keep_cols, "bucket")
+        kept = current.join(upd.select("unique_id", "date"), ["unique_id", "date"], "left_anti")
+        merged = kept.unionByName(upd)
+    else:
+        merged = upd
+    staged = merged.withColumn("version", F.lit(None).cast("int"))
+    next_version = {b: current_versions.get(b, -1) + 1 for b in touched}
+    mapping = F.create_map(*[x for b, v in next_version.items() for x in (F.lit(b), F.lit(v))]) if touched else None
+    if mapping is not None:
+        staged = staged.withColumn("version", F.element_at(mapping, F.col("bucket")))
+        staged.write.mode("append").partitionBy("bucket", "version").parquet(table_path)
+    return read_feature_table(spark, table_path)
 
 
 def changed_meters(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -89,7 +120,7 @@ def changed_meters(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def upsert_daily_features(spark: SparkSession, table_path: str, previous: DataFrame, current: DataFrame,
-                          staging_dir: str, params: DailyParams = DailyParams()) -> DataFrame:
+                          params: DailyParams = DailyParams()) -> DataFrame:
     """Recompute features only for meters with new readings and merge them into the table.
 
     A day's features depend on its meter's neighbouring days (interpolation
@@ -99,4 +130,4 @@ def upsert_daily_features(spark: SparkSession, table_path: str, previous: DataFr
     affected = changed_meters(previous, current)
     rows = current.join(affected, "unique_id", "left_semi")
     updates = D.daily_features(R.daily_profiles(rows, params.step_minutes), params)
-    return merge_daily_features(spark, table_path, updates, staging_dir)
+    return merge_daily_features(spark, table_path, updates)

@@ -10,7 +10,7 @@ from ..sources.readings import read_meter_readings, read_source
 from .daily_jobs import READINGS, source_daily_features
 from .delimited import export_features_csv
 from .incremental import resume_daily_features
-from .output import table_location
+from .output import new_run_id, table_location
 
 
 def resume_daily_features_job(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -28,4 +28,4 @@ def resume_daily_features_job(spark: SparkSession, data_dir: str, state_dir: str
 def export_daily_features_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the readings' daily features as text, one folder per meter; return the exported rows."""
     features = source_daily_features(spark, data_dir, "readings")
-    return export_features_csv(features, table_location(spark, "export/daily_features_csv"))
+    return export_features_csv(features, table_location(spark, f"export/daily_features_csv/run={new_run_id()}"))

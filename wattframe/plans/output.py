@@ -15,6 +15,8 @@ writing to a machine-local folder.
 from __future__ import annotations
 
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,14 +68,76 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet (committed atomically per task) and return the table read back.
+def new_run_id() -> str:
+    """A folder name that sorts in creation order and never repeats."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
-    Reading back cuts the lineage: later steps and retries start from the
-    written files instead of recomputing the whole plan.
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new run of the table at ``path`` and return that run read back.
+
+    Each call writes ``<path>/run=<id>`` and never touches earlier runs; the
+    latest run is the table's current content (see :func:`read_latest`).
+    Reading the written files back cuts the lineage: later steps and retries
+    start from them instead of recomputing the whole plan.
     """
-    writer = df.write.mode(mode)
+    target = f"{path}/run={new_run_id()}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
+def latest_run(spark: SparkSession, path: str) -> str | None:
+    runs = [d for d in list_dirs(spark, path) if d.startswith("run=")]
+    return f"{path}/{runs[-1]}" if runs else None
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The current content of a table written by :func:`write_table`."""
+    run = latest_run(spark, path)
+    if run is None:
+        raise FileNotFoundError(f"no run written under {path}")
+    return spark.read.parquet(run)
+
+
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one micro-batch as ``<folder>/batch=<id>/attempt=<run>``; earlier attempts stay untouched.
+
+    A batch replayed after a failure writes a new attempt with the same rows;
+    :func:`read_batches` reads one committed attempt per batch.
+    """
+    df.write.mode("errorifexists").parquet(f"{folder}/batch={batch_id}/attempt={new_run_id()}")
+
+
+def _committed(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def read_batches(spark: SparkSession, folder: str, schema=None) -> DataFrame:
+    """All batches of a folder written by :func:`write_batch`, one committed attempt each, with ``batch``."""
+    paths = []
+    for b in list_dirs(spark, folder):
+        if not b.startswith("batch="):
+            continue
+        attempts = [a for a in list_dirs(spark, f"{folder}/{b}") if a.startswith("attempt=")]
+        done = [a for a in attempts if _committed(spark, f"{folder}/{b}/{a}")]
+        if done:
+            paths.append(f"{folder}/{b}/{done[-1]}")
+    reader = spark.read.option("basePath", folder)
+    if schema is not None:
+        reader = reader.schema(schema)
+    if not paths:
+        raise FileNotFoundError(f"no committed batch under {folder}")
+    return reader.parquet(*paths).drop("attempt")

@@ -26,11 +26,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ..config import DailyParams
 from ..operators import daily as D
 from ..operators import regularize as R
-from ..operators.quality import meter_quality_metrics
-from ..plans.output import path_exists
+from ..plans.output import latest_run, list_dirs, read_batches, read_latest, write_batch, write_table
 
 READING_COLUMNS = ["reading_id", "unique_id", "timestamp", "y", "arrived_at"]
 
+# Batch number under which the rows still open when a bounded input ends are written.
+FINAL_BATCH = 2**62
+
 # A reading is on time when it arrives by midnight three days after its date,
 # i.e. within two days after the day ends.
 CLOSE_AFTER_DAYS = 3
@@ -47,13 +49,13 @@ def on_time(df: DataFrame) -> Column:
 
 def _write_batch(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        write_batch(batch, path, batch_id)
     return write
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Current rows of a keyed change log: for each key, the row of the latest batch."""
-    log = spark.read.parquet(path)
+    log = read_batches(spark, path)
     values = [c for c in log.columns if c not in keys and c != "batch"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -195,13 +197,13 @@ def finish_daily_energy(spark: SparkSession, source_folder: str, result_path: st
     rows = spark.read.schema(METER_READINGS_SCHEMA).parquet(source_folder)
     written = spark.read.schema(ENERGY_OUT).parquet(f"{result_path}/closed").select("unique_id", "date")
     rest = daily_energy_batch(rows).join(written, ["unique_id", "date"], "left_anti")
-    rest.select(*[f.name for f in ENERGY_OUT.fields]).write.mode("overwrite").parquet(f"{result_path}/drained")
+    write_table(rest.select(*[f.name for f in ENERGY_OUT.fields]), f"{result_path}/drained")
 
 
 def read_daily_energy(spark: SparkSession, result_path: str) -> DataFrame:
     closed = spark.read.schema(ENERGY_OUT).parquet(f"{result_path}/closed")
-    if path_exists(spark, f"{result_path}/drained"):
-        closed = closed.unionByName(spark.read.schema(ENERGY_OUT).parquet(f"{result_path}/drained"))
+    if latest_run(spark, f"{result_path}/drained"):
+        closed = closed.unionByName(read_latest(spark, f"{result_path}/drained").select(*closed.columns))
     late = spark.read.schema("unique_id string, date date").parquet(f"{result_path}/late") \
         .groupBy("unique_id", "date").agg(F.count(F.lit(1)).alias("late_rows"))
     both = closed.join(late, ["unique_id", "date"], "full")
@@ -249,9 +251,8 @@ def start_daily_features(stream: DataFrame, result_path: str, checkpoint: str, p
 
     def process(batch: DataFrame, batch_id: int) -> None:
         timely = batch.withColumn("y", R.nan_to_null(F.col("y"))).where(on_time(batch))
-        timely.select(*READING_COLUMNS).write.mode("overwrite").parquet(f"{result_path}/ontime/batch={batch_id}")
-        batch.agg(F.max("arrived_at").alias("arrived")).write.mode("overwrite").parquet(
-            f"{result_path}/progress/batch={batch_id}")
+        write_batch(timely.select(*READING_COLUMNS), f"{result_path}/ontime", batch_id)
+        write_batch(batch.agg(F.max("arrived_at").alias("arrived")), f"{result_path}/progress", batch_id)
         _emit(spark, result_path, params, batch_id, final=False)
 
     return (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -259,32 +260,31 @@ def start_daily_features(stream: DataFrame, result_path: str, checkpoint: str, p
 
 
 def _emit(spark: SparkSession, result_path: str, params: DailyParams, batch_id: int, final: bool) -> None:
-    rows = spark.read.parquet(f"{result_path}/ontime").select(*READING_COLUMNS)
+    from ..sources.readings import METER_READINGS_SCHEMA
+
+    rows = read_batches(spark, f"{result_path}/ontime", METER_READINGS_SCHEMA).select(*READING_COLUMNS)
     closed_through = None
     if not final:
-        latest = spark.read.parquet(f"{result_path}/progress").agg(F.max("arrived").alias("a")).first()["a"]
+        progress = read_batches(spark, f"{result_path}/progress", "arrived timestamp_ntz")
+        latest = progress.agg(F.max("arrived").alias("a")).first()["a"]
         if latest is None:
             return
         # The last fully closed date: its closing midnight is at or before the latest arrival.
         closed_through = F.date_sub(F.to_date(F.lit(latest)), CLOSE_AFTER_DAYS)
     features = _closable_features(spark, rows, closed_through, params)
     written = f"{result_path}/features"
-    if path_exists(spark, written):
-        done = spark.read.parquet(written).select("unique_id", "date")
+    if list_dirs(spark, written):
+        done = read_batches(spark, written).select("unique_id", "date")
         features = features.join(done, ["unique_id", "date"], "left_anti")
-    tag = f"final-{batch_id}" if final else str(batch_id)
-    features.write.mode("overwrite").parquet(f"{written}/batch={tag}")
+    write_batch(features, written, batch_id if not final else FINAL_BATCH)
 
 
 def finish_daily_features(spark: SparkSession, result_path: str, params: DailyParams = DailyParams()) -> DataFrame:
     """After the whole input has been consumed, write the days still open and return the table."""
-    _emit(spark, result_path, params, 0, final=True)
-    return spark.read.parquet(f"{result_path}/features").drop("batch")
+    _emit(spark, result_path, params, FINAL_BATCH, final=True)
+    return read_batches(spark, f"{result_path}/features").drop("batch")
 
 
-def quality_from_batch(readings: DataFrame) -> DataFrame:
-    """The batch definition the streaming metrics must agree with."""
-    return meter_quality_metrics(readings).select("unique_id", "rows", "missing_pct", "zero_pct", "duration_days")
 
 
 def read_arrivals(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
