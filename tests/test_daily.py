@@ -163,3 +163,34 @@ def test_laws_on_real_days(spark, sf001):
     assert bad.count() == 0
     assert prof.where(F.exists("v", lambda x: x.isNull())).count() == 0
     assert prof.count() > 0 and prof.select("date").first()[0] >= date(2023, 1, 1)
+
+
+@pytest.mark.parametrize("dataset", ["coded", "export"])
+def test_other_sources_match_brute_force(spark, data_root, dataset):
+    import pyarrow.parquet as pq
+
+    from wattframe.plans import daily_jobs
+    from wattframe.sources.readings import SOURCES, canonical_source
+
+    table, step = SOURCES[dataset]
+    data_dir = f"{data_root}/sf0.01"
+    adapted = canonical_source(spark, data_dir, dataset).select("unique_id", "timestamp", "y", "seq")
+    pdf = adapted.toPandas()
+    pdf["order"] = [s["row"] for s in pdf["seq"]]
+    pdf = pdf.drop(columns=["seq"])
+    pdf["y"] = pdf["y"].astype("float64")
+    assert len(pdf) <= pq.ParquetFile(f"{data_dir}/{table}.parquet").metadata.num_rows
+    want = brute.profiles(pdf, step, order_col="order")
+    feats = daily_jobs.source_daily_features(spark, data_dir, dataset)
+    got = {(r.unique_id, r.date): r.asDict() for r in feats.collect()}
+    assert set(got) == set(want)
+    for key, v in want.items():
+        exp = brute.features(v, step)
+        for name, e in exp.items():
+            g = got[key][name]
+            if e is None or g is None:
+                assert e is None and g is None, (key, name, e, g)
+            elif isinstance(e, list):
+                assert np.allclose(g, e), (key, name, e, g)
+            else:
+                assert g == pytest.approx(e, rel=1e-9, abs=1e-9), (key, name, e, g)

@@ -63,22 +63,6 @@ def slots_sum(column: str, indices: list[int], term: str = "{x}") -> Column:
     return F.expr(pairwise_sum_sql([term.format(x=f"`{column}`[{i}]") for i in indices]))
 
 
-def array_sum(arr: Column) -> Column:
-    """Left-to-right sum of a numeric array (0.0 for an empty array)."""
-    return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
-
-
-def central_moment_sum(arr: Column, mean: Column, power: int) -> Column:
-    """Sum of (x - mean)^power over the array; ``mean`` should be a bound variable or a column."""
-    def term(acc, x):
-        d = x - mean
-        t = d
-        for _ in range(power - 1):
-            t = t * d
-        return acc + t
-    return F.aggregate(arr, F.lit(0.0), term)
-
-
 def first_differences(arr: Column) -> Column:
     """Element i is arr[i] - arr[i-1]; element 0 is NULL.  Same length as arr."""
     return let(arr, lambda a: F.transform(a, lambda x, i: F.when(i > 0, x - F.get(a, i - 1))))

@@ -39,9 +39,6 @@ def _null_double() -> Column:
     return F.lit(None).cast("double")
 
 
-STAT_COLUMNS = ["_mn", "_mx", "_constant", "_mean", "_m2", "_m3", "_m4", "_sd"]
-
-
 def with_day_stats(profiles: DataFrame, n: int) -> DataFrame:
     """Add per-day scalars _mn, _mx, _constant, _mean, _m2, _m3, _m4 (central moments, divisor n) and _sd.
 

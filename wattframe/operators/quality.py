@@ -15,9 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-READING_COLUMNS = ["reading_id", "unique_id", "timestamp", "y", "arrived_at"]
-
-
 @dataclass(frozen=True)
 class QualityRules:
     """A meter is rejected when any rule holds (thresholds are inclusive)."""
