@@ -151,7 +151,7 @@ def fillable_day(v_raw: Column, prev_tail: Column, lo_slot: Column, hi_slot: Col
 
 
 def grid_days(readings: DataFrame, step_minutes: int = 30, order_col: str = "reading_id",
-              all_days: bool = False, interpolate: bool = True) -> DataFrame:
+              all_days: bool = False, interpolate: bool = True, bounds: DataFrame | None = None) -> DataFrame:
     """Day rows of each meter's grid with raw and interpolated values.
 
     With ``all_days`` every date between a meter's first and last grid slot gets
@@ -160,9 +160,13 @@ def grid_days(readings: DataFrame, step_minutes: int = 30, order_col: str = "rea
 
     Columns: unique_id, date, base, g_lo, g_hi, v_raw, v_fill, valid, prev_tail,
     next_head, next_first_valid, lo_slot, hi_slot (slot range of the day on the grid).
+
+    ``bounds`` (unique_id, g_lo, g_hi) replaces the bounds found in ``readings``
+    when only a window of a meter's readings is passed in.
     """
     n = 1440 // step_minutes
-    bounds = meter_bounds(readings, step_minutes)
+    if bounds is None:
+        bounds = meter_bounds(readings, step_minutes)
     days = _day_rows(readings, step_minutes, order_col)
     if all_days:
         calendar = bounds.select(

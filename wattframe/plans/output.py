@@ -112,13 +112,16 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(run)
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch as ``<folder>/batch=<id>/attempt=<run>``; earlier attempts stay untouched.
 
     A batch replayed after a failure writes a new attempt with the same rows;
     :func:`read_batches` reads one committed attempt per batch.
     """
-    df.write.mode("errorifexists").parquet(f"{folder}/batch={batch_id}/attempt={new_run_id()}")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{folder}/batch={batch_id}/attempt={new_run_id()}")
 
 
 def _committed(spark: SparkSession, path: str) -> bool:

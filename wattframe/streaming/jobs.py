@@ -215,43 +215,52 @@ def read_daily_energy(spark: SparkSession, result_path: str) -> DataFrame:
     )
 
 
-def _closable_features(spark: SparkSession, rows: DataFrame, closed_through: Column | None,
-                       params: DailyParams) -> DataFrame:
+def _closable_features(rows: DataFrame, bounds: DataFrame | None, closed_through: Column | None,
+                       params: DailyParams) -> tuple[DataFrame, DataFrame | None]:
     """Features of complete days whose own data and neighbours can no longer change.
 
     A day qualifies when the next day is closed and, if its last slot is filled
     from a later reading, that reading lies in a closed day.  With
     ``closed_through`` NULL every complete day qualifies (the stream has ended).
+    Also returns the complete days still waiting for a later reading.
     """
     n = params.slots
-    days = R.grid_days(rows, params.step_minutes, "reading_id", interpolate=False)
+    days = R.grid_days(rows, params.step_minutes, "reading_id", interpolate=False, bounds=bounds)
     complete = days.where(R.fillable_day(F.col("v_raw"), F.col("prev_tail"), F.col("lo_slot"),
                                           F.col("hi_slot"), n))
+    waiting = None
     if closed_through is not None:
-        last_closed = closed_through
-        next_day_closed = F.date_add("date", 1) <= last_closed
+        next_day_closed = F.date_add("date", 1) <= closed_through
         needs_forward = F.get(F.col("v_raw"), F.lit(n - 1)).isNull()
         head_date = F.date_from_unix_date(F.floor(F.col("next_head.g") / n).cast("int"))
-        forward_known = ~needs_forward | (F.col("next_head").isNotNull() & (head_date <= last_closed))
+        forward_known = ~needs_forward | (F.col("next_head").isNotNull() & (head_date <= closed_through))
+        waiting = complete.where(next_day_closed & ~forward_known).select("unique_id", "date")
         complete = complete.where(next_day_closed & forward_known)
     profiles = R.profiles_from_days(complete, n)
-    return D.daily_features(profiles, params)
+    return D.daily_features(profiles, params), waiting
 
 
 def start_daily_features(stream: DataFrame, result_path: str, checkpoint: str, params: DailyParams = DailyParams(),
                          trigger: dict | None = None) -> StreamingQuery:
     """Append each meter-day's features once, when its data is closed.
 
-    Every micro-batch lands its on-time rows under ``<result_path>/ontime``,
-    records its latest arrival time, and recomputes the meters it touched;
-    days that became final and were not written before are appended to
-    ``<result_path>/features`` in a folder named after the batch.
+    Every micro-batch lands its on-time rows under ``<result_path>/ontime``
+    (partitioned by date), the meters' first and last reading times under
+    ``<result_path>/bounds`` and its latest arrival time, then recomputes only
+    the dates that can still change: from the day before the first day that
+    became closable (or the first day still waiting for a later reading)
+    onwards, read through date-partition pruning.  Days that became final and
+    were not written before are appended to ``<result_path>/features``.
     """
     spark = stream.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        timely = batch.withColumn("y", R.nan_to_null(F.col("y"))).where(on_time(batch))
-        write_batch(timely.select(*READING_COLUMNS), f"{result_path}/ontime", batch_id)
+        timely = batch.withColumn("y", R.nan_to_null(F.col("y"))).where(on_time(batch)) \
+            .select(*READING_COLUMNS).withColumn("date", F.to_date("timestamp"))
+        write_batch(timely, f"{result_path}/ontime", batch_id, partition_by=["date"])
+        write_batch(timely.groupBy("unique_id").agg(F.min("timestamp").alias("first_ts"),
+                                                     F.max("timestamp").alias("last_ts")),
+                    f"{result_path}/bounds", batch_id)
         write_batch(batch.agg(F.max("arrived_at").alias("arrived")), f"{result_path}/progress", batch_id)
         _emit(spark, result_path, params, batch_id, final=False)
 
@@ -259,24 +268,56 @@ def start_daily_features(stream: DataFrame, result_path: str, checkpoint: str, p
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def _meter_bounds(spark: SparkSession, result_path: str, step_minutes: int) -> DataFrame:
+    """Grid bounds of every meter from the per-batch first and last reading times."""
+    from ..functions.timecols import global_slot
+
+    per_batch = read_batches(spark, f"{result_path}/bounds", "unique_id string, first_ts timestamp_ntz, "
+                                                              "last_ts timestamp_ntz")
+    agg = per_batch.groupBy("unique_id").agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    return agg.select("unique_id", global_slot(F.col("first_ts"), step_minutes).alias("g_lo"),
+                      global_slot(F.col("last_ts"), step_minutes).alias("g_hi"))
+
+
 def _emit(spark: SparkSession, result_path: str, params: DailyParams, batch_id: int, final: bool) -> None:
     from ..sources.readings import METER_READINGS_SCHEMA
 
-    rows = read_batches(spark, f"{result_path}/ontime", METER_READINGS_SCHEMA).select(*READING_COLUMNS)
+    schema = T.StructType(METER_READINGS_SCHEMA.fields + [T.StructField("date", T.DateType())])
+    rows = read_batches(spark, f"{result_path}/ontime", schema)
     closed_through = None
+    bounds = None
     if not final:
         progress = read_batches(spark, f"{result_path}/progress", "arrived timestamp_ntz")
-        latest = progress.agg(F.max("arrived").alias("a")).first()["a"]
-        if latest is None:
+        arrivals = progress.groupBy().agg(
+            F.max("arrived").alias("now"),
+            F.max(F.when(F.col("batch") < batch_id, F.col("arrived"))).alias("before")).first()
+        if arrivals["now"] is None:
             return
         # The last fully closed date: its closing midnight is at or before the latest arrival.
-        closed_through = F.date_sub(F.to_date(F.lit(latest)), CLOSE_AFTER_DAYS)
-    features = _closable_features(spark, rows, closed_through, params)
+        closed_through = F.date_sub(F.to_date(F.lit(arrivals["now"])), CLOSE_AFTER_DAYS)
+        # Days that can change in this batch start at the first one not closable before it,
+        # or at the oldest day still waiting for a later reading; one day earlier feeds slot 0.
+        start = F.date_sub(F.to_date(F.lit(arrivals["before"])), CLOSE_AFTER_DAYS + 1) \
+            if arrivals["before"] is not None else None
+        waiting_dir = f"{result_path}/waiting"
+        if start is not None and list_dirs(spark, waiting_dir):
+            oldest = read_batches(spark, waiting_dir, "unique_id string, date date").where(
+                F.col("batch") == batch_id - 1).agg(F.min("date")).first()[0]
+            if oldest is not None:
+                start = F.least(start, F.date_sub(F.lit(oldest), 1))
+        if start is not None:
+            rows = rows.where(F.col("date") >= start)
+        bounds = _meter_bounds(spark, result_path, params.step_minutes)
+    features, waiting = _closable_features(rows.select(*READING_COLUMNS), bounds, closed_through, params)
     written = f"{result_path}/features"
     if list_dirs(spark, written):
         done = read_batches(spark, written).select("unique_id", "date")
         features = features.join(done, ["unique_id", "date"], "left_anti")
+        if waiting is not None:
+            waiting = waiting.join(done, ["unique_id", "date"], "left_anti")
     write_batch(features, written, batch_id if not final else FINAL_BATCH)
+    if waiting is not None:
+        write_batch(waiting, f"{result_path}/waiting", batch_id)
 
 
 def finish_daily_features(spark: SparkSession, result_path: str, params: DailyParams = DailyParams()) -> DataFrame:
@@ -285,8 +326,6 @@ def finish_daily_features(spark: SparkSession, result_path: str, params: DailyPa
     return read_batches(spark, f"{result_path}/features").drop("batch")
 
 
-
-
 def read_arrivals(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Stream the reading files of ``folder`` in arrival order, ``files_per_batch`` files per micro-batch."""
     from ..sources.readings import METER_READINGS_SCHEMA
