@@ -142,3 +142,16 @@ def test_block_features_equal_whole_series_kernels(spark, sf001, monkeypatch):
             assert (value is None) == (other is None), (uid, name, value, other)
             if value is not None:
                 assert value == pytest.approx(other, rel=1e-6, abs=1e-9), (uid, name, value, other)
+
+
+def test_chunked_smoothing_search_equals_full_grid(spark, sf001):
+    from wattframe.plans.series_jobs import cleaned_readings
+
+    z = X.standardize_series(cleaned_readings(spark, sf001)).cache()
+    chunked = {r.unique_id: r.asDict() for r in X.smoothing_features(z, ["holt", "hw"], chunks=5).collect()}
+    whole = {r.unique_id: r.asDict() for r in X.sequential_features(z, ["holt", "hw"]).collect()}
+    defined = {u for u, r in whole.items() if r["alpha"] is not None}
+    assert defined and defined <= set(chunked)
+    for uid in defined:
+        for name in ("alpha", "beta", "hw_alpha", "hw_beta", "hw_gamma"):
+            assert chunked[uid][name] == whole[uid][name], (uid, name)

@@ -227,6 +227,12 @@ def _argmin_finite(sse: np.ndarray) -> int:
 
 
 def holt_parameters(z: np.ndarray) -> tuple[float | None, float | None]:
+    """Best (alpha, beta) of the full grid."""
+    _, a, b = holt_search(z, HOLT_GRID)
+    return a, b
+
+
+def holt_search(z: np.ndarray, alphas: np.ndarray) -> tuple[float, float | None, float | None]:
     """Grid search over (alpha, beta) of additive-trend smoothing, least one-step squared error.
 
     All grid points advance together, one vector step per observation, with
@@ -234,10 +240,10 @@ def holt_parameters(z: np.ndarray) -> tuple[float | None, float | None]:
     """
     n = len(z)
     if n < 3:
-        return None, None
+        return math.inf, None, None
     g = len(HOLT_GRID)
-    a = np.repeat(HOLT_GRID, g)
-    b = np.tile(HOLT_GRID, g)
+    a = np.repeat(alphas, g)
+    b = np.tile(HOLT_GRID, len(alphas))
     one_a, one_b = 1 - a, 1 - b
     level = np.full(a.shape, z[1])
     trend = np.full(a.shape, z[1] - z[0])
@@ -261,18 +267,24 @@ def holt_parameters(z: np.ndarray) -> tuple[float | None, float | None]:
         trend += tmp
         level, new = new, level
     k = _argmin_finite(sse)
-    return float(a[k]), float(b[k])
+    return float(sse[k]) if math.isfinite(sse[k]) else math.inf, float(a[k]), float(b[k])
 
 
 def holt_winters_parameters(z: np.ndarray, m: int) -> tuple[float | None, float | None, float | None]:
+    """Best (alpha, beta, gamma) of the full grid."""
+    _, a, b, c = holt_winters_search(z, m, HW_GRID)
+    return a, b, c
+
+
+def holt_winters_search(z: np.ndarray, m: int, alphas: np.ndarray):
     """Grid search over (alpha, beta, gamma) of additive trend and season of period m."""
     n = len(z)
     if n <= 2 * m:
-        return None, None, None
+        return math.inf, None, None, None
     g = len(HW_GRID)
-    a = np.repeat(HW_GRID, g * g)
-    b = np.tile(np.repeat(HW_GRID, g), g)
-    c = np.tile(HW_GRID, g * g)
+    a = np.repeat(alphas, g * g)
+    b = np.tile(np.repeat(HW_GRID, g), len(alphas))
+    c = np.tile(HW_GRID, g * len(alphas))
     one_a, one_b, one_c = 1 - a, 1 - b, 1 - c
     l0 = z[:m].mean()
     level = np.full(a.shape, l0)
@@ -307,7 +319,7 @@ def holt_winters_parameters(z: np.ndarray, m: int) -> tuple[float | None, float
             s_old += tmp
             level, new = new, level
     k = _argmin_finite(sse)
-    return float(a[k]), float(b[k]), float(c[k])
+    return (float(sse[k]) if math.isfinite(sse[k]) else math.inf), float(a[k]), float(b[k]), float(c[k])
 
 
 def stl_group(z: np.ndarray, m: int) -> dict:

@@ -248,6 +248,74 @@ def block_features(z: DataFrame, period: int = SEASONAL_PERIOD) -> DataFrame:
     return meters.mapInPandas(finish, out_schema)
 
 
+SMOOTHING_GROUPS = ["holt", "hw"]
+SMOOTHING_CHUNKS = 8
+# Series positions per grid-search task; longer series are split by alpha values.
+SMOOTHING_POSITIONS_PER_TASK = 20000
+
+
+def smoothing_features(z: DataFrame, groups: list[str], period: int = SEASONAL_PERIOD,
+                       chunks: int | None = None) -> DataFrame:
+    """Exponential-smoothing grid searches, long series split by chunks of alpha values.
+
+    A meter's series goes to one task per chunk, each searching a slice of the
+    grid; a series gets one chunk per SMOOTHING_POSITIONS_PER_TASK positions (at
+    most SMOOTHING_CHUNKS), or ``chunks`` when given.  The best fit per meter is
+    the least error, ties going to the smaller alpha, then beta, then gamma, as
+    in the full-grid search.
+    """
+    from ..plans.shipping import ship_package
+
+    spark = z.sparkSession
+    ship_package(spark)
+    schema = T.StructType([T.StructField("unique_id", T.StringType()), T.StructField("group", T.StringType()),
+                           T.StructField("sse", T.DoubleType()), T.StructField("a", T.DoubleType()),
+                           T.StructField("b", T.DoubleType()), T.StructField("c", T.DoubleType())])
+    grids = {"holt": M.HOLT_GRID, "hw": M.HW_GRID}
+
+    def per_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("t")
+        uid, chunk, parts = pdf["unique_id"].iloc[0], int(pdf["chunk"].iloc[0]), int(pdf["parts"].iloc[0])
+        values = pdf["z"].to_numpy(dtype="float64", na_value=float("nan"))
+        rows = []
+        if len(values) and not np.isnan(values).any():
+            for g in groups:
+                alphas = np.array_split(grids[g], parts)[chunk]
+                if len(alphas) == 0:
+                    continue
+                if g == "holt":
+                    sse, a, b = M.holt_search(values, alphas)
+                    c = None
+                else:
+                    sse, a, b, c = M.holt_winters_search(values, period, alphas)
+                if a is not None:
+                    rows.append({"unique_id": uid, "group": g, "sse": sse, "a": a, "b": b, "c": c})
+        return pd.DataFrame(rows, columns=[f.name for f in schema.fields])
+
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    if chunks is None:
+        sizes = z.groupBy("unique_id").agg(F.count(F.lit(1)).alias("n")).select(
+            "unique_id", F.least(F.lit(SMOOTHING_CHUNKS),
+                                 F.ceil(F.col("n") / SMOOTHING_POSITIONS_PER_TASK)).cast("int").alias("parts"))
+        keyed = z.select("unique_id", "t", "z").join(sizes, "unique_id")
+    else:
+        keyed = z.select("unique_id", "t", "z").withColumn("parts", F.lit(chunks))
+    copies = keyed.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    fits = copies.repartition(tasks, "unique_id", "chunk").groupBy("unique_id", "chunk") \
+        .applyInPandas(per_chunk, schema)
+    best = fits.groupBy("unique_id", "group").agg(
+        F.min_by(F.struct("a", "b", "c"), F.struct("sse", "a", "b", "c")).alias("p"))
+    out = best.groupBy("unique_id").agg(
+        F.max(F.when(F.col("group") == "holt", F.col("p.a"))).alias("alpha"),
+        F.max(F.when(F.col("group") == "holt", F.col("p.b"))).alias("beta"),
+        F.max(F.when(F.col("group") == "hw", F.col("p.a"))).alias("hw_alpha"),
+        F.max(F.when(F.col("group") == "hw", F.col("p.b"))).alias("hw_beta"),
+        F.max(F.when(F.col("group") == "hw", F.col("p.c"))).alias("hw_gamma"),
+    )
+    cols = ["unique_id"] + [c for g in groups for c in FEATURE_GROUPS[g]]
+    return out.select(*cols)
+
+
 BASIC_GROUPS = ["acf", "pacf", "crossing", "flat", "entropy", "hurst", "kpss", "pp", "arch", "nonlinearity",
                 "holt", "hw"]
 
@@ -261,16 +329,25 @@ BASIC_COLUMNS = (
 
 
 def series_features(readings: DataFrame, groups: list[str] | None = None,
-                    period: int = SEASONAL_PERIOD) -> DataFrame:
-    """One row per meter: length, tile features and the chosen sequential feature groups."""
+                    period: int = SEASONAL_PERIOD, z: DataFrame | None = None) -> DataFrame:
+    """One row per meter: length, tile features and the chosen feature groups.
+
+    ``z`` may be a stored :func:`standardize_series` table of ``readings``, so
+    that the feature families read it instead of each rebuilding it.
+    """
     groups = BASIC_GROUPS if groups is None else groups
-    z = standardize_series(readings)
-    out = series_length(readings).join(tile_features(z, period), "unique_id", "left")
+    if z is None:
+        z = standardize_series(readings)
+    length = z.groupBy("unique_id").agg(F.count(F.lit(1)).alias("series_length"))
+    out = length.join(tile_features(z, period), "unique_id", "left")
     blocked = [g for g in groups if g in BLOCK_GROUPS]
-    whole = [g for g in groups if g not in BLOCK_GROUPS]
+    smoothing = [g for g in groups if g in SMOOTHING_GROUPS]
+    whole = [g for g in groups if g not in BLOCK_GROUPS and g not in SMOOTHING_GROUPS]
     if blocked:
         cols = ["unique_id"] + [c for g in blocked for c in FEATURE_GROUPS[g]]
         out = out.join(block_features(z, period).select(*cols), "unique_id", "left")
+    if smoothing:
+        out = out.join(smoothing_features(z, smoothing, period), "unique_id", "left")
     if whole:
         out = out.join(sequential_features(z, whole, period), "unique_id", "left")
     return out

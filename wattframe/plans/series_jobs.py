@@ -29,6 +29,8 @@ def _group_table(spark: SparkSession, data_dir: str, group: str) -> DataFrame:
     z = X.standardize_series(cleaned_readings(spark, data_dir))
     if group in X.BLOCK_GROUPS:
         features = X.block_features(z)
+    elif group in X.SMOOTHING_GROUPS:
+        features = X.smoothing_features(z, [group])
     else:
         features = X.sequential_features(z, [group])
     # Meters whose series is undefined (a NULL reading, one value, no spread) get NULL features.
@@ -102,14 +104,23 @@ def stability_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.tile_features(z).select("unique_id", "stability")
 
 
+def _stored_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Cleaned readings and their standardised series, written once so every feature family reads it."""
+    cleaned = cleaned_readings(spark, data_dir)
+    z = write_table(X.standardize_series(cleaned), table_location(spark, "series/standardized"))
+    return cleaned, z
+
+
 def series_features_basic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature group with a fixed definition, one row per cleaned meter; written."""
-    features = X.series_features(cleaned_readings(spark, data_dir), X.BASIC_GROUPS).select(*X.BASIC_COLUMNS)
+    cleaned, z = _stored_series(spark, data_dir)
+    features = X.series_features(cleaned, X.BASIC_GROUPS, z=z).select(*X.BASIC_COLUMNS)
     return write_table(features, table_location(spark, "series_features_basic/readings"))
 
 
 def series_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full whole-series feature set (basic groups plus decomposition and heterogeneity); written."""
     groups = X.BASIC_GROUPS + ["stl", "heterogeneity"]
-    features = X.series_features(cleaned_readings(spark, data_dir), groups)
+    cleaned, z = _stored_series(spark, data_dir)
+    features = X.series_features(cleaned, groups, z=z)
     return write_table(features, table_location(spark, "series_features/readings"))
