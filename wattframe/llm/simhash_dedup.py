@@ -4,9 +4,13 @@ Two fingerprints that differ in at most d bits have a point halfway between
 them.  So every fingerprint emits the variants within half that distance, and
 fingerprints that emit the same variant collide.  An odd d has no halfway point;
 but fingerprints at an odd distance have an odd and an even number of set bits,
-and then the even one takes the longer half of the way.  Of the d differing bits
-more than half lie in one half of the word, so the longer half needs only flips
-within one 32-bit half.
+and then the even one takes the longer half of the way.  At least half of the
+differing bits lie in one half of the word, so the longer half of the way needs
+only flips within one 32-bit half.
+
+Variants are shuffled by the other half of the word, their key.  Only flips
+within the key have to be sent as rows; the remaining flips are applied where a
+key's fingerprints have met, and only if there are several.
 
 In a group that shares a variant every member is linked to one hub, a member at
 most the shorter half away from the variant.  All of these links are true ones
@@ -20,7 +24,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -69,10 +73,13 @@ def _flips(bits: range, n: int) -> list[int]:
     return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
 
 
-def _variants(fingerprints: DataFrame, flips: list[int]) -> DataFrame:
-    return fingerprints.select("fp", F.explode(F.lit(flips)).alias("flip")).select(
-        F.col("fp").bitwiseXOR(F.col("flip")).alias("variant"), "fp"
-    )
+def _longs(values: list[int]) -> Column:
+    """An array literal, written as one text so that plans stay small."""
+    return F.split(F.lit(" ".join(map(str, values))), " ").cast("array<long>")
+
+
+def _balls(bits: range, radius: int) -> list[int]:
+    return [m for n in range(radius + 1) for m in _flips(bits, n)]
 
 
 def linked_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -81,17 +88,33 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANC
     ``fingerprints`` has one distinct long per row, in ``fp``.
     """
     short, long = max_distance // 2, (max_distance + 1) // 2
-    near = _variants(fingerprints, [m for n in range(short + 1) for m in _flips(range(BITS), n)])
-    hubs = near.groupBy("variant").agg(F.min("fp").alias("hub"))
-    emitted = near
-    if long > short:
-        even = fingerprints.where(F.bit_count("fp") % 2 == 0)
-        halves = (range(BITS // 2), range(BITS // 2, BITS))
-        emitted = near.union(_variants(even, [m for half in halves for m in _flips(half, long)]))
-    return (
-        emitted.join(hubs.hint("shuffle_hash"), "variant")
-        .where((F.col("fp") != F.col("hub")) & (F.bit_count(F.col("fp").bitwiseXOR(F.col("hub"))) <= max_distance))
-        .select("fp", "hub")
+    low, high = range(BITS // 2), range(BITS // 2, BITS)
+    found = None
+    for key_bits, rest in ((low, high), (high, low)):
+        key_mask = F.lit(sum(_flips(key_bits, 1)))
+        sent = fingerprints.select(
+            "fp", F.explode(_longs(_balls(key_bits, short))).alias("flip")
+        )
+        met = sent.withColumn("key", F.col("fp").bitwiseXOR(F.col("flip")).bitwiseAND(key_mask)).withColumn(
+            "n", F.count("*").over(Window.partitionBy("key"))
+        )
+        # what is left of the way after the flips within the key
+        gone = F.bit_count("flip")
+        steps = F.coalesce(*(F.when(gone == n, _longs(_balls(rest, short - n))) for n in range(short + 1)))
+        if long > short:
+            longer = (F.bit_count("fp") % 2 == 0) & (gone == 0)
+            steps = F.when(longer, _longs(_balls(rest, long))).otherwise(steps)
+        variants = met.where("n > 1").select("key", "fp", "flip", F.explode(steps).alias("step"))
+        variants = variants.withColumn("variant", F.col("fp").bitwiseXOR(F.col("flip")).bitwiseXOR(F.col("step")))
+        is_near = gone + F.bit_count("step") <= short
+        # the members are distinct and all lie near the variant, so there are at most a few thousand
+        groups = variants.groupBy("key", "variant").agg(
+            F.min(F.when(is_near, F.col("fp"))).alias("hub"), F.collect_list("fp").alias("members")
+        )
+        links = groups.where("size(members) > 1 AND hub IS NOT NULL").select(F.explode("members").alias("fp"), "hub")
+        found = links if found is None else found.union(links)
+    return found.where(
+        (F.col("fp") != F.col("hub")) & (F.bit_count(F.col("fp").bitwiseXOR(F.col("hub"))) <= max_distance)
     )
 
 
