@@ -44,8 +44,10 @@ def fleet_peak_hour_histogram(peaks: DataFrame) -> DataFrame:
 
 def sax_word_top_k(words: DataFrame, k: int = 20) -> DataFrame:
     """The k most frequent daily words with day and meter counts; ties by word (binary order)."""
-    counts = words.where(F.col("word").isNotNull()).groupBy("word").agg(
-        F.count(F.lit(1)).alias("days"), F.countDistinct("unique_id").alias("meters"))
+    # Null words are dropped after counting: a filter before it would be pushed down into the
+    # projections that build the word and repeat their expressions at every use.
+    counts = words.groupBy("word").agg(
+        F.count("word").alias("days"), F.countDistinct("unique_id").alias("meters")).where(F.col("days") > 0)
     top = counts.orderBy(F.col("days").desc(), F.col("word").asc()).limit(k)
     w = Window.partitionBy(F.lit(1)).orderBy(F.col("days").desc(), F.col("word").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "word", "days", "meters")
