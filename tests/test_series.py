@@ -155,3 +155,34 @@ def test_chunked_smoothing_search_equals_full_grid(spark, sf001):
     for uid in defined:
         for name in ("alpha", "beta", "hw_alpha", "hw_beta", "hw_gamma"):
             assert chunked[uid][name] == whole[uid][name], (uid, name)
+
+
+def _least_squares_nonlinearity(z):
+    x, y = z[:-1], z[1:]
+    fit = lambda columns, v: v - columns @ np.linalg.lstsq(columns, v, rcond=None)[0]
+    u = fit(np.column_stack([np.ones(len(x)), x]), y)
+    e = fit(np.column_stack([np.ones(len(x)), x, x**2, x**3]), u)
+    return 10 * len(x) * np.log((u @ u) / (e @ e)) / len(z)
+
+
+def test_nonlinearity_from_blocks_matches_a_direct_fit():
+    from wattframe.functions import series_blocks as B
+
+    rng = np.random.default_rng(5)
+    spiky = rng.normal(size=9000)
+    spiky[4000] = 400.0
+    series = {"noise": rng.normal(size=9000), "spiky": spiky, "on_off": rng.integers(0, 2, 9000).astype(float),
+              "three": rng.integers(0, 3, 9000).astype(float)}
+    for name, z in series.items():
+        z = (z - z.mean()) / z.std(ddof=1)
+        factors = []
+        for start in range(0, len(z), B.BLOCK):
+            lo = max(0, start - 20)
+            t = np.arange(lo, min(start + B.BLOCK, len(z)))
+            part = B.block_partials(t + 1, z[t], t < start, 0.0, z.min(), z.max(), 0.0, 14)
+            factors.append(part["n_r"])
+        got = B._nonlinearity(len(z), np.concatenate(factors))
+        if name in ("on_off", "three"):
+            assert got is None
+        else:
+            assert got == pytest.approx(_least_squares_nonlinearity(z), rel=1e-6)

@@ -4,7 +4,7 @@ A meter's standardised series is cut into blocks of ``BLOCK`` positions; each
 block also sees the ``halo`` positions before it.  :func:`block_partials`
 turns one block into sums whose totals over all blocks give the features:
 lagged products (autocorrelations, KPSS and Phillips-Perron covariances),
-cross-product matrices (ARCH and nonlinearity regressions), median crossings,
+triangular factors (ARCH and nonlinearity regressions), median crossings,
 and run summaries for flat spots.  :func:`finish` turns one meter's totals
 (plus its first and last few values) into the features, with the definitions
 of :mod:`wattframe.functions.series_math`.
@@ -24,6 +24,8 @@ from .series_math import ACF_LAGS, PACF_LAGS, _bartlett_lag, _f, pacf_from_acf
 BLOCK = 4096
 ARCH_LAGS = 12
 DIFF_LAGS = ACF_LAGS
+# Regressors of unit length count as collinear below this singular value.
+RANK_TOLERANCE = 1e-13
 
 
 def max_lag(n_max: int, m: int) -> int:
@@ -90,23 +92,12 @@ def block_partials(t: np.ndarray, z: np.ndarray, halo_mask: np.ndarray, med: flo
     # ARCH: q_t on [1, q_(t-1..t-12)] for t >= 13; nonlinearity: z_t on [1, x, x^2, x^3], x = z_(t-1).
     q = z * z
     rows = [p for p in range(own_from, len(t)) if t[p] >= ARCH_LAGS + 1 and p - ARCH_LAGS >= 0]
-    if rows:
-        idx = np.array(rows)
-        xa = np.column_stack([np.ones(len(idx))] + [q[idx - k] for k in range(1, ARCH_LAGS + 1)])
-        ya = q[idx]
-        out.update(a_xx=(xa.T @ xa).ravel(), a_xy=xa.T @ ya, a_yy=float(ya @ ya), a_sy=float(ya.sum()),
-                   a_n=len(idx))
-    else:
-        out.update(a_xx=np.zeros((ARCH_LAGS + 1) ** 2), a_xy=np.zeros(ARCH_LAGS + 1), a_yy=0.0, a_sy=0.0, a_n=0)
+    idx = np.array(rows, dtype=int)
+    out["a_r"] = _triangle([np.ones(len(idx))] + [q[idx - k] for k in range(1, ARCH_LAGS + 1)] + [q[idx]])
     rows = [p for p in range(own_from, len(t)) if t[p] >= 2 and p >= 1]
-    if rows:
-        idx = np.array(rows)
-        x = z[idx - 1]
-        xn = np.column_stack([np.ones(len(idx)), x, x * x, x * x * x])
-        yn = z[idx]
-        out.update(n_xx=(xn.T @ xn).ravel(), n_xy=xn.T @ yn, n_yy=float(yn @ yn))
-    else:
-        out.update(n_xx=np.zeros(16), n_xy=np.zeros(4), n_yy=0.0)
+    idx = np.array(rows, dtype=int)
+    x = z[idx - 1]
+    out["n_r"] = _triangle([np.ones(len(idx)), x, x * x, x * x * x, z[idx]])
     return out
 
 
@@ -190,40 +181,45 @@ def finish(n: int, totals: dict, ends: dict[int, float], m: int, flat_spots: int
         out["unitroot_kpss"] = None
 
     out["unitroot_pp"] = _pp(n, pz, totals["sz"], z, lag)
-    out["arch_lm"] = _r2(totals["a_xx"], totals["a_xy"], totals["a_yy"], totals["a_sy"], totals["a_n"],
-                         ARCH_LAGS + 1) if n >= 27 else None
-    out["nonlinearity"] = _nonlinearity(n, totals["n_xx"], totals["n_xy"], totals["n_yy"])
+    out["arch_lm"] = _arch(totals["a_r"]) if n >= 27 else None
+    out["nonlinearity"] = _nonlinearity(n, totals["n_r"])
     return out
 
 
-def _solve_sse(xx: np.ndarray, xy: np.ndarray, yy: float) -> float | None:
-    if np.linalg.matrix_rank(xx) < xx.shape[0]:
-        return None
-    beta = np.linalg.solve(xx, xy)
-    return float(yy - beta @ xy)
+def _triangle(columns: list[np.ndarray]) -> np.ndarray:
+    """Triangular factor of the regressors and, last, the response; the factors of all blocks stack to that of the series."""
+    return np.linalg.qr(np.column_stack(columns), mode="r").ravel()
 
 
-def _r2(xx, xy, yy, sy, count, k) -> float | None:
-    xx = np.asarray(xx, dtype=float).reshape(k, k)
-    sse = _solve_sse(xx, np.asarray(xy, dtype=float), yy)
-    if sse is None or count == 0:
+def _combined(factors, k: int) -> np.ndarray | None:
+    """One k-column factor from the stacked ones, or None where the regressors are collinear."""
+    stacked = np.asarray(factors, dtype=float).reshape(-1, k)
+    if len(stacked) < k:
         return None
-    tss = yy - sy * sy / count
-    if tss == 0:
+    r = np.linalg.qr(stacked, mode="r")
+    sizes = np.linalg.norm(r[:, :-1], axis=0)
+    if (sizes == 0).any() or np.linalg.matrix_rank(r[:, :-1] / sizes, tol=RANK_TOLERANCE) < k - 1:
+        return None
+    return r
+
+
+def _arch(factors) -> float | None:
+    r = _combined(factors, ARCH_LAGS + 2)
+    if r is None:
         return None
-    return _f(1 - sse / tss)
+    # the first column is the intercept: what is below it is the response about its mean
+    total = float(np.sum(r[1:, -1] ** 2))
+    return _f(1 - r[-1, -1] ** 2 / total) if total > 0 else None
 
 
-def _nonlinearity(n: int, xx, xy, yy) -> float | None:
-    xx = np.asarray(xx, dtype=float).reshape(4, 4)
-    xy = np.asarray(xy, dtype=float)
-    if n - 1 < 5:
+def _nonlinearity(n: int, factors) -> float | None:
+    r = _combined(factors, 5) if n - 1 >= 5 else None
+    if r is None:
         return None
-    sse0 = _solve_sse(xx[:2, :2], xy[:2], yy)
-    sse1 = _solve_sse(xx, xy, yy)
-    if sse0 is None or sse1 is None or sse1 <= 0 or sse0 <= 0:
+    linear, cubic = float(np.sum(r[2:, -1] ** 2)), float(r[-1, -1] ** 2)
+    if cubic <= RANK_TOLERANCE**2 * float(np.sum(r[:, -1] ** 2)):
         return None
-    return _f(10 * ((n - 1) * math.log(sse0 / sse1)) / n)
+    return _f(10 * ((n - 1) * math.log(linear / cubic)) / n)
 
 
 def _pp(n: int, pz: np.ndarray, s: float, z, lag: int) -> float | None:

@@ -360,7 +360,8 @@ def stl_group(z: np.ndarray, m: int) -> dict:
     out["spike"] = _f(loo_var.var(ddof=1))
     tt = np.arange(1, n + 1, dtype=float)
     poly = np.column_stack([np.ones(n), tt - tt.mean(), (tt - tt.mean()) ** 2])
-    qmat, _ = np.linalg.qr(poly)
+    qmat, r = np.linalg.qr(poly)
+    qmat = qmat * np.sign(np.diag(r))  # each basis column rises with its power of time
     coef = qmat.T @ trend
     out["linearity"] = _f(coef[1])
     out["curvature"] = _f(coef[2])

@@ -159,9 +159,7 @@ def _block_schema(lags: int) -> T.StructType:
               ("pd1", arr), ("pd2", arr), ("sz", T.DoubleType()), ("sd1", T.DoubleType()), ("sd2", T.DoubleType()),
               ("k_tot", T.DoubleType()), ("k_s1", T.DoubleType()), ("k_s2", T.DoubleType()),
               ("cross", T.LongType()), ("f_first", T.LongType()), ("f_last", T.LongType()),
-              ("f_inner", T.LongType()), ("a_xx", arr), ("a_xy", arr), ("a_yy", T.DoubleType()),
-              ("a_sy", T.DoubleType()), ("a_n", T.LongType()), ("n_xx", arr), ("n_xy", arr),
-              ("n_yy", T.DoubleType())]
+              ("f_inner", T.LongType()), ("a_r", arr), ("n_r", arr)]
     return T.StructType([T.StructField(n, t) for n, t in fields])
 
 
@@ -211,14 +209,14 @@ def block_features(z: DataFrame, period: int = SEASONAL_PERIOD) -> DataFrame:
     staged = partials.withColumn(
         "offset", F.coalesce(F.sum("k_tot").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     ).withColumn("next_first", F.expr(
-        "first(f_first) IGNORE NULLS OVER (PARTITION BY unique_id ORDER BY block "
-        "ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)"))
-    sums = {"sz": "sz", "sd1": "sd1", "sd2": "sd2", "cross": "cross", "a_yy": "a_yy", "a_sy": "a_sy",
-            "a_n": "a_n", "n_yy": "n_yy"}
-    lengths = {"pz": lags + 1, "pd1": B.DIFF_LAGS + 1, "pd2": B.DIFF_LAGS + 1, "a_xx": (B.ARCH_LAGS + 1) ** 2,
-               "a_xy": B.ARCH_LAGS + 1, "n_xx": 16, "n_xy": 4}
+        "lead(f_first) IGNORE NULLS OVER (PARTITION BY unique_id ORDER BY block)"))
+    sums = {"sz": "sz", "sd1": "sd1", "sd2": "sd2", "cross": "cross"}
+    lengths = {"pz": lags + 1, "pd1": B.DIFF_LAGS + 1, "pd2": B.DIFF_LAGS + 1}
+    # One small triangular factor per block of a meter.
+    factors = ["a_r", "n_r"]
     aggs = [F.sum(c).alias(k) for k, c in sums.items()]
     aggs += [F.array(*[F.sum(F.get(F.col(c), i)) for i in range(k)]).alias(c) for c, k in lengths.items()]
+    aggs += [F.flatten(F.collect_list(c)).alias(c) for c in factors]
     aggs.append(F.sum(F.col("n") * F.col("offset") * F.col("offset") + 2 * F.col("offset") * F.col("k_s1")
                       + F.col("k_s2")).alias("kpss_ss"))
     run_len = F.coalesce(F.col("next_first"), F.col("n_total") + 1) - F.col("f_last")
@@ -237,8 +235,8 @@ def block_features(z: DataFrame, period: int = SEASONAL_PERIOD) -> DataFrame:
             rows_out = []
             for rec in pdf.to_dict("records"):
                 vals = {int(e["t"]): float(e["z"]) for e in rec["ends"]}
-                totals_rec = {k: (np.asarray(rec[k], dtype=float) if k in lengths else rec[k])
-                              for k in list(lengths) + list(sums) + ["kpss_ss"]}
+                totals_rec = {k: (np.asarray(rec[k], dtype=float) if k in lengths or k in factors else rec[k])
+                              for k in list(lengths) + factors + list(sums) + ["kpss_ss"]}
                 totals_rec["zbar"] = rec["zbar"]
                 flat = int(rec["flat_spots"]) if rec["zmax"] > rec["zmin"] else None
                 feats = B.finish(int(rec["n"]), totals_rec, vals, period, flat)
