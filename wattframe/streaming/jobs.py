@@ -3,9 +3,9 @@
 Each ``start_*`` function takes a streaming DataFrame of canonical readings
 (``reading_id, unique_id, timestamp, y, arrived_at``), a result folder and a
 checkpoint folder, and returns the started :class:`StreamingQuery`.  Results
-survive restarts: state lives in the checkpoint, and every sink is either
-Spark's exactly-once file sink or a ``foreachBatch`` writer that overwrites a
-folder named after the batch id, so a replayed batch rewrites the same files.
+survive restarts: state lives in the checkpoint, and every sink writes a new
+attempt of a folder named after the batch id, of which readers take one, so a
+replayed batch changes nothing.
 
 Keyed change logs (dedupe, quality metrics) hold one folder per micro-batch
 with the rows whose state changed; :func:`latest_per_key` reads the current
@@ -14,14 +14,10 @@ table from them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..config import DailyParams
 from ..operators import daily as D
@@ -103,77 +99,57 @@ def read_quality_metrics(spark: SparkSession, result_path: str) -> DataFrame:
     )
 
 
-ENERGY_STATE = T.StructType([
-    T.StructField("ts", T.ArrayType(T.LongType())),
-    T.StructField("rid", T.ArrayType(T.LongType())),
-    T.StructField("y", T.ArrayType(T.DoubleType())),
-])
-ENERGY_OUT = T.StructType([
-    T.StructField("unique_id", T.StringType()),
-    T.StructField("date", T.DateType()),
-    T.StructField("energy_kwh", T.DoubleType()),
-    T.StructField("readings", T.LongType()),
-    T.StructField("missing", T.LongType()),
-])
-
-
-def _energy_state_fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the smallest reading_id per timestamp of one meter-day; emit the totals when the day closes."""
-    if state.hasTimedOut:
-        _, _, y = state.get
-        vals = pd.Series(list(y), dtype="float64")
-        state.remove()
-        yield pd.DataFrame([{
-            "unique_id": key[0], "date": key[1],
-            "energy_kwh": float(vals.sum()) if vals.notna().any() else None,
-            "readings": int(len(vals)), "missing": int(vals.isna().sum()),
-        }])
-    else:
-        new = pd.concat([b[["ts_us", "reading_id", "y", "close_ms"]] for b in batches], ignore_index=True)
-        close_ms = int(new["close_ms"].iloc[0])
-        rows = new[["ts_us", "reading_id", "y"]]
-        if state.exists:
-            ts, rid, y = state.get
-            rows = pd.concat([pd.DataFrame({"ts_us": list(ts), "reading_id": list(rid), "y": list(y)}), rows],
-                             ignore_index=True)
-        first = rows.sort_values(["ts_us", "reading_id"]).drop_duplicates("ts_us", keep="first")
-        state.update((first["ts_us"].astype("int64").tolist(), first["reading_id"].astype("int64").tolist(),
-                      [None if pd.isna(v) else float(v) for v in first["y"]]))
-        state.setTimeoutTimestamp(close_ms)
+def start_daily_energy(stream: DataFrame, result_path: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Daily energy per meter from on-time rows, each meter-day written once its day is closed.
+
+    The latest arrival is the clock that closes days.  Every micro-batch lands
+    its on-time rows by date, its late rows as counts and its latest arrival,
+    then writes the days that it closed.  An on-time row delivered out of order,
+    after its day was written, leads to a new row for that meter-day, so the
+    result does not depend on how deliveries are batched.
+    """
+    spark = stream.sparkSession
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("y", R.nan_to_null(F.col("y"))).withColumn("date", F.to_date("timestamp"))
+        write_batch(rows.where(on_time(rows)).select(*READING_COLUMNS, "date"), f"{result_path}/ontime", batch_id,
+                    partition_by=["date"])
+        write_batch(rows.where(~on_time(rows)).groupBy("unique_id", "date").agg(F.count(F.lit(1)).alias("late_rows")),
+                    f"{result_path}/late", batch_id)
+        write_batch(batch.agg(F.max("arrived_at").alias("arrived")), f"{result_path}/progress", batch_id)
+        closed, before = _closed_dates(spark, result_path, batch_id)
+        if closed is None:
+            return
+        landed = _on_time_rows(spark, result_path).where(F.col("date") <= F.lit(closed))
+        days = landed
+        if before is not None:
+            own = landed.where((F.col("batch") == batch_id) & (F.col("date") <= F.lit(before)))
+            oldest = own.agg(F.min("date")).first()[0]
+            days = landed.where(F.col("date") > F.lit(before))
+            if oldest is not None:
+                again = landed.where(F.col("date").between(F.lit(oldest), F.lit(before))).join(
+                    own.select("unique_id", "date").distinct(), ["unique_id", "date"], "left_semi")
+                days = days.unionByName(again.select(*days.columns))
+        write_batch(daily_energy_batch(days), f"{result_path}/closed", batch_id)
 
-def start_daily_energy(stream: DataFrame, result_path: str, checkpoint: str,
-                       trigger: dict | None = None, watermark_delay: str = "1 day") -> list[StreamingQuery]:
-    """Daily energy per meter from on-time rows; late rows are counted in a second sink.
+    return (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def _on_time_rows(spark: SparkSession, result_path: str) -> DataFrame:
+    from ..sources.readings import METER_READINGS_SCHEMA
+
+    return read_batches(spark, f"{result_path}/ontime",
+                        T.StructType(METER_READINGS_SCHEMA.fields + [T.StructField("date", T.DateType())]))
 
-    On-time rows go to a per-(meter, date) state that keeps the first delivery
-    per timestamp; the state times out (and its row is written once) when the
-    arrival watermark passes the day's closing time.  Late rows are appended,
-    stateless, to ``<result_path>/late``.
-    """
-    from ..plans.shipping import ship_package
-
-    ship_package(stream.sparkSession)
-    trig = trigger or {"availableNow": True}
-    base = stream.withColumn("y", R.nan_to_null(F.col("y"))).withColumn("date", F.to_date("timestamp"))
-    # The watermark follows every arrival, on time or late: it is the arrival clock
-    # that closes days, so it must advance even when only late rows come in.
-    clocked = base.withColumn("arrived_ts", F.col("arrived_at").cast("timestamp")) \
-        .withWatermark("arrived_ts", watermark_delay)
-    timely = clocked.where(on_time(clocked)).select(
-        "unique_id", "date", "reading_id", "y",
-        F.unix_micros(F.col("timestamp").cast("timestamp")).alias("ts_us"),
-        F.unix_millis(close_at(F.col("timestamp")).cast("timestamp")).alias("close_ms"),
-        "arrived_ts",
-    )
-    energy = timely.groupBy("unique_id", "date").applyInPandasWithState(
-        _energy_state_fn, ENERGY_OUT, ENERGY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    q1 = (energy.writeStream.outputMode("append").format("parquet").option("path", f"{result_path}/closed")
-          .option("checkpointLocation", f"{checkpoint}/closed").trigger(**trig).start())
-    late = base.where(~on_time(base)).select("unique_id", "date")
-    q2 = (late.writeStream.outputMode("append").format("parquet").option("path", f"{result_path}/late")
-          .option("checkpointLocation", f"{checkpoint}/late").trigger(**trig).start())
-    return [q1, q2]
+
+def _closed_dates(spark: SparkSession, result_path: str, batch_id: int):
+    """The last date closed after a batch and the last one closed before it (None if there is none)."""
+    arrived = F.date_sub(F.to_date("arrived"), CLOSE_AFTER_DAYS)
+    progress = read_batches(spark, f"{result_path}/progress", "arrived timestamp_ntz")
+    return progress.agg(F.max(F.when(F.col("batch") <= batch_id, arrived)),
+                        F.max(F.when(F.col("batch") < batch_id, arrived))).first()
 
 
 def daily_energy_batch(rows: DataFrame) -> DataFrame:
@@ -185,30 +161,23 @@ def daily_energy_batch(rows: DataFrame) -> DataFrame:
         F.count_if(F.col("y").isNull()).alias("missing"))
 
 
-def finish_daily_energy(spark: SparkSession, source_folder: str, result_path: str) -> None:
-    """After a bounded input has been consumed, write the meter-days whose state is still open.
-
-    Days close on the arrival clock; the last days of an input close only after
-    arrivals that never come, so at the end every day not yet written is
-    computed from the delivered files and written to ``<result_path>/drained``.
-    """
-    from ..sources.readings import METER_READINGS_SCHEMA
-
-    rows = spark.read.schema(METER_READINGS_SCHEMA).parquet(source_folder)
-    written = spark.read.schema(ENERGY_OUT).parquet(f"{result_path}/closed").select("unique_id", "date")
-    rest = daily_energy_batch(rows).join(written, ["unique_id", "date"], "left_anti")
-    write_table(rest.select(*[f.name for f in ENERGY_OUT.fields]), f"{result_path}/drained")
+def finish_daily_energy(spark: SparkSession, result_path: str) -> None:
+    """After a bounded input has been consumed, write the meter-days that no later arrival closed."""
+    closed, _ = _closed_dates(spark, result_path, FINAL_BATCH)
+    rows = _on_time_rows(spark, result_path)
+    rest = rows.where(F.col("date") > F.lit(closed)) if closed is not None else rows
+    write_table(daily_energy_batch(rest), f"{result_path}/drained")
 
 
 def read_daily_energy(spark: SparkSession, result_path: str) -> DataFrame:
-    closed = spark.read.schema(ENERGY_OUT).parquet(f"{result_path}/closed")
+    keys = ["unique_id", "date"]
+    energy = latest_per_key(spark, f"{result_path}/closed", keys)
     if latest_run(spark, f"{result_path}/drained"):
-        closed = closed.unionByName(read_latest(spark, f"{result_path}/drained").select(*closed.columns))
-    late = spark.read.schema("unique_id string, date date").parquet(f"{result_path}/late") \
-        .groupBy("unique_id", "date").agg(F.count(F.lit(1)).alias("late_rows"))
-    both = closed.join(late, ["unique_id", "date"], "full")
-    return both.select(
-        "unique_id", "date", "energy_kwh",
+        drained = read_latest(spark, f"{result_path}/drained")
+        energy = energy.unionByName(drained.join(energy.select(*keys), keys, "left_anti"))
+    late = read_batches(spark, f"{result_path}/late").groupBy(*keys).agg(F.sum("late_rows").alias("late_rows"))
+    return energy.join(late, keys, "full").select(
+        *keys, "energy_kwh",
         F.coalesce("readings", F.lit(0)).cast("long").alias("readings"),
         F.coalesce("missing", F.lit(0)).cast("long").alias("missing"),
         F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"),
