@@ -100,3 +100,26 @@ def test_feature_export_round_trip(spark):
     assert folders == ["unique_id=m1", "unique_id=m2"]
     back = spark.read.option("header", True).csv(os.path.join(base, "csv"))
     assert "index" not in back.columns and back.count() == 2
+
+
+def test_export_quarantine_keeps_the_line_as_delivered(spark, tmp_path):
+    from wattframe.plans.delimited import EXPORT_TEXT_SCHEMA, ingest_interval_export
+    from wattframe.plans.output import read_latest
+
+    header = ";".join(f.name for f in EXPORT_TEXT_SCHEMA.fields)
+    # lines made up for the test: a good one, and one with a quoted field, a bad time and a surplus field
+    good = "541;2023-01-01T00:00:00.000000Z;0.5;;0;0;1;2023-01-01;residential;PV"
+    bad = '"542";yesterday;0.5;;0;0;1;2023-01-01;residential;"PV";more'
+    (tmp_path / "export.csv").write_text("\n".join([header, good, bad]) + "\n")
+    rows = ingest_interval_export(spark, str(tmp_path / "export.csv"), str(tmp_path / "out")).collect()
+    assert [(r.unique_id, r.y) for r in rows] == [("541", 0.5)]
+    assert [r.raw_line for r in read_latest(spark, str(tmp_path / "out/quarantine")).collect()] == [bad]
+
+
+def test_a_failed_run_is_not_the_current_table(spark, tmp_path):
+    from wattframe.plans.output import read_latest, write_table
+
+    table = str(tmp_path / "table")
+    write_table(spark.range(3), table)
+    (tmp_path / "table/run=99999999999999999999-stopped/_temporary").mkdir(parents=True)
+    assert read_latest(spark, table).count() == 3

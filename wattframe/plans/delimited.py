@@ -44,9 +44,15 @@ EXPORT_TEXT_SCHEMA = T.StructType([T.StructField(f.name, T.StringType()) for f i
 
 
 def read_export_text(spark: SparkSession, path: str) -> DataFrame:
-    """The quarter-hour export as delivered: ';'-separated UTF-8 text with a header, every field as text."""
-    return (spark.read.schema(EXPORT_TEXT_SCHEMA).option("header", True).option("sep", ";")
-            .option("encoding", "UTF-8").option("mode", "PERMISSIVE").csv(path))
+    """The quarter-hour export as delivered: ';'-separated UTF-8 text with a header line, every field as text.
+
+    ``raw_line`` holds each line as it came, with its quotes and surplus fields.
+    """
+    header = ";".join(f.name for f in EXPORT_TEXT_SCHEMA.fields)
+    lines = spark.read.text(path).where(F.col("value") != header)
+    schema = ", ".join(f"{f.name} string" for f in EXPORT_TEXT_SCHEMA.fields)
+    fields = F.from_csv("value", schema, {"sep": ";", "mode": "PERMISSIVE"})
+    return lines.select(fields.alias("fields"), F.col("value").alias("raw_line")).select("fields.*", "raw_line")
 
 
 def ingest_interval_export(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
@@ -58,7 +64,6 @@ def ingest_interval_export(spark: SparkSession, path: str, out_dir: str) -> Data
     (unique_id, timestamp, y) Parquet in ``<out_dir>/readings``, which is returned.
     """
     text = read_export_text(spark, path)
-    raw_line = F.concat_ws(";", *[F.coalesce(F.col(f.name), F.lit("")) for f in EXPORT_TEXT_SCHEMA.fields])
     ts = parse_interval_start(F.col("datum_startuur"))
     volume = F.col("volume_afname_kwh")
     y = F.when(volume.isNull() | (F.trim(volume) == ""), F.lit(None).cast("double")).otherwise(
@@ -66,7 +71,7 @@ def ingest_interval_export(spark: SparkSession, path: str, out_dir: str) -> Data
     bad_volume = volume.isNotNull() & (F.trim(volume) != "") & volume.try_cast("double").isNull()
     ean_missing = F.col("ean_id").isNull() | (F.trim(F.col("ean_id")) == "")
     checked = text.select(
-        F.col("ean_id").alias("unique_id"), ts.alias("timestamp"), y.alias("y"), raw_line.alias("raw_line"),
+        F.col("ean_id").alias("unique_id"), ts.alias("timestamp"), y.alias("y"), "raw_line",
         F.when(ean_missing, F.lit("empty ean_id"))
         .when(ts.isNull(), F.lit("unparseable datum_startuur"))
         .when(bad_volume, F.lit("unparseable volume_afname_kwh")).alias("problem"),

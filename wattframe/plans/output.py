@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.wattframe.outputDir"
-_LOCAL_ROOTS: dict[int, str] = {}
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -42,7 +42,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    key = id(sc)
+    key = sc.applicationId
     if key not in _LOCAL_ROOTS:
         _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="wattframe-")
         sc.setCheckpointDir(_LOCAL_ROOTS[key] + "/checkpoints")
@@ -100,8 +100,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def latest_run(spark: SparkSession, path: str) -> str | None:
-    runs = [d for d in list_dirs(spark, path) if d.startswith("run=")]
-    return f"{path}/{runs[-1]}" if runs else None
+    """Folder of the last run that was committed; failed and running ones do not count."""
+    runs = [f"{path}/{d}" for d in list_dirs(spark, path) if d.startswith("run=")]
+    return next((run for run in reversed(runs) if _committed(spark, run)), None)
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
