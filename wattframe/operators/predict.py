@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -68,3 +69,20 @@ def train_and_score(profiles: DataFrame, labels: DataFrame, max_iter: int = 200,
             .withColumn("probability", vector_to_array("probability")[1])
     return scored.select("unique_id", F.col("label").cast("int").alias("label"), "probability",
                          (F.col("probability") >= 0.5).alias("predicted"))
+
+
+def label_counts(labels: DataFrame) -> dict[str, int]:
+    """Connections and positives among the training and the test connections of ``labels``."""
+    test = is_test_connection(F.col("unique_id"))
+    positive = F.col("label") == 1
+    row = labels.agg(
+        F.count_if(~test).alias("train_connections"), F.count_if(test).alias("test_connections"),
+        F.count_if(~test & positive).alias("train_positives"), F.count_if(test & positive).alias("test_positives"),
+    ).first()
+    return row.asDict()
+
+
+def area_under_roc(scores: DataFrame) -> float:
+    """Share of (positive, negative) pairs that ``probability`` ranks rightly, equal scores counting half."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label", numBins=0)
+    return evaluator.evaluate(scores.withColumn("label", F.col("label").cast("double")))

@@ -47,7 +47,8 @@ FEATURE_GROUPS: dict[str, list[str]] = {
             "seasonal_strength", "peak", "trough"],
     "heterogeneity": ["arch_acf", "garch_acf", "arch_r2", "garch_r2"],
 }
-INTEGER_FEATURES = {"crossing_points", "flat_spots", "nperiods", "seasonal_period", "peak", "trough"}
+INTEGER_FEATURES = {"crossing_points", "flat_spots"}
+SMALL_INTEGER_FEATURES = {"nperiods", "seasonal_period", "peak", "trough"}
 
 
 def ordered_series(readings: DataFrame) -> DataFrame:
@@ -118,7 +119,8 @@ def _feature_schema(groups: list[str]) -> T.StructType:
     fields = [T.StructField("unique_id", T.StringType())]
     for g in groups:
         for name in FEATURE_GROUPS[g]:
-            dtype = T.LongType() if name in INTEGER_FEATURES else T.DoubleType()
+            dtype = (T.LongType() if name in INTEGER_FEATURES else
+                     T.IntegerType() if name in SMALL_INTEGER_FEATURES else T.DoubleType())
             fields.append(T.StructField(name, dtype))
     return T.StructType(fields)
 
@@ -325,6 +327,13 @@ BASIC_COLUMNS = (
                                                          "hw_alpha", "hw_beta", "hw_gamma"]
 )
 
+ALL_GROUPS = BASIC_GROUPS + ["heterogeneity", "stl"]
+#: Basic columns with heterogeneity and decomposition before the smoothing weights.
+ALL_COLUMNS = (
+    [c for c in BASIC_COLUMNS if c not in FEATURE_GROUPS["holt"] + FEATURE_GROUPS["hw"]]
+    + FEATURE_GROUPS["heterogeneity"] + FEATURE_GROUPS["stl"] + FEATURE_GROUPS["holt"] + FEATURE_GROUPS["hw"]
+)
+
 
 def series_features(readings: DataFrame, groups: list[str] | None = None,
                     period: int = SEASONAL_PERIOD, z: DataFrame | None = None) -> DataFrame:

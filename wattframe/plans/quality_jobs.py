@@ -59,19 +59,22 @@ def drop_flat_days_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.drop_flat_days(readings, Q.flat_days(readings))
 
 
-def clean_readings_job(spark: SparkSession, data_dir: str, rules: Q.QualityRules = Q.QualityRules()) -> DataFrame:
-    """The cleaning job: metrics on raw rows, then rejection, imputation and flat-day removal.
+def write_cleaned(readings: DataFrame, folder: str, rules: Q.QualityRules = Q.QualityRules()) -> DataFrame:
+    """Metrics on raw rows, then rejection, imputation and flat-day removal, each written under ``folder``.
 
-    Writes the metrics, the rejected meter list and the cleaned rows, and returns
-    the cleaned rows (read back from the written table).
+    Flat days are searched in the stored imputed rows, so that the medians are computed once.
     """
-    readings = read_meter_readings(spark, data_dir)
-    metrics = write_table(Q.meter_quality_metrics(readings), table_location(spark, "clean/metrics"))
-    rejected = write_table(Q.rejected_meters(metrics, rules), table_location(spark, "clean/rejected_meters"))
-    kept = Q.drop_bad_meters(readings, rejected)
-    imputed = Q.impute_weekday_median(kept)
-    cleaned = Q.drop_flat_days(imputed, Q.flat_days(imputed))
-    return write_table(cleaned, table_location(spark, "clean/readings"))
+    spark = readings.sparkSession
+    metrics = write_table(Q.meter_quality_metrics(readings), table_location(spark, f"{folder}/metrics"))
+    rejected = write_table(Q.rejected_meters(metrics, rules), table_location(spark, f"{folder}/rejected_meters"))
+    imputed = write_table(Q.impute_weekday_median(Q.drop_bad_meters(readings, rejected)),
+                          table_location(spark, f"{folder}/imputed"))
+    return write_table(Q.drop_flat_days(imputed, Q.flat_days(imputed)), table_location(spark, f"{folder}/readings"))
+
+
+def clean_readings_job(spark: SparkSession, data_dir: str, rules: Q.QualityRules = Q.QualityRules()) -> DataFrame:
+    """The cleaning job: returns the cleaned rows, read back from the written table."""
+    return write_cleaned(read_meter_readings(spark, data_dir), "clean", rules)
 
 
 def load_percentiles_approx_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,18 @@ series see bad meters dropped, gaps imputed and flat days removed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import series as X
+from ..operators.regularize import nan_to_null
+from ..sources.readings import SOURCES, canonical_source
+from .daily_jobs import order_column, source_params
 from .output import table_location, write_table
-from .quality_jobs import clean_readings_job
+from .quality_jobs import clean_readings_job, write_cleaned
 
 
 def cleaned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +127,25 @@ def series_features_basic_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full whole-series feature set (basic groups plus decomposition and heterogeneity); written."""
-    groups = X.BASIC_GROUPS + ["stl", "heterogeneity"]
     cleaned, z = _stored_series(spark, data_dir)
-    features = X.series_features(cleaned, groups, z=z)
+    features = X.series_features(cleaned, X.ALL_GROUPS, z=z)
     return write_table(features, table_location(spark, "series_features/readings"))
+
+
+def source_series_features(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    """Clean one source and write the full feature set of its meters; one day is its seasonal period."""
+    readings = canonical_source(spark, data_dir, dataset).select(
+        F.col("unique_id").cast("string").alias("unique_id"), "timestamp", nan_to_null(F.col("y")).alias("y"),
+        F.col(order_column(dataset)).alias("reading_id"))
+    cleaned = write_cleaned(readings, f"clean_{dataset}")
+    z = write_table(X.standardize_series(cleaned), table_location(spark, f"series/standardized_{dataset}"))
+    features = X.series_features(cleaned, X.ALL_GROUPS, source_params(dataset).slots, z)
+    return write_table(features, table_location(spark, f"series_features/{dataset}"))
+
+
+def series_features_all_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the series job of every source side by side, then write the merged table with its dataset column."""
+    with ThreadPoolExecutor(max_workers=len(SOURCES)) as pool:
+        tables = list(pool.map(lambda dataset: source_series_features(spark, data_dir, dataset), SOURCES))
+    named = [t.select(F.lit(dataset).alias("dataset"), *X.ALL_COLUMNS) for dataset, t in zip(SOURCES, tables, strict=True)]
+    return write_table(reduce(DataFrame.unionByName, named), table_location(spark, "series_features_all"))
