@@ -44,3 +44,26 @@ def test_daily_energy_with_files_out_of_order_and_a_stop(spark, tmp_path):
     columns = ["unique_id", "date", "energy_kwh", "readings", "missing", "late_rows"]
     want = sorted(map(tuple, _expected(everything).select(*columns).collect()))
     assert sorted(tuple(r[c] for c in columns) for r in got.values()) == want
+
+
+def test_one_alert_per_gap_also_for_silent_meters(spark, tmp_path):
+    """Hourly slots and gaps of three; readings made up for the test, in order of arrival."""
+    source, result, checkpoint = (str(tmp_path / name) for name in ("in", "result", "checkpoint"))
+    files = [
+        # missing from 2:00 on day 1; the reading at 5:00 has no value
+        [_row(1, 1, 0, 1.0, 1), _row(2, 1, 1, 1.0, 1), _row(3, 1, 5, None, 1)],
+        [_row(4, 2, 22, 1.0, 3), _row(5, 3, 1, 1.0, 4), _row(6, 4, 12, 1.0, 5)],
+        [_row(7, 9, 0, 1.0, 9)],
+        [_row(8, 15, 0, 1.0, 15)],
+    ]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, METER_READINGS_SCHEMA).coalesce(1).write.parquet(f"{source}/file={i}")
+        S.run_to_end(S.start_gap_alerts(S.read_arrivals(spark, source), result, checkpoint, 3, 60))
+    got = sorted((r.gap_start, r.reached_at, r.alert_at) for r in S.read_gap_alerts(spark, result).collect())
+    at = lambda day, hour: datetime(2023, 1, day, hour)
+    assert got == [
+        (at(1, 2), at(1, 4), at(4, 0)),  # goes on until day 2, 22:00, over several batches
+        (at(3, 2), at(3, 4), at(6, 0)),  # the two slots missing before are too few
+        (at(4, 13), at(4, 15), at(7, 0)),
+        (at(9, 1), at(9, 3), at(12, 0)),  # still open when the input ends
+    ]

@@ -14,12 +14,13 @@ table from them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..config import DailyParams
+from ..functions.timecols import epoch_day, global_slot, is_on_grid, slot_timestamp
 from ..operators import daily as D
 from ..operators import regularize as R
 from ..plans.output import latest_run, list_dirs, read_batches, read_latest, write_batch, write_table
@@ -145,8 +146,11 @@ def _on_time_rows(spark: SparkSession, result_path: str) -> DataFrame:
 
 
 def _closed_dates(spark: SparkSession, result_path: str, batch_id: int):
-    """The last date closed after a batch and the last one closed before it (None if there is none)."""
-    arrived = F.date_sub(F.to_date("arrived"), CLOSE_AFTER_DAYS)
+    """The last date closed after a batch and the last one closed before it (None if there is none).
+
+    A row that arrives at the very midnight is still on time, so only a later one closes the date.
+    """
+    arrived = F.date_sub(F.to_date(F.timestamp_add("MICROSECOND", F.lit(-1), F.col("arrived"))), CLOSE_AFTER_DAYS)
     progress = read_batches(spark, f"{result_path}/progress", "arrived timestamp_ntz")
     return progress.agg(F.max(F.when(F.col("batch") <= batch_id, arrived)),
                         F.max(F.when(F.col("batch") < batch_id, arrived))).first()
@@ -184,6 +188,63 @@ def read_daily_energy(spark: SparkSession, result_path: str) -> DataFrame:
     )
 
 
+def start_gap_alerts(stream: DataFrame, result_path: str, checkpoint: str, min_slots: int = 12, step_minutes: int = 30,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Write one alert per meter and run of missing slots, once the date of its ``min_slots``-th slot is closed.
+
+    Dates close as in :func:`start_daily_energy`.  A micro-batch that closes
+    dates reads only their on-time rows and, per meter, the last valid slot
+    before them, so an open gap is continued and a silent meter alerts as well.
+    An alert is never taken back: on-time rows are expected in order of arrival.
+    """
+    spark = stream.sparkSession
+    per_day = 1440 // step_minutes
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("y", R.nan_to_null(F.col("y"))).withColumn("date", F.to_date("timestamp"))
+        write_batch(rows.where(on_time(rows)).select(*READING_COLUMNS, "date"), f"{result_path}/ontime", batch_id,
+                    partition_by=["date"])
+        write_batch(batch.agg(F.max("arrived_at").alias("arrived")), f"{result_path}/progress", batch_id)
+        closed, before = _closed_dates(spark, result_path, batch_id)
+        if closed is None or closed == before:
+            return
+        landed = _on_time_rows(spark, result_path).where(F.col("date") <= F.lit(closed))
+        if before is None:
+            seen = spark.createDataFrame([], "unique_id string, slot long")
+        else:
+            landed = landed.where(F.col("date") > F.lit(before))
+            log = read_batches(spark, f"{result_path}/valid", "unique_id string, slot long")
+            seen = log.where(F.col("batch") < batch_id).groupBy("unique_id").agg(F.max("slot").alias("slot"))
+        kept = R.dedupe_readings(landed.select("reading_id", "unique_id", "timestamp", "y"))
+        slot = global_slot(F.col("timestamp"), step_minutes)
+        # a new meter's slots begin with its first reading, as if the slot before had been valid
+        new = kept.groupBy("unique_id").agg((F.min(slot) - 1).alias("slot")).join(seen, "unique_id", "left_anti")
+        valid = kept.where(F.col("y").isNotNull() & is_on_grid(F.col("timestamp"), step_minutes))
+        known = seen.unionByName(new).unionByName(valid.select("unique_id", slot.alias("slot")))
+        end = (epoch_day(F.lit(closed)) + 1) * per_day
+        following = F.coalesce(F.lead("slot").over(Window.partitionBy("unique_id").orderBy("slot")), end)
+        reached = F.col("slot") + min_slots
+        alerts = known.withColumn("following", following).where(reached < F.col("following"))
+        if before is not None:  # gaps that were long enough before have had their alert
+            alerts = alerts.where(reached >= (epoch_day(F.lit(before)) + 1) * per_day)
+        midnight = F.lit("1970-01-01").cast("date")
+        alerts = alerts.select("unique_id", slot_timestamp(midnight, F.col("slot") + 1, step_minutes).alias("gap_start"),
+                               slot_timestamp(midnight, reached, step_minutes).alias("reached_at"))
+        write_batch(alerts.withColumn("alert_at", close_at(F.col("reached_at"))), f"{result_path}/alerts", batch_id)
+        write_batch(known.join(seen.withColumnRenamed("slot", "old"), "unique_id", "left")
+                    .where("old IS NULL OR slot > old").groupBy("unique_id").agg(F.max("slot").alias("slot")),
+                    f"{result_path}/valid", batch_id)
+
+    return (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def read_gap_alerts(spark: SparkSession, result_path: str) -> DataFrame:
+    return read_batches(spark, f"{result_path}/alerts",
+                        "unique_id string, gap_start timestamp_ntz, reached_at timestamp_ntz, "
+                        "alert_at timestamp_ntz").drop("batch")
+
+
 def _closable_features(rows: DataFrame, bounds: DataFrame | None, closed_through: Column | None,
                        params: DailyParams) -> tuple[DataFrame, DataFrame | None]:
     """Features of complete days whose own data and neighbours can no longer change.
@@ -239,8 +300,6 @@ def start_daily_features(stream: DataFrame, result_path: str, checkpoint: str, p
 
 def _meter_bounds(spark: SparkSession, result_path: str, step_minutes: int) -> DataFrame:
     """Grid bounds of every meter from the per-batch first and last reading times."""
-    from ..functions.timecols import global_slot
-
     per_batch = read_batches(spark, f"{result_path}/bounds", "unique_id string, first_ts timestamp_ntz, "
                                                               "last_ts timestamp_ntz")
     agg = per_batch.groupBy("unique_id").agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
