@@ -9,7 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests import whole_series as W
 from wattframe.functions import series_math as M
+from wattframe.functions.smoothing import Smoothing
 from wattframe.operators import series as X
 
 SCHEMA = "reading_id long, unique_id string, timestamp timestamp_ntz, y double"
@@ -96,16 +98,16 @@ def test_holt_grid_search_against_brute_force():
         return total
 
     best = min(((sse(a / 100, b / 100), a / 100, b / 100) for a in range(1, 100) for b in range(1, 100)))
-    assert M.holt_parameters(z) == (best[1], best[2])
+    assert W.holt_parameters(z) == (best[1], best[2])
 
 
 def test_holt_winters_on_a_seasonal_series():
     m = 4
     t = np.arange(40)
     z = np.tile([1.0, 3.0, 2.0, 0.0], 10) + 0.01 * t
-    a, b, g = M.holt_winters_parameters(z, m)
+    a, b, g = W.holt_winters_parameters(z, m)
     assert all(0.05 <= p <= 0.95 for p in (a, b, g))
-    assert M.holt_winters_parameters(z[: 2 * m], m) == (None, None, None)
+    assert W.holt_winters_parameters(z[: 2 * m], m) == (None, None, None)
 
 
 def test_pacf_recursion_on_ar1_acf():
@@ -144,17 +146,33 @@ def test_block_features_equal_whole_series_kernels(spark, sf001, monkeypatch):
                 assert value == pytest.approx(other, rel=1e-6, abs=1e-9), (uid, name, value, other)
 
 
-def test_chunked_smoothing_search_equals_full_grid(spark, sf001):
-    from wattframe.plans.series_jobs import cleaned_readings
-
-    z = X.standardize_series(cleaned_readings(spark, sf001)).cache()
-    chunked = {r.unique_id: r.asDict() for r in X.smoothing_features(z, ["holt", "hw"], chunks=5).collect()}
-    whole = {r.unique_id: r.asDict() for r in X.sequential_features(z, ["holt", "hw"]).collect()}
-    defined = {u for u, r in whole.items() if r["alpha"] is not None}
-    assert defined and defined <= set(chunked)
-    for uid in defined:
-        for name in ("alpha", "beta", "hw_alpha", "hw_beta", "hw_gamma"):
-            assert chunked[uid][name] == whole[uid][name], (uid, name)
+@pytest.fixture(scope="module")
+def mixed_series(spark):
+    """Standardised series of several lengths: too short, within one block, over several, a whole number of blocks."""
+    rng = np.random.default_rng(8)
+    season = np.sin(np.arange(700) * math.pi / 4)
+    ys = {f"n{n}": season[:n] + np.cumsum(rng.normal(size=n)) * 0.2 + rng.normal(size=n) for n in (2, 3, 7, 15, 17, 64, 128, 500, 700)}
+    ys["late"] = np.r_[np.zeros(20), rng.normal(size=100)]
+    z = X.standardize_series(frame(spark, ys)).cache()
+    return z, {u: g.sort_values("t")["z"].to_numpy() for u, g in z.toPandas().groupby("unique_id")}
+
+
+@pytest.mark.parametrize("period", [0, 8])
+def test_blockwise_smoothing_equals_the_fit_in_one_piece(mixed_series, period):
+    z, series = mixed_series
+    fit = Smoothing(20 if period else 100, period, block=64)
+    got = {r.unique_id: tuple(r.weights) for r in X.smoothing_fit(z, fit).collect()}
+    want = {u: W.holt_winters_parameters(v, period) if period else W.holt_parameters(v) for u, v in series.items()}
+    assert got == {u: w for u, w in want.items() if w[0] is not None}
+
+
+def test_hurst_over_prefixes_equals_the_fit_in_one_piece(mixed_series, monkeypatch):
+    monkeypatch.setattr(X, "SUM_BLOCK", 32)
+    z, series = mixed_series
+    got = {r.unique_id: r.hurst for r in X.hurst(z).collect()}
+    for uid, values in series.items():
+        want = W.hurst(values)
+        assert got.get(uid) == (want if want is None else pytest.approx(want, rel=1e-9)), uid
 
 
 def _least_squares_nonlinearity(z):

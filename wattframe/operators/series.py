@@ -11,14 +11,16 @@ How the work is spread:
   whole meter to number its rows.
 * Mean, sd, length and the tile statistics (lumpiness, stability) are grouped
   aggregates with map-side combining.
-* The remaining features are sequential recursions or whole-series transforms
-  (autocorrelations, Fourier periodogram, least-squares fits, exponential
-  smoothing grids).  They run in NumPy on executors through ``applyInPandas``,
-  one group per meter, sorted by ``t``; see :mod:`wattframe.functions.series_math`.
+* Lagged sums, regressions, run lengths and exponential smoothing run in NumPy
+  over blocks of bounded length, whose results are combined by Spark.
+* The periodogram, the decomposition and the GARCH fit still take a meter's whole
+  series in one task; see :mod:`wattframe.functions.series_math`.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -27,6 +29,7 @@ from pyspark.sql import types as T
 
 from ..functions import series_blocks as B
 from ..functions import series_math as M
+from ..functions.smoothing import Smoothing, carried
 
 SEASONAL_PERIOD = 48
 
@@ -152,7 +155,6 @@ def sequential_features(z: DataFrame, groups: list[str], period: int = SEASONAL_
 
 
 BLOCK_GROUPS = ["acf", "pacf", "crossing", "flat", "kpss", "pp", "arch", "nonlinearity"]
-WHOLE_SERIES_GROUPS = ["entropy", "hurst", "holt", "hw", "stl", "heterogeneity"]
 
 
 def _block_schema(lags: int) -> T.StructType:
@@ -248,72 +250,120 @@ def block_features(z: DataFrame, period: int = SEASONAL_PERIOD) -> DataFrame:
     return meters.mapInPandas(finish, out_schema)
 
 
-SMOOTHING_GROUPS = ["holt", "hw"]
-SMOOTHING_CHUNKS = 8
-# Series positions per grid-search task; longer series are split by alpha values.
-SMOOTHING_POSITIONS_PER_TASK = 20000
+#: Steps of the weight grid of each smoothing group.
+SMOOTHING_STEPS = {"holt": 100, "hw": 20}
+SMOOTHING_GROUPS = list(SMOOTHING_STEPS)
 
 
-def smoothing_features(z: DataFrame, groups: list[str], period: int = SEASONAL_PERIOD,
-                       chunks: int | None = None) -> DataFrame:
-    """Exponential-smoothing grid searches, long series split by chunks of alpha values.
+def smoothing_fit(z: DataFrame, fit: Smoothing) -> DataFrame:
+    """``unique_id`` and ``weights`` of each meter's best exponential smoothing: least error, then smallest weights.
 
-    A meter's series goes to one task per chunk, each searching a slice of the
-    grid; a series gets one chunk per SMOOTHING_POSITIONS_PER_TASK positions (at
-    most SMOOTHING_CHUNKS), or ``chunks`` when given.  The best fit per meter is
-    the least error, ties going to the smaller alpha, then beta, then gamma, as
-    in the full-grid search.
+    A series is smoothed in blocks.  Every full block first reports the state that
+    it reaches from zero, those states are carried along the series, one slice of
+    the grid per task, and then each block adds up its errors from its true start.
     """
     from ..plans.shipping import ship_package
 
     spark = z.sparkSession
     ship_package(spark)
-    schema = T.StructType([T.StructField("unique_id", T.StringType()), T.StructField("group", T.StringType()),
-                           T.StructField("sse", T.DoubleType()), T.StructField("a", T.DoubleType()),
-                           T.StructField("b", T.DoubleType()), T.StructField("c", T.DoubleType())])
-    grids = {"holt": M.HOLT_GRID, "hw": M.HW_GRID}
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    block = F.floor((F.col("t") - 1) / fit.size).alias("block")
+    # the smoothing is CPU-bound, so blocks are dealt to all cores however few rows they are
+    blocks = (
+        z.where("z IS NOT NULL")
+        .select("unique_id", block, "t", "z")
+        .repartition(tasks, "unique_id", "block")
+        .groupBy("unique_id", "block")
+        .agg(F.sort_array(F.collect_list(F.struct("t", "z")))["z"].alias("z"))
+    )
 
-    def per_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("t")
-        uid, chunk, parts = pdf["unique_id"].iloc[0], int(pdf["chunk"].iloc[0]), int(pdf["parts"].iloc[0])
-        values = pdf["z"].to_numpy(dtype="float64", na_value=float("nan"))
-        rows = []
-        if len(values) and not np.isnan(values).any():
-            for g in groups:
-                alphas = np.array_split(grids[g], parts)[chunk]
-                if len(alphas) == 0:
-                    continue
-                if g == "holt":
-                    sse, a, b = M.holt_search(values, alphas)
-                    c = None
+    def reach(batches):
+        for batch in batches:
+            for uid, number, values in zip(batch["unique_id"], batch["block"], batch["z"], strict=True):
+                begun = fit.begin(values) if number == 0 else (np.zeros((2 + fit.period, len(fit.points()[0]))), 0, 0)
+                state, _ = fit.advance(values, begun[0], fit.points(), begun[1])
+                slices = np.split(state, fit.steps - 1, axis=1)
+                yield pd.DataFrame({"unique_id": uid, "alpha": range(len(slices)), "block": number,
+                                    "state": [s.tobytes() for s in slices]})
+
+    def carry(batches):
+        series, state = None, None
+        for batch in batches:
+            starts = []
+            for uid, alpha, reached in zip(batch["unique_id"], batch["alpha"], batch["state"], strict=True):
+                if (uid, alpha) != series:
+                    series, state = (uid, alpha), None
+                state = carried(fit, alpha, state, np.frombuffer(reached).reshape(2 + fit.period, -1))
+                starts.append(state.tobytes())
+            yield batch.assign(block=batch["block"] + 1, state=starts)
+
+    def errors(batches):
+        for batch in batches:
+            for uid, number, values, starts in zip(*(batch[c] for c in ("unique_id", "block", "z", "starts")), strict=True):
+                if number == 0:
+                    begun = fit.begin(values)
                 else:
-                    sse, a, b, c = M.holt_winters_search(values, period, alphas)
-                if a is not None:
-                    rows.append({"unique_id": uid, "group": g, "sse": sse, "a": a, "b": b, "c": c})
-        return pd.DataFrame(rows, columns=[f.name for f in schema.fields])
+                    begun = np.hstack([np.frombuffer(s).reshape(2 + fit.period, -1) for s in starts]), 0, 0
+                if begun:
+                    _, sse = fit.advance(values, begun[0], fit.points(), *begun[1:])
+                    yield pd.DataFrame({"unique_id": uid, "point": range(len(sse)), "sse": sse})
+
+    states = "unique_id string, alpha int, block long, state binary"
+    ends = blocks.where(F.size("z") == fit.size).mapInPandas(reach, states)
+    dealt = ends.repartition(tasks, "unique_id", "alpha").sortWithinPartitions("unique_id", "alpha", "block")
+    starts = dealt.mapInPandas(carry, states).groupBy("unique_id", "block").agg(
+        F.sort_array(F.collect_list(F.struct("alpha", "state")))["state"].alias("starts"))
+    begun = blocks.join(starts, ["unique_id", "block"], "left")
+    sums = begun.mapInPandas(errors, "unique_id string, point int, sse double").groupBy("unique_id", "point").agg(
+        F.sum("sse").alias("sse"))
+    # a diverging fit has no finite error and never wins
+    sse = F.when(F.isnan("sse"), float("inf")).otherwise(F.col("sse"))
+    best = sums.groupBy("unique_id").agg(F.min_by("point", F.struct(sse, "point")).alias("point"))
+    side = fit.steps - 1
+    weights = [(F.floor(F.col("point") / side**k) % side + 1) / fit.steps for k in reversed(range(fit.weights))]
+    return best.select("unique_id", F.array(*weights).alias("weights"))
+
+
+def smoothing_features(z: DataFrame, groups: list[str], period: int = SEASONAL_PERIOD) -> DataFrame:
+    """Weights of the best exponential smoothing of each meter, with a season for the group ``hw``."""
+    fits = []
+    for g in groups:
+        found = smoothing_fit(z, Smoothing(SMOOTHING_STEPS[g], period if g == "hw" else 0))
+        fits.append(found.select("unique_id", *(F.get("weights", i).alias(c) for i, c in enumerate(FEATURE_GROUPS[g]))))
+    return reduce(lambda a, b: a.join(b, "unique_id", "full"), fits)
 
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    if chunks is None:
-        sizes = z.groupBy("unique_id").agg(F.count(F.lit(1)).alias("n")).select(
-            "unique_id", F.least(F.lit(SMOOTHING_CHUNKS),
-                                 F.ceil(F.col("n") / SMOOTHING_POSITIONS_PER_TASK)).cast("int").alias("parts"))
-        keyed = z.select("unique_id", "t", "z").join(sizes, "unique_id")
-    else:
-        keyed = z.select("unique_id", "t", "z").withColumn("parts", F.lit(chunks))
-    copies = keyed.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    fits = copies.repartition(tasks, "unique_id", "chunk").groupBy("unique_id", "chunk") \
-        .applyInPandas(per_chunk, schema)
-    best = fits.groupBy("unique_id", "group").agg(
-        F.min_by(F.struct("a", "b", "c"), F.struct("sse", "a", "b", "c")).alias("p"))
-    out = best.groupBy("unique_id").agg(
-        F.max(F.when(F.col("group") == "holt", F.col("p.a"))).alias("alpha"),
-        F.max(F.when(F.col("group") == "holt", F.col("p.b"))).alias("beta"),
-        F.max(F.when(F.col("group") == "hw", F.col("p.a"))).alias("hw_alpha"),
-        F.max(F.when(F.col("group") == "hw", F.col("p.b"))).alias("hw_beta"),
-        F.max(F.when(F.col("group") == "hw", F.col("p.c"))).alias("hw_gamma"),
-    )
-    cols = ["unique_id"] + [c for g in groups for c in FEATURE_GROUPS[g]]
-    return out.select(*cols)
+
+#: Rows over which the running sums of a series are formed at once.
+SUM_BLOCK = 4096
+SHORTEST_PREFIX = 8
+
+
+def hurst(z: DataFrame) -> DataFrame:
+    """``hurst``: slope of the log rescaled range over the log length of the prefixes of 8, 16, 32, ... values.
+
+    Running sums are formed within blocks and shifted by the sums of the blocks
+    before, and each value then counts in the prefixes that hold it, two on average.
+    """
+    rows = z.where("z IS NOT NULL").select("unique_id", "t", "z", F.floor((F.col("t") - 1) / SUM_BLOCK).alias("block"))
+    earlier = Window.partitionBy("unique_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = rows.groupBy("unique_id", "block").agg(F.sum("z").alias("s")).select(
+        "unique_id", "block", F.coalesce(F.sum("s").over(earlier), F.lit(0.0)).alias("shift"))
+    inside = F.sum("z").over(Window.partitionBy("unique_id", "block").orderBy("t"))
+    summed = rows.withColumn("s", inside).join(shifts, ["unique_id", "block"]).select(
+        "unique_id", "t", "z", (F.col("s") + F.col("shift")).alias("s"))
+    is_end = (F.col("t") >= SHORTEST_PREFIX) & (F.col("t").bitwiseAND(F.col("t") - 1) == 0)
+    # one entry per doubling of the length
+    ends = summed.where(is_end).groupBy("unique_id").agg(
+        F.collect_list(F.struct(F.col("t").alias("length"), (F.col("s") / F.col("t")).alias("mean"))).alias("ends"))
+    held = summed.join(ends, "unique_id").select(
+        "unique_id", "t", "z", "s", F.inline(F.filter("ends", lambda e: e["length"] >= F.col("t"))))
+    away = F.col("s") - F.col("t") * F.col("mean")
+    prefixes = held.groupBy("unique_id", "length").agg(
+        (F.max(away) - F.min(away)).alias("range"), F.stddev_pop("z").alias("sd"),
+        (F.max("z") > F.min("z")).alias("varies"))
+    log_range, log_length = F.log(F.col("range") / F.col("sd")), F.log("length")
+    slope = F.when(F.count("*") >= 2, F.regr_slope(log_range, log_length))
+    return prefixes.where("varies").groupBy("unique_id").agg(slope.alias("hurst"))
 
 
 BASIC_GROUPS = ["acf", "pacf", "crossing", "flat", "entropy", "hurst", "kpss", "pp", "arch", "nonlinearity",
@@ -349,12 +399,14 @@ def series_features(readings: DataFrame, groups: list[str] | None = None,
     out = length.join(tile_features(z, period), "unique_id", "left")
     blocked = [g for g in groups if g in BLOCK_GROUPS]
     smoothing = [g for g in groups if g in SMOOTHING_GROUPS]
-    whole = [g for g in groups if g not in BLOCK_GROUPS and g not in SMOOTHING_GROUPS]
+    whole = [g for g in groups if g not in [*BLOCK_GROUPS, *SMOOTHING_GROUPS, "hurst"]]
     if blocked:
         cols = ["unique_id"] + [c for g in blocked for c in FEATURE_GROUPS[g]]
         out = out.join(block_features(z, period).select(*cols), "unique_id", "left")
     if smoothing:
         out = out.join(smoothing_features(z, smoothing, period), "unique_id", "left")
+    if "hurst" in groups:
+        out = out.join(hurst(z), "unique_id", "left")
     if whole:
         out = out.join(sequential_features(z, whole, period), "unique_id", "left")
     return out

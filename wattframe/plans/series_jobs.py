@@ -38,6 +38,8 @@ def _group_table(spark: SparkSession, data_dir: str, group: str) -> DataFrame:
         features = X.block_features(z)
     elif group in X.SMOOTHING_GROUPS:
         features = X.smoothing_features(z, [group])
+    elif group == "hurst":
+        features = X.hurst(z)
     else:
         features = X.sequential_features(z, [group])
     # Meters whose series is undefined (a NULL reading, one value, no spread) get NULL features.
