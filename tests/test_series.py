@@ -175,6 +175,18 @@ def test_hurst_over_prefixes_equals_the_fit_in_one_piece(mixed_series, monkeypat
         assert got.get(uid) == (want if want is None else pytest.approx(want, rel=1e-9)), uid
 
 
+@pytest.mark.parametrize("period", [7, 8])
+def test_decomposition_in_blocks_equals_the_one_in_one_piece(mixed_series, monkeypatch, period):
+    monkeypatch.setattr(X, "SUM_BLOCK", 32)
+    z, series = mixed_series
+    got = {r.unique_id: r.asDict() for r in X.decomposition(z, period).collect()}
+    assert set(got) == {u for u, v in series.items() if not np.isnan(v).any()}
+    for uid, row in got.items():
+        want = W.stl_group(series[uid], period)
+        for name, value in want.items():
+            assert row[name] == (value if value is None else pytest.approx(value, rel=1e-7, abs=1e-9)), (uid, name)
+
+
 def _least_squares_nonlinearity(z):
     x, y = z[:-1], z[1:]
     fit = lambda columns, v: v - columns @ np.linalg.lstsq(columns, v, rcond=None)[0]

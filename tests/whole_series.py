@@ -6,6 +6,8 @@ import math
 
 import numpy as np
 
+from wattframe.functions.series_math import ACF_LAGS, _f, acf
+
 HOLT_GRID = np.arange(1, 100) / 100.0
 HW_GRID = np.arange(1, 20) / 20.0
 
@@ -126,3 +128,54 @@ def holt_winters_search(z: np.ndarray, m: int, alphas: np.ndarray):
             level, new = new, level
     k = _argmin_finite(sse)
     return (float(sse[k]) if math.isfinite(sse[k]) else math.inf), float(a[k]), float(b[k]), float(c[k])
+
+
+def stl_group(z: np.ndarray, m: int) -> dict:
+    """Decomposition features from a moving-average trend and per-phase seasonal means.
+
+    trend = centred moving average of width m (2 x m for even m); seasonal =
+    mean detrended value per phase, centred to sum 0; remainder = the rest.
+    """
+    n = len(z)
+    out = {"nperiods": 1, "seasonal_period": m}
+    if n < 2 * m + 1 or m < 2:
+        return {**out, **{k: None for k in ("trend", "spike", "linearity", "curvature", "e_acf1", "e_acf10",
+                                             "seasonal_strength", "peak", "trough")}}
+    if m % 2 == 0:
+        w = np.r_[0.5, np.ones(m - 1), 0.5] / m
+    else:
+        w = np.ones(m) / m
+    half = len(w) // 2
+    core = np.convolve(z, w, mode="valid")
+    trend = np.empty(n)
+    trend[half:n - half] = core
+    trend[:half] = core[0]
+    trend[n - half:] = core[-1]
+    detr = z - trend
+    phases = np.arange(n) % m
+    means = np.array([detr[phases == p].mean() for p in range(m)])
+    means -= means.mean()
+    seasonal = means[phases]
+    rem = z - trend - seasonal
+    var_r = rem.var(ddof=1)
+    out["trend"] = _f(max(0.0, 1 - var_r / np.var(trend + rem, ddof=1)))
+    out["seasonal_strength"] = _f(max(0.0, 1 - var_r / np.var(seasonal + rem, ddof=1)))
+    total = rem.sum()
+    sq = (rem ** 2).sum()
+    k = n - 1
+    loo_mean = (total - rem) / k
+    loo_var = ((sq - rem ** 2) - k * loo_mean ** 2) / (k - 1)
+    out["spike"] = _f(loo_var.var(ddof=1))
+    tt = np.arange(1, n + 1, dtype=float)
+    poly = np.column_stack([np.ones(n), tt - tt.mean(), (tt - tt.mean()) ** 2])
+    qmat, r = np.linalg.qr(poly)
+    qmat = qmat * np.sign(np.diag(r))  # each basis column rises with its power of time
+    coef = qmat.T @ trend
+    out["linearity"] = _f(coef[1])
+    out["curvature"] = _f(coef[2])
+    r = acf(rem, ACF_LAGS)
+    out["e_acf1"] = _f(r[0]) if r is not None else None
+    out["e_acf10"] = _f(np.sum(r ** 2)) if r is not None else None
+    out["peak"] = int(np.argmax(means)) + 1
+    out["trough"] = int(np.argmin(means)) + 1
+    return out

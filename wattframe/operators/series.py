@@ -13,8 +13,8 @@ How the work is spread:
   aggregates with map-side combining.
 * Lagged sums, regressions, run lengths and exponential smoothing run in NumPy
   over blocks of bounded length, whose results are combined by Spark.
-* The periodogram, the decomposition and the GARCH fit still take a meter's whole
-  series in one task; see :mod:`wattframe.functions.series_math`.
+* Prefix ranges and the decomposition are Spark windows and aggregates.
+* The periodogram and the GARCH fit still take a meter's whole series in one task; see :mod:`wattframe.functions.series_math`.
 """
 
 from __future__ import annotations
@@ -366,6 +366,76 @@ def hurst(z: DataFrame) -> DataFrame:
     return prefixes.where("varies").groupBy("unique_id").agg(slope.alias("hurst"))
 
 
+def decomposition(z: DataFrame, period: int = SEASONAL_PERIOD) -> DataFrame:
+    """Trend, season and remainder of each meter's series, summed up in the columns of the group ``stl``.
+
+    The trend is the centred moving average over one season, continued flat at
+    both ends; the season is the mean deviation from it per phase.  Series of at
+    most two seasons have only ``nperiods`` and ``seasonal_period``.  ``period``
+    is at least 2.  Averages and lags look across the borders of blocks into
+    copies of the neighbouring rows.
+    """
+    half, size, lags = period // 2, max(SUM_BLOCK, 2 * period), range(1, M.ACF_LAGS + 1)
+    place, block = F.pmod(F.col("t") - 1, F.lit(size)), F.floor((F.col("t") - 1) / size)
+    holders = F.array(block, F.when(place >= size - half - len(lags), block + 1), F.when(place < half, block - 1))
+    rows = z.where("z IS NOT NULL").select("unique_id", "t", "z", F.explode(F.array_compact(holders)).alias("block"))
+    in_block = Window.partitionBy("unique_id", "block").orderBy("t")
+    around = in_block.rowsBetween(-half, half)
+    total = F.sum("z").over(around)
+    if period % 2 == 0:
+        total -= (F.lag("z", half).over(in_block) + F.lead("z", half).over(in_block)) / 2
+    smooth = F.when(F.count("*").over(around) == 2 * half + 1, total / period)
+    from_start = F.col("t") - F.col("block") * size
+    averaged = rows.withColumn("smooth", smooth).where(from_start.between(1 - len(lags), size))
+    own = F.col("t") > F.col("block") * size
+
+    inner = F.when(F.col("smooth").isNotNull(), F.col("t"))
+    meters = averaged.where(own).groupBy("unique_id").agg(
+        F.count("*").alias("n"), F.min_by("smooth", inner).alias("first"), F.max_by("smooth", inner).alias("last"))
+    level = F.coalesce("smooth", F.when(F.col("t") <= half, F.col("first")).otherwise(F.col("last")))
+    detrended = (
+        averaged.join(meters.where(F.col("n") > 2 * period), "unique_id")
+        .select("unique_id", "block", "t", "n", level.alias("level"), (F.col("z") - level).alias("away"),
+                F.pmod(F.col("t") - 1, F.lit(period)).cast("int").alias("phase"))
+    )
+    phases = detrended.where(own).groupBy("unique_id", "phase").agg(F.avg("away").alias("mean"))
+    seasons = phases.groupBy("unique_id").agg(F.sort_array(F.collect_list(F.struct("phase", "mean")))["mean"].alias("season"))
+
+    # the remainder has mean 0 here: the season keeps the mean of the deviations
+    rest = F.col("away") - F.get("season", F.col("phase"))
+    left = detrended.join(seasons, "unique_id").withColumn("rest", rest).repartition("unique_id", "block")
+    left = left.withColumns({f"lag{k}": F.lag("rest", k).over(in_block) for k in lags}).where(own)
+    n, time = F.col("n").cast("double"), F.col("t") - (F.col("n") + 1) / 2
+    sums = left.groupBy("unique_id", "n", "season").agg(
+        F.var_samp("rest").alias("rest_var"),
+        F.var_samp(F.col("level") + F.col("rest")).alias("level_var"),
+        F.var_samp("away").alias("away_var"),
+        F.var_samp(F.col("rest") * F.col("rest")).alias("square_var"),
+        F.sum(F.col("rest") * F.col("rest")).alias("squares"),
+        F.sum(F.col("level") * time).alias("line"),
+        F.sum(F.col("level") * (time * time - (n * n - 1) / 12)).alias("curve"),
+        F.array(*(F.coalesce(F.sum(F.col("rest") * F.col(f"lag{k}")), F.lit(0.0)) for k in lags)).alias("products"),
+    )
+    strength = lambda whole: F.greatest(F.lit(0.0), 1 - F.try_divide("rest_var", whole))
+    acf = lambda product: F.try_divide(product, F.col("squares"))
+    features = sums.select(
+        "unique_id",
+        strength(F.col("level_var")).alias("trend"),
+        # variance of the variances that remain when one value is left out
+        (F.col("square_var") * F.pow(n / ((n - 1) * (n - 2)), F.lit(2))).alias("spike"),
+        # projections on the orthonormal polynomials of degree 1 and 2
+        (F.col("line") / F.sqrt(n * (n * n - 1) / 12)).alias("linearity"),
+        (F.col("curve") / F.sqrt(n * (n * n - 1) * (n * n - 4) / 180)).alias("curvature"),
+        acf(F.get("products", F.lit(0))).alias("e_acf1"),
+        F.aggregate("products", F.lit(0.0), lambda s, p: s + acf(p) * acf(p)).alias("e_acf10"),
+        strength(F.col("away_var")).alias("seasonal_strength"),
+        F.array_position("season", F.array_max("season")).cast("int").alias("peak"),
+        F.array_position("season", F.array_min("season")).cast("int").alias("trough"),
+    )
+    named = meters.select("unique_id", F.lit(1).alias("nperiods"), F.lit(period).alias("seasonal_period"))
+    return named.join(features, "unique_id", "left").select("unique_id", *FEATURE_GROUPS["stl"])
+
+
 BASIC_GROUPS = ["acf", "pacf", "crossing", "flat", "entropy", "hurst", "kpss", "pp", "arch", "nonlinearity",
                 "holt", "hw"]
 
@@ -399,7 +469,7 @@ def series_features(readings: DataFrame, groups: list[str] | None = None,
     out = length.join(tile_features(z, period), "unique_id", "left")
     blocked = [g for g in groups if g in BLOCK_GROUPS]
     smoothing = [g for g in groups if g in SMOOTHING_GROUPS]
-    whole = [g for g in groups if g not in [*BLOCK_GROUPS, *SMOOTHING_GROUPS, "hurst"]]
+    whole = [g for g in groups if g not in [*BLOCK_GROUPS, *SMOOTHING_GROUPS, "hurst", "stl"]]
     if blocked:
         cols = ["unique_id"] + [c for g in blocked for c in FEATURE_GROUPS[g]]
         out = out.join(block_features(z, period).select(*cols), "unique_id", "left")
@@ -407,6 +477,8 @@ def series_features(readings: DataFrame, groups: list[str] | None = None,
         out = out.join(smoothing_features(z, smoothing, period), "unique_id", "left")
     if "hurst" in groups:
         out = out.join(hurst(z), "unique_id", "left")
+    if "stl" in groups:
+        out = out.join(decomposition(z, period), "unique_id", "left")
     if whole:
         out = out.join(sequential_features(z, whole, period), "unique_id", "left")
     return out

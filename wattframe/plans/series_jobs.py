@@ -33,13 +33,15 @@ def series_length_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _group_table(spark: SparkSession, data_dir: str, group: str) -> DataFrame:
-    z = X.standardize_series(cleaned_readings(spark, data_dir))
+    _, z = _stored_series(spark, data_dir)
     if group in X.BLOCK_GROUPS:
         features = X.block_features(z)
     elif group in X.SMOOTHING_GROUPS:
         features = X.smoothing_features(z, [group])
     elif group == "hurst":
         features = X.hurst(z)
+    elif group == "stl":
+        features = X.decomposition(z)
     else:
         features = X.sequential_features(z, [group])
     # Meters whose series is undefined (a NULL reading, one value, no spread) get NULL features.
@@ -130,7 +132,7 @@ def series_features_basic_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full whole-series feature set (basic groups plus decomposition and heterogeneity); written."""
     cleaned, z = _stored_series(spark, data_dir)
-    features = X.series_features(cleaned, X.ALL_GROUPS, z=z)
+    features = X.series_features(cleaned, X.ALL_GROUPS, z=z).select(*X.ALL_COLUMNS)
     return write_table(features, table_location(spark, "series_features/readings"))
 
 
