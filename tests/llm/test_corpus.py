@@ -166,6 +166,13 @@ def test_removed_passages_equal_brute_force(docs):
     assert got == want
 
 
+def test_passages_with_half_a_hash_in_common_are_kept(spark):
+    shared = "the of and to in house river stone walks green seven light over under near far old new stream"
+    # the hashes of these two windows of 20 words agree in their upper 32 bits
+    docs = spark.createDataFrame([(0, f"{shared} w210033"), (1, f"{shared} w231432")], "doc_id long, text string").repartition(2, "doc_id")
+    assert [r.n_removed for r in substring_dedup.without_repeats(docs).collect()] == [0, 0]
+
+
 def test_leaks_are_found_in_any_order_and_case(spark):
     item = "What is the name of the long river that runs past the old stone house near the green hill"
     first, second = item[: item.index(" that")], item[item.index("that") :]

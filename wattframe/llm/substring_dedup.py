@@ -5,8 +5,9 @@ the search starts at half the length: of the half-length windows in each full
 one, the one with the smallest hash stands for it (its anchor), which is the same
 one wherever the passage occurs and cuts the windows to compare to a fraction.
 Anchors that occur once are dropped; only the windows around repeated anchors are
-extended to twice the length and compared.  Longer repeats are unions of
-windows of the full length, so no further doubling is needed to remove them.
+extended to twice the length and compared, by two 64-bit hashes of all their
+words.  Longer repeats are unions of windows of the full length, so no further
+doubling is needed to remove them.
 
 Texts in one batch are compared before anything is shuffled: a window seen
 earlier in the batch is settled there, so a passage that millions of documents
@@ -31,7 +32,8 @@ WINDOW_WORDS = 20
 _WORDS_AT_ONCE = 1_000_000
 _PRIMES = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
-_FOUND = "anchor long, doc long, start int, n int, tails binary"
+_FOUND = "anchor long, doc long, start int, n int"
+_EXTENDED = "first long, second long, doc long, start int, n int"
 
 
 def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -86,26 +88,28 @@ def _compare(docs: list[tuple[int, np.ndarray]], size: int) -> pa.RecordBatch |
     joined = (doc[1:] == doc[:-1]) & (start[1:] == start[:-1] + 1) & (again[1:] == again[:-1]) & (again[1:] | (at[1:] == at[:-1]))
     first, n = _runs(np.append(True, ~joined))
     settled = again[first]
-    tails = (full >> np.uint64(32)).astype("<u4").tobytes()
     return pa.RecordBatch.from_arrays(
         [
             pa.array(anchor[first], mask=settled),
             pa.array(doc[first]),
             pa.array(start[first].astype(np.int32)),
             pa.array(n.astype(np.int32)),
-            pa.array([None if s else tails[4 * f : 4 * (f + k)] for f, k, s in zip(first.tolist(), n.tolist(), settled.tolist(), strict=True)], pa.binary()),
         ],
-        ["anchor", "doc", "start", "n", "tails"],
+        ["anchor", "doc", "start", "n"],
     )
 
 
+def _hashed(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 def _compared(size: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, n = [], 0
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 words = text.as_py().split()  # on bytes: the six ASCII white-space characters
-                waiting.append((doc, np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))))
+                waiting.append((doc, _hashed(words)))
                 n += len(words)
                 if n >= _WORDS_AT_ONCE:
                     if found := _compare(waiting, size):
@@ -117,31 +121,61 @@ def _compared(size: int):
     return compare
 
 
+def full_hashes(words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes of every window of the hashed ``words``, which rarely collide for the same windows."""
+    return window_hashes(words, size), window_hashes(_join(words, words), size)
+
+
+def _extended(size: int):
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text, runs in zip(*(batch.column(i) for i in range(3)), strict=True):
+                if not runs.is_valid:
+                    continue
+                start, n, settled = (runs.values.field(i).to_numpy(zero_copy_only=False) for i in range(3))
+                open_start, open_n = start[~settled], n[~settled]
+                at = np.repeat(open_start, open_n) + np.arange(open_n.sum()) - np.repeat(open_n.cumsum() - open_n, open_n)
+                hashes = full_hashes(_hashed(text.as_py().split()), size) if len(at) else (np.zeros(0, np.uint64),) * 2
+                none = pa.nulls(int(settled.sum()), pa.int64())
+                starts = np.concatenate([at, start[settled]]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *(pa.concat_arrays([pa.array(h[at].astype(np.int64)), none]) for h in hashes),
+                        pa.array(np.full(len(starts), doc.as_py(), np.int64)),
+                        pa.array(starts),
+                        pa.array(np.concatenate([np.ones(len(at), np.int32), n[settled]])),
+                    ],
+                    ["first", "second", "doc", "start", "n"],
+                )
+
+    return extend
+
+
 def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """Runs (``doc``, ``start``, ``n``) of windows whose words also start earlier.
 
     Earlier is a smaller ``doc``, or the same one and a smaller start; ``docs``
-    has unique longs in ``doc`` and UTF-8 bytes in ``text``.
+    has unique longs or nulls in ``doc`` and UTF-8 bytes in ``text``.
     """
     ship_package(docs.sparkSession)
-    windows = docs.select("doc", "text").mapInArrow(_compared(size), _FOUND)
+    windows = docs.where("doc IS NOT NULL").select("doc", "text").mapInArrow(_compared(size), _FOUND)
     # settled rows have no anchor; they are dealt by document so that they do not meet in one task
-    windows = windows.select(F.coalesce("anchor", F.xxhash64("doc")).alias("anchor"), "doc", "start", "n", "tails")
-    met = windows.withColumn("others", F.count("tails").over(Window.partitionBy("anchor")))
-    # a settled run stays one row, with no tail; the windows of the others become rows
-    tails = F.expr("transform(sequence(1, n), i -> substring(tails, 4 * i - 3, 4))")
-    extended = met.where("tails IS NULL OR others > 1").select(
-        "anchor", "doc", "start", "n", F.posexplode_outer(F.when(F.col("tails").isNotNull(), tails)).alias("i", "tail")
-    )
-    compared = extended.select(
-        "anchor",
-        "tail",
-        "doc",
-        (F.col("start") + F.coalesce("i", F.lit(0))).alias("start"),
-        F.when(F.col("tail").isNull(), F.col("n")).otherwise(1).alias("n"),
-    )
-    rank = F.row_number().over(Window.partitionBy("anchor", "tail").orderBy("doc", "start"))
-    return compared.withColumn("rank", rank).where("tail IS NULL OR rank > 1").select("doc", "start", "n")
+    dealt = F.coalesce("anchor", F.xxhash64("doc")).alias("anchor")
+    windows = windows.select(dealt, "doc", "start", "n", F.col("anchor").isNull().alias("settled"))
+    met = windows.withColumn("others", F.count("*").over(Window.partitionBy("anchor"))).where("settled OR others > 1")
+    compared = with_runs(docs, met, "start", "n", "settled").mapInArrow(_extended(size), _EXTENDED)
+    compared = compared.select(F.coalesce("first", F.xxhash64("doc")).alias("first"), "second", "doc", "start", "n")
+    rank = F.row_number().over(Window.partitionBy("first", "second").orderBy("doc", "start"))
+    return compared.withColumn("rank", rank).where("second IS NULL OR rank > 1").select("doc", "start", "n")
+
+
+def with_runs(docs: DataFrame, found: DataFrame, *columns: str) -> DataFrame:
+    """``doc``, ``text`` and the array ``runs`` of what was found in each document, null if nothing was.
+
+    Every call joins the same columns of all documents, so that one shuffle of the texts serves all calls.
+    """
+    runs = found.groupBy("doc").agg(F.collect_list(F.struct(*columns)).alias("runs"))
+    return docs.select("doc", "text").join(runs, "doc", "left")
 
 
 def _kept(size: int):
@@ -176,13 +210,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     longs; a document without an id is kept whole and compared with no other.
     """
     rows = docs.select(F.col(id_col).alias("doc"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    found = repeated_windows(rows.where("doc IS NOT NULL"), size)
-    runs = found.groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    return (
-        rows.join(runs, "doc", "left")
-        .select(F.col("doc").alias(id_col), F.arrow_udf(_kept(size), "n_words long, n_removed long, kept_text string")("text", "runs").alias("kept"))
-        .select(id_col, "kept.*")
-    )
+    kept = F.arrow_udf(_kept(size), "n_words long, n_removed long, kept_text string")("text", "runs")
+    found = with_runs(rows, repeated_windows(rows, size), "start", "n")
+    return found.select(F.col("doc").alias(id_col), kept.alias("kept")).select(id_col, "kept.*")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
