@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -191,6 +192,20 @@ def test_licences_are_recognised_in_other_spellings(spark):
     assert found == {(0, "MIT", "text"), (1, "MIT", "line")}
 
 
+def _wrapped(text: str, width: int) -> str:
+    """``text`` with its paragraphs wrapped anew."""
+    wrap = textwrap.TextWrapper(width, break_long_words=False, break_on_hyphens=False)
+    return "\n\n".join(wrap.fill(" ".join(p.split())) for p in re.split(r"\n\s*\n", text))
+
+
+def test_licences_are_recognised_at_any_width(spark):
+    known = [(name, text) for name, text in license_scan.KNOWN_LICENSES if "\n" in text]
+    texts = [(name, _wrapped("Copyright (c) 2020 A Company With a Long Name, Inc.\n\n" * (name in ("MIT", "ISC")) + text, width)) for name, text in known for width in (30, 47, 64, 72, 79, 100, 10**6)]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in license_scan.license_matches(docs).where("scope = 'text'").collect()}
+    assert found == {(i, name) for i, (name, _) in enumerate(texts)}
+
+
 def test_languages_of_unseen_documents(spark, data_root):
     data = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{data}/documents.parquet").select("doc_id", "lang")

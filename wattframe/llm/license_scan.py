@@ -1,6 +1,6 @@
 """Recognising licence texts by the digest of their canonical form.
 
-Texts that differ only in case, punctuation, line breaks, copyright lines or
+Texts that differ only in case, punctuation, line breaks, copyright statements or
 equivalent spellings have one canonical form.  Its digest is looked up among the
 digests of known licence texts by a hash join.  Notices of one line are known as
 well and are looked up line by line.
@@ -21,8 +21,18 @@ EQUIVALENT = (
     ("and or ", "or "),
     (" version ", " "),
 )
-#: Lines that name the holder rather than the terms.
-COPYRIGHT_LINE = r"(?m)^[^a-z\n(©]*+(?:copyright|\(c\)|©)[^\n]*$"
+#: First words of a statement of who holds the copyright; the terms speak of copyright notices and holders too.
+_HOLDER = (
+    r"(?:(?i:copyright)\s*(?:(?i:\(c\))|©|[\[<{]|(?=\d{4}))|©|(?i:\(c\))\s*(?=\d{4})"
+    r"|^\P{L}*+Copyright[ \t]+(?:by[ \t]+)?(?!Notice|Holder|Owner|Licen|Law|Act|And|Or|Interest|Disclaimer|Statement)(?=\p{Lu}))"
+)
+#: First words of the terms that follow such a statement, on the same line or a later one.
+_TERMS = (
+    r"\b(?i:permission\s+(?:is\s+hereby|to\s+use)|redistribution\s+and\s+use|everyone\s+is\s+permitted"
+    r"|this\s+(?:is|program|library|software|work)\s|(?:licensed|released)\s+under)"
+)
+#: A statement ends where the terms begin, or else with its line.
+COPYRIGHT_STATEMENT = rf"(?m){_HOLDER}(?:[\s\S]{{0,400}}?(?={_TERMS})|[^\n]*)"
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
@@ -74,31 +84,40 @@ KNOWN_LICENSES = (
 )
 
 
+def _words(text: Column) -> Column:
+    """Lower-case words of ``text`` with single spaces between them, without addresses; lines are kept apart."""
+    out = F.regexp_replace(F.lower(text), r"https?://\S+", " ")
+    return F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " ")
+
+
+def _one_wording(words: Column) -> Column:
+    for wording, same in EQUIVALENT:
+        words = F.replace(words, F.lit(wording), F.lit(same))
+    return words
+
+
 def canonical_lines(text: Column) -> Column:
-    """``text`` in lower case and one wording, without copyright lines, addresses and punctuation.
+    """``text`` in lower case and one wording, without addresses and punctuation, line by line."""
+    return _one_wording(_words(F.coalesce(text, F.lit(""))))
+
+
+def canonical_text(text: Column) -> Column:
+    """The whole ``text`` as one line, in the form of ``canonical_lines`` and without copyright statements.
 
-    Lines are kept apart; words have single spaces between them.
+    Lines are joined before wordings are replaced, so that the form is the same however the text is wrapped.
     """
-    out = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT_LINE, "")
-    out = F.regexp_replace(out, r"https?://\S+", " ")
-    out = F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " ")
-    for wording, same in EQUIVALENT:
-        out = F.replace(out, F.lit(wording), F.lit(same))
-    return out
+    terms = F.regexp_replace(F.coalesce(text, F.lit("")), COPYRIGHT_STATEMENT, " ")
+    return _one_wording(F.regexp_replace(_words(terms), r"[ \n]+", " "))
 
 
 def _digest(form: Column) -> Column:
     return F.sha2(F.trim(form), 256)
 
 
-def _joined_lines(form: Column) -> Column:
-    return F.regexp_replace(form, r" *\n[ \n]*", " ")
-
-
 def known_digests(spark: SparkSession, known: tuple[tuple[str, str], ...] = KNOWN_LICENSES) -> DataFrame:
     """``license`` and ``digest`` of each known text, one row per pair."""
     texts = spark.createDataFrame(known, "license string, text string")
-    return texts.select("license", _digest(_joined_lines(canonical_lines(F.col("text")))).alias("digest")).distinct()
+    return texts.select("license", _digest(canonical_text(F.col("text"))).alias("digest")).distinct()
 
 
 def license_matches(
@@ -110,8 +129,8 @@ def license_matches(
     notices on lines of their own.  Null and empty texts match nothing.
     """
     digests = known_digests(docs.sparkSession, known)
-    forms = docs.select(F.col(id_col).alias("id"), canonical_lines(F.col(text_col)).alias("text"))
-    whole = F.struct(F.lit("text").alias("scope"), _digest(_joined_lines(F.col("text"))).alias("digest"))
+    forms = docs.select(F.col(id_col).alias("id"), canonical_lines(F.col(text_col)).alias("text"), canonical_text(F.col(text_col)).alias("whole"))
+    whole = F.struct(F.lit("text").alias("scope"), _digest(F.col("whole")).alias("digest"))
     lines = F.transform(F.split("text", "\n"), lambda x: F.struct(F.lit("line").alias("scope"), _digest(x).alias("digest")))
     several = F.col("text").contains("\n")
     keyed = forms.select("id", F.inline(F.when(several, F.array_append(lines, whole)).otherwise(F.array(whole))))
