@@ -199,11 +199,13 @@ def _wrapped(text: str, width: int) -> str:
 
 
 def test_licences_are_recognised_at_any_width(spark):
-    known = [(name, text) for name, text in license_scan.KNOWN_LICENSES if "\n" in text]
+    known = [(name, text) for name, text in license_scan.KNOWN_LICENSES + license_scan.license_texts() if "\n" in text]
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"} <= {name for name, _ in known}
     texts = [(name, _wrapped("Copyright (c) 2020 A Company With a Long Name, Inc.\n\n" * (name in ("MIT", "ISC")) + text, width)) for name, text in known for width in (30, 47, 64, 72, 79, 100, 10**6)]
     docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
     found = {(r.doc_id, r.license) for r in license_scan.license_matches(docs).where("scope = 'text'").collect()}
-    assert found == {(i, name) for i, (name, _) in enumerate(texts)}
+    assert sorted({name for i, (name, _) in enumerate(texts) if (i, name) not in found}) == []
+    assert len(found) == len(texts)
 
 
 def test_languages_of_unseen_documents(spark, data_root):

@@ -8,6 +8,9 @@ well and are looked up line by line.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +27,12 @@ EQUIVALENT = (
 #: First words of a statement of who holds the copyright; the terms speak of copyright notices and holders too.
 _HOLDER = (
     r"(?:(?i:copyright)\s*(?:(?i:\(c\))|©|[\[<{]|(?=\d{4}))|©|(?i:\(c\))\s*(?=\d{4})"
-    r"|^\P{L}*+Copyright[ \t]+(?:by[ \t]+)?(?!Notice|Holder|Owner|Licen|Law|Act|And|Or|Interest|Disclaimer|Statement)(?=\p{Lu}))"
+    r"|^\P{L}*+Copyright[ \t]+(?:by[ \t]+)?(?!Notice|Holder|Owner|Licen|Law|Act|And|Or|Interest|Disclaimer|Statement|Treaty)(?=\p{Lu}))"
 )
 #: First words of the terms that follow such a statement, on the same line or a later one.
 _TERMS = (
-    r"\b(?i:permission\s+(?:is\s+hereby|to\s+use)|redistribution\s+and\s+use|everyone\s+is\s+permitted"
-    r"|this\s+(?:is|program|library|software|work)\s|(?:licensed|released)\s+under)"
+    r"\b(?i:permission\s+(?:is|to\s+use)\b|redistribution\s+and\s+use|everyone\s+is\s+permitted"
+    r"|this\s+(?:is|program|library|software|work)\s|(?:licensed|released)\s+under|contributor\(s\))"
 )
 #: A statement ends where the terms begin, or else with its line.
 COPYRIGHT_STATEMENT = rf"(?m){_HOLDER}(?:[\s\S]{{0,400}}?(?={_TERMS})|[^\n]*)"
@@ -62,7 +65,7 @@ SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER
 RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
 NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE
 USE OR PERFORMANCE OF THIS SOFTWARE."""
-#: Licence identifiers and their texts or usual notices.
+#: Licence identifiers and their short texts or usual notices; longer texts are in the folder ``licenses``.
 KNOWN_LICENSES = (
     ("MIT", "MIT License\n\n" + _MIT),
     ("MIT", "The MIT License (MIT)\n\n" + _MIT),
@@ -84,6 +87,21 @@ KNOWN_LICENSES = (
 )
 
 
+def license_texts() -> tuple[tuple[str, str], ...]:
+    """Identifiers and entire texts from the folder ``licenses``, whose files are named by identifier and variant.
+
+    Texts are also known without the numbers of their conditions and without the
+    advice that follows the end of the terms.
+    """
+    found = []
+    for path in sorted(Path(__file__).with_name("licenses").glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        variants = dict.fromkeys((text, re.sub(r"(?m)^\d\. ", "", text), terms, terms + end))
+        found += [(path.stem.split("_")[0], variant) for variant in variants]
+    return tuple(found)
+
+
 def _words(text: Column) -> Column:
     """Lower-case words of ``text`` with single spaces between them, without addresses; lines are kept apart."""
     out = F.regexp_replace(F.lower(text), r"https?://\S+", " ")
@@ -114,14 +132,14 @@ def _digest(form: Column) -> Column:
     return F.sha2(F.trim(form), 256)
 
 
-def known_digests(spark: SparkSession, known: tuple[tuple[str, str], ...] = KNOWN_LICENSES) -> DataFrame:
-    """``license`` and ``digest`` of each known text, one row per pair."""
-    texts = spark.createDataFrame(known, "license string, text string")
+def known_digests(spark: SparkSession, known: tuple[tuple[str, str], ...] | None = None) -> DataFrame:
+    """``license`` and ``digest`` of each known text, one row per pair; by default of all texts of this package."""
+    texts = spark.createDataFrame(known or KNOWN_LICENSES + license_texts(), "license string, text string")
     return texts.select("license", _digest(canonical_text(F.col("text"))).alias("digest")).distinct()
 
 
 def license_matches(
-    docs: DataFrame, known: tuple[tuple[str, str], ...] = KNOWN_LICENSES, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, known: tuple[tuple[str, str], ...] | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Rows ``id_col``, ``license``, ``scope`` and ``n_found`` for documents that are or contain a known text.
 
