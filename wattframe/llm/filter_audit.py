@@ -129,9 +129,12 @@ def filter_masks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # texts that are surely unique are not needed any more
     masked = stored(masked.withColumn("text", F.when(F.col("maybe"), F.col("text"))), "filter_masks")
     unique, maybe = masked.where("text IS NULL"), masked.where("text IS NOT NULL")
-    first = maybe.groupBy("text").agg(F.min("doc_id").alias("first"))
-    repeat = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False)).cast("int")
-    compared = maybe.join(first, "text").withColumn("mask", F.col("mask") + repeat * (1 << FILTERS.index("E")))
+    # the first of each text is found again by its id, so that a text of many copies never meets in one task
+    content = F.xxhash64("text").alias("content")
+    first = maybe.groupBy("text").agg(F.min("doc_id").alias("doc_id")).select("doc_id", content, F.lit(True).alias("first"))
+    repeat = (F.col("first").isNull() & F.col("doc_id").isNotNull()).cast("int")
+    compared = maybe.select("doc_id", "part", "mask", content).join(first, ["doc_id", "content"], "left")
+    compared = compared.withColumn("mask", F.col("mask") + repeat * (1 << FILTERS.index("E")))
     return unique.select("doc_id", "part", "mask").union(compared.select("doc_id", "part", "mask"))
 
 
