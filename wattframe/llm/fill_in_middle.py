@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattframe.llm.shared import read_documents
+from wattframe.llm.shared import flat_bytes, read_documents
 from wattframe.plans.shipping import ship_package
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
@@ -30,14 +30,6 @@ SUFFIX_FIRST_PERCENT = 20
 _BYTES_AT_ONCE = 1 << 20
 
 
-def _flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all ``texts`` in one array, and where each text starts, with the end as last entry."""
-    _, offsets, data = texts.buffers()
-    starts = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
-    data = np.frombuffer(data or b"", np.uint8)[starts[0] : starts[-1]]
-    return data, starts - starts[0]
-
-
 def _as_texts(data: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data))
 
@@ -77,7 +69,7 @@ def _displaced(size: int, starts: np.ndarray, targets: np.ndarray) -> Iterator[t
 
 def _rearranged(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
     for texts, forms, *counts in batches:
-        data, starts = _flat(texts)
+        data, starts = flat_bytes(texts)
         n, prefix, middle = (c.to_numpy(zero_copy_only=False) for c in counts)
         first = _starts(n)[:-1] + prefix
         cuts = _byte_positions(data, np.column_stack([first, first + middle]).ravel()).reshape(-1, 2)
@@ -121,7 +113,7 @@ def _mark_positions(data: np.ndarray, marked: np.ndarray, starts: np.ndarray) ->
 
 def _restored(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for samples, forms in batches:
-        data, starts = _flat(samples)
+        data, starts = flat_bytes(samples)
         form = np.asarray(forms)
         marked = form != "plain"
         sources = np.repeat(starts[:-1, None], 3, axis=1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from wattframe.plans.output import table_location, write_table
@@ -17,3 +19,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, so that lost executors never recompute it."""
     return write_table(df, table_location(df.sparkSession, f"llm/{name}"))
+
+
+def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all ``texts`` in one array, and where each text starts, with the end as last entry."""
+    _, offsets, data = texts.buffers()
+    starts = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    data = np.frombuffer(data or b"", np.uint8)[starts[0] : starts[-1]]
+    return data, starts - starts[0]
