@@ -70,7 +70,7 @@ def test_suffixes_are_in_order():
 
 
 def test_groups_larger_than_one_suffix_array_stay_whole(monkeypatch):
-    monkeypatch.setattr(suffix_dedup, "MAX_LENGTH", 3 * SPAN)
+    monkeypatch.setattr(suffix_dedup, "SORTED_BYTES", 3 * SPAN)
     strings = [bytes([65 + k]) * SPAN for k in (0, 0, 1, 2, 2, 3)]
     column = lambda values, kind: suffix_dedup.pa.array(values, kind)
     long = suffix_dedup.pa.int64()

@@ -29,15 +29,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattframe.llm.shared import flat_bytes, read_documents, stored
-from wattframe.llm.suffix_order import MAX_LENGTH, suffix_order
+from wattframe.llm.suffix_order import suffix_order
 from wattframe.plans.shipping import ship_package
 
 SPAN = 200
 SEED_BYTES = 50
 #: Bytes hashed at once, which bounds the memory of a task whatever the length of a text.
 _BYTES_AT_ONCE = 1 << 20
-#: Rows of one seed up to which its pieces are sorted in one task; together they have under a million bytes.
-SORTED_ROWS = 2048
+#: Rows of one seed up to which its pieces are sorted in one task, and bytes sorted at once; the rows' pieces fit in these.
+SORTED_ROWS = 1024
+SORTED_BYTES = 1 << 19
 #: Bases of two independent polynomial hashes.
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 _PLACE_BITS = np.uint64(21)
@@ -190,7 +191,7 @@ def _sorted_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = more if waiting is None else pa.concat_tables([waiting, more])
         while waiting.num_rows:
             sizes = np.cumsum(pc.binary_length(waiting["text"]).to_numpy())
-            fitting = int(np.searchsorted(sizes, MAX_LENGTH, side="right"))
+            fitting = int(np.searchsorted(sizes, SORTED_BYTES, side="right"))
             if fitting == waiting.num_rows:
                 break
             seeds = waiting["seed"].to_numpy()

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Three names of this many bits are one sort key, which bounds the length of a string.
-NAME_BITS = 21
-MAX_LENGTH = (1 << NAME_BITS) - 4
-_SHIFT = np.uint64(NAME_BITS)
+#: Three names of this many bits are one sort key, which bounds the length of a string to two million.
+_SHIFT = np.uint64(21)
 
 
 def _key(*names: np.ndarray) -> np.ndarray:
