@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import whole_series as W
 from wattframe.functions import series_math as M
+from wattframe.functions.decomposition import Decomposition
 from wattframe.functions.smoothing import Smoothing
 from wattframe.operators import series as X
 
@@ -175,18 +176,30 @@ def test_hurst_over_prefixes_equals_the_fit_in_one_piece(mixed_series, monkeypat
         assert got.get(uid) == (want if want is None else pytest.approx(want, rel=1e-9)), uid
 
 
-@pytest.mark.parametrize("period", [7, 8])
-def test_decomposition_in_blocks_equals_the_one_in_one_piece(mixed_series, monkeypatch, period):
-    monkeypatch.setattr(X, "SUM_BLOCK", 32)
+@pytest.mark.parametrize(("period", "trend_span", "low_span"), [(7, 13, 7), (8, 15, 9)])
+def test_decomposition_in_blocks_equals_the_one_in_one_piece(mixed_series, monkeypatch, period, trend_span, low_span):
+    monkeypatch.setattr(X, "DECOMPOSED_SEASONS", 20)
     z, series = mixed_series
     got = {r.unique_id: r.asDict() for r in X.decomposition(z, period).collect()}
     assert set(got) == {u for u, v in series.items() if not np.isnan(v).any()}
     for uid, row in got.items():
-        want = W.stl_group(series[uid], period)
+        want = W.stl_group(series[uid], period, trend_span, low_span)
         for name, value in want.items():
             assert row[name] == (value if value is None else pytest.approx(value, rel=1e-7, abs=1e-9)), (uid, name)
 
 
+def test_spans_of_the_decomposition():
+    assert {m: (Decomposition(m).trend_span, Decomposition(m).low_span) for m in (24, 48, 96)} == {
+        24: (41, 25), 48: (83, 49), 96: (163, 97)}
+
+
+def test_decomposition_separates_a_line_from_a_season():
+    t = np.arange(48 * 30)
+    season, trend = Decomposition(48).season_and_trend(0.01 * t + np.sin(2 * np.pi * t / 48))
+    assert np.abs(trend - 0.01 * t).max() < 0.05
+    assert np.abs(season - np.sin(2 * np.pi * t / 48)).max() < 0.05
+
+
 def _least_squares_nonlinearity(z):
     x, y = z[:-1], z[1:]
     fit = lambda columns, v: v - columns @ np.linalg.lstsq(columns, v, rcond=None)[0]

@@ -130,32 +130,44 @@ def holt_winters_search(z: np.ndarray, m: int, alphas: np.ndarray):
     return (float(sse[k]) if math.isfinite(sse[k]) else math.inf), float(a[k]), float(b[k]), float(c[k])
 
 
-def stl_group(z: np.ndarray, m: int) -> dict:
-    """Decomposition features from a moving-average trend and per-phase seasonal means.
-
-    trend = centred moving average of width m (2 x m for even m); seasonal =
-    mean detrended value per phase, centred to sum 0; remainder = the rest.
-    """
+def _loess(values: np.ndarray, span: int, degree: int, at: int) -> float:
+    """Local regression at one position: a weighted fit to the nearest values."""
+    n = len(values)
+    q = min(span, n)
+    left = min(max(at - span // 2, 0), n - q)
+    x = np.arange(left, left + q)
+    reach = np.abs(x - at).max() + (span - n) // 2 * (n < span)
+    share = np.abs(x - at) / reach
+    w = np.where(share > 0.999, 0, np.where(share <= 0.001, 1, (1 - share**3) ** 3))
+    return float(np.polynomial.polynomial.polyfit(x - at, values[x], degree, w=np.sqrt(w))[0])
+
+
+def decompose(z: np.ndarray, m: int, trend_span: int, low_span: int) -> tuple[np.ndarray, np.ndarray]:
+    """Season and trend by two rounds of loess, one value after the other."""
+    n = len(z)
+    trend = np.zeros(n)
+    for _ in range(2):
+        cycles = np.empty(n + 2 * m)
+        for phase in range(m):
+            values = (z - trend)[phase::m]
+            for k in range(-1, len(values) + 1):
+                cycles[(k + 1) * m + phase] = _loess(values, 13, 0, k)
+        level = cycles
+        for width in (m, m, 3):
+            level = np.convolve(level, np.ones(width) / width, "valid")
+        season = cycles[m : m + n] - [_loess(level, low_span, 1, i) for i in range(n)]
+        trend = np.array([_loess(z - season, trend_span, 1, i) for i in range(n)])
+    return season, trend
+
+
+def stl_group(z: np.ndarray, m: int, trend_span: int, low_span: int) -> dict:
+    """Decomposition features from the components of the whole series."""
     n = len(z)
     out = {"nperiods": 1, "seasonal_period": m}
-    if n < 2 * m + 1 or m < 2:
+    if n < 2 * m + 1:
         return {**out, **{k: None for k in ("trend", "spike", "linearity", "curvature", "e_acf1", "e_acf10",
                                              "seasonal_strength", "peak", "trough")}}
-    if m % 2 == 0:
-        w = np.r_[0.5, np.ones(m - 1), 0.5] / m
-    else:
-        w = np.ones(m) / m
-    half = len(w) // 2
-    core = np.convolve(z, w, mode="valid")
-    trend = np.empty(n)
-    trend[half:n - half] = core
-    trend[:half] = core[0]
-    trend[n - half:] = core[-1]
-    detr = z - trend
-    phases = np.arange(n) % m
-    means = np.array([detr[phases == p].mean() for p in range(m)])
-    means -= means.mean()
-    seasonal = means[phases]
+    seasonal, trend = decompose(z, m, trend_span, low_span)
     rem = z - trend - seasonal
     var_r = rem.var(ddof=1)
     out["trend"] = _f(max(0.0, 1 - var_r / np.var(trend + rem, ddof=1)))
@@ -176,6 +188,6 @@ def stl_group(z: np.ndarray, m: int) -> dict:
     r = acf(rem, ACF_LAGS)
     out["e_acf1"] = _f(r[0]) if r is not None else None
     out["e_acf10"] = _f(np.sum(r ** 2)) if r is not None else None
-    out["peak"] = int(np.argmax(means)) + 1
-    out["trough"] = int(np.argmin(means)) + 1
+    out["peak"] = int(np.argmax(seasonal)) % m + 1
+    out["trough"] = int(np.argmin(seasonal)) % m + 1
     return out

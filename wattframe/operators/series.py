@@ -11,9 +11,10 @@ How the work is spread:
   whole meter to number its rows.
 * Mean, sd, length and the tile statistics (lumpiness, stability) are grouped
   aggregates with map-side combining.
-* Lagged sums, regressions, run lengths and exponential smoothing run in NumPy
-  over blocks of bounded length, whose results are combined by Spark.
-* Prefix ranges and the decomposition are Spark windows and aggregates.
+* Lagged sums, regressions, run lengths, exponential smoothing and the
+  decomposition run in NumPy over blocks of bounded length, whose results are
+  combined by Spark.
+* Prefix ranges are Spark windows and aggregates.
 * The periodogram and the GARCH fit still take a meter's whole series in one task; see :mod:`wattframe.functions.series_math`.
 """
 
@@ -29,6 +30,7 @@ from pyspark.sql import types as T
 
 from ..functions import series_blocks as B
 from ..functions import series_math as M
+from ..functions.decomposition import LAGS, Decomposition, component_sums
 from ..functions.smoothing import Smoothing, carried
 
 SEASONAL_PERIOD = 48
@@ -366,71 +368,85 @@ def hurst(z: DataFrame) -> DataFrame:
     return prefixes.where("varies").groupBy("unique_id").agg(slope.alias("hurst"))
 
 
+#: Seasons of a block that is decomposed at once.
+DECOMPOSED_SEASONS = 256
+
+
 def decomposition(z: DataFrame, period: int = SEASONAL_PERIOD) -> DataFrame:
     """Trend, season and remainder of each meter's series, summed up in the columns of the group ``stl``.
 
-    The trend is the centred moving average over one season, continued flat at
-    both ends; the season is the mean deviation from it per phase.  Series of at
-    most two seasons have only ``nperiods`` and ``seasonal_period``.  ``period``
-    is at least 2.  Averages and lags look across the borders of blocks into
-    copies of the neighbouring rows.
+    The components come from :class:`wattframe.functions.decomposition.Decomposition`,
+    in blocks that also hold copies of the values around them.  ``peak`` and
+    ``trough`` are the phases, from 1, of the season's largest and smallest value,
+    the earliest if several.  Series of at most two seasons have only ``nperiods``
+    and ``seasonal_period``.  ``period`` is at least 2.
     """
-    half, size, lags = period // 2, max(SUM_BLOCK, 2 * period), range(1, M.ACF_LAGS + 1)
+    from ..plans.shipping import ship_package
+
+    spark = z.sparkSession
+    ship_package(spark)
+    split = Decomposition(period)
+    size = period * DECOMPOSED_SEASONS
+    rows = z.where("z IS NOT NULL").select("unique_id", "t", "z")
+    meters = rows.groupBy("unique_id").agg(F.count("*").alias("n"))
     place, block = F.pmod(F.col("t") - 1, F.lit(size)), F.floor((F.col("t") - 1) / size)
-    holders = F.array(block, F.when(place >= size - half - len(lags), block + 1), F.when(place < half, block - 1))
-    rows = z.where("z IS NOT NULL").select("unique_id", "t", "z", F.explode(F.array_compact(holders)).alias("block"))
-    in_block = Window.partitionBy("unique_id", "block").orderBy("t")
-    around = in_block.rowsBetween(-half, half)
-    total = F.sum("z").over(around)
-    if period % 2 == 0:
-        total -= (F.lag("z", half).over(in_block) + F.lead("z", half).over(in_block)) / 2
-    smooth = F.when(F.count("*").over(around) == 2 * half + 1, total / period)
-    from_start = F.col("t") - F.col("block") * size
-    averaged = rows.withColumn("smooth", smooth).where(from_start.between(1 - len(lags), size))
-    own = F.col("t") > F.col("block") * size
-
-    inner = F.when(F.col("smooth").isNotNull(), F.col("t"))
-    meters = averaged.where(own).groupBy("unique_id").agg(
-        F.count("*").alias("n"), F.min_by("smooth", inner).alias("first"), F.max_by("smooth", inner).alias("last"))
-    level = F.coalesce("smooth", F.when(F.col("t") <= half, F.col("first")).otherwise(F.col("last")))
-    detrended = (
-        averaged.join(meters.where(F.col("n") > 2 * period), "unique_id")
-        .select("unique_id", "block", "t", "n", level.alias("level"), (F.col("z") - level).alias("away"),
-                F.pmod(F.col("t") - 1, F.lit(period)).cast("int").alias("phase"))
+    before = F.when((place < split.reach) & (block > 0), block - 1)
+    holders = F.array_compact(F.array(block, before, F.when(place >= size - split.reach, block + 1)))
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    blocks = (
+        rows.select("unique_id", "t", "z", F.explode(holders).alias("block"))
+        .repartition(tasks, "unique_id", "block")
+        .groupBy("unique_id", "block")
+        .agg(F.min("t").alias("t"), F.sort_array(F.collect_list(F.struct("t", "z")))["z"].alias("z"))
+        .join(meters.where(F.col("n") > 2 * period), "unique_id")
+        # past the end of a series there are only copies
+        .where(F.col("block") * size < F.col("n"))
     )
-    phases = detrended.where(own).groupBy("unique_id", "phase").agg(F.avg("away").alias("mean"))
-    seasons = phases.groupBy("unique_id").agg(F.sort_array(F.collect_list(F.struct("phase", "mean")))["mean"].alias("season"))
-
-    # the remainder has mean 0 here: the season keeps the mean of the deviations
-    rest = F.col("away") - F.get("season", F.col("phase"))
-    left = detrended.join(seasons, "unique_id").withColumn("rest", rest).repartition("unique_id", "block")
-    left = left.withColumns({f"lag{k}": F.lag("rest", k).over(in_block) for k in lags}).where(own)
-    n, time = F.col("n").cast("double"), F.col("t") - (F.col("n") + 1) / 2
-    sums = left.groupBy("unique_id", "n", "season").agg(
-        F.var_samp("rest").alias("rest_var"),
-        F.var_samp(F.col("level") + F.col("rest")).alias("level_var"),
-        F.var_samp("away").alias("away_var"),
-        F.var_samp(F.col("rest") * F.col("rest")).alias("square_var"),
-        F.sum(F.col("rest") * F.col("rest")).alias("squares"),
-        F.sum(F.col("level") * time).alias("line"),
-        F.sum(F.col("level") * (time * time - (n * n - 1) / 12)).alias("curve"),
-        F.array(*(F.coalesce(F.sum(F.col("rest") * F.col(f"lag{k}")), F.lit(0.0)) for k in lags)).alias("products"),
+    zeros = np.zeros(1)
+    names = list(component_sums(zeros, zeros, zeros, slice(0, 1), 1, 1))
+    extremes = ["highest", "highest_at", "lowest", "lowest_at"]
+
+    def sums(batches):
+        for batch in batches:
+            found = []
+            for uid, number, t, values, n in zip(*(batch[c] for c in ("unique_id", "block", "t", "z", "n")), strict=True):
+                season, trend = split.season_and_trend(values)
+                first = number * size + 1
+                own = slice(first - t, min(first + size, n + 1) - t)
+                row = component_sums(season, trend, values - season - trend, own, first, n)
+                high, low = season[own].argmax(), season[own].argmin()
+                ends = (season[own][high], first + high, season[own][low], first + low)
+                found.append({"unique_id": uid, "n": n, **row, **dict(zip(extremes, ends, strict=True))})
+            yield pd.DataFrame(found, columns=["unique_id", "n", *names, *extremes])
+
+    schema = "unique_id string, n long, " + ", ".join(f"{c} double" for c in names)
+    partial = blocks.mapInPandas(sums, schema + ", highest double, highest_at long, lowest double, lowest_at long")
+    phase = lambda at: (F.pmod(at - 1, F.lit(period)) + 1).cast("int")
+    totals = partial.groupBy("unique_id", "n").agg(
+        *(F.sum(c).alias(c) for c in names),
+        phase(F.min_by("highest_at", F.struct(-F.col("highest"), "highest_at"))).alias("peak"),
+        phase(F.min_by("lowest_at", F.struct("lowest", "lowest_at"))).alias("trough"),
     )
-    strength = lambda whole: F.greatest(F.lit(0.0), 1 - F.try_divide("rest_var", whole))
-    acf = lambda product: F.try_divide(product, F.col("squares"))
-    features = sums.select(
+    n, mean = F.col("n").cast("double"), F.col("rest1") / F.col("n")
+    squares = lambda name: F.col(f"{name}2") - F.col(f"{name}1") * F.col(f"{name}1") / n
+    fourth = F.col("rest4") - 4 * mean * F.col("rest3") + 6 * mean * mean * F.col("rest2") - 3 * n * F.pow(mean, F.lit(4))
+    # a remainder of rounding errors has no autocorrelation
+    rest = F.when(squares("rest") > 1e-20 * n, squares("rest"))
+    acf = lambda k: (F.col(f"product{k}") - mean * F.col(f"ends{k}") + F.greatest(n - k, F.lit(0)) * mean * mean) / rest
+    strength = lambda name: F.greatest(F.lit(0.0), 1 - F.try_divide(squares("rest"), squares(name)))
+    features = totals.select(
         "unique_id",
-        strength(F.col("level_var")).alias("trend"),
+        strength("trend").alias("trend"),
         # variance of the variances that remain when one value is left out
-        (F.col("square_var") * F.pow(n / ((n - 1) * (n - 2)), F.lit(2))).alias("spike"),
+        ((fourth - squares("rest") * squares("rest") / n) / (n - 1) * F.pow(n / ((n - 1) * (n - 2)), F.lit(2))).alias("spike"),
         # projections on the orthonormal polynomials of degree 1 and 2
         (F.col("line") / F.sqrt(n * (n * n - 1) / 12)).alias("linearity"),
         (F.col("curve") / F.sqrt(n * (n * n - 1) * (n * n - 4) / 180)).alias("curvature"),
-        acf(F.get("products", F.lit(0))).alias("e_acf1"),
-        F.aggregate("products", F.lit(0.0), lambda s, p: s + acf(p) * acf(p)).alias("e_acf10"),
-        strength(F.col("away_var")).alias("seasonal_strength"),
-        F.array_position("season", F.array_max("season")).cast("int").alias("peak"),
-        F.array_position("season", F.array_min("season")).cast("int").alias("trough"),
+        acf(1).alias("e_acf1"),
+        reduce(lambda a, b: a + b, (acf(k) * acf(k) for k in LAGS)).alias("e_acf10"),
+        strength("season").alias("seasonal_strength"),
+        "peak",
+        "trough",
     )
     named = meters.select("unique_id", F.lit(1).alias("nperiods"), F.lit(period).alias("seasonal_period"))
     return named.join(features, "unique_id", "left").select("unique_id", *FEATURE_GROUPS["stl"])
