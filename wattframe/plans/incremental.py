@@ -1,7 +1,8 @@
 """Incremental daily-feature jobs: resume after a stop, and merge late readings.
 
-Both keep their state in Parquet folders under a state directory supplied by
-the caller (normally under :func:`wattframe.plans.output.output_root`).
+Both keep their state in a table folder supplied by the caller (normally under
+:func:`wattframe.plans.output.output_root`) and publish what they wrote in one
+step (:mod:`wattframe.plans.manifest`).
 """
 
 from __future__ import annotations
@@ -12,18 +13,23 @@ from pyspark.sql import functions as F
 from ..config import DailyParams
 from ..operators import daily as D
 from ..operators import regularize as R
-from .output import list_dirs, path_exists, write_table
+from .manifest import current_entry, publish
+from .output import list_dirs, new_run_id, write_table
 
 LOG_COLUMNS = ["unique_id", "dataset", "finished_at"]
 FEATURE_BUCKETS = 64
 
 
+def _published(spark: SparkSession, state_dir: str, table: str, runs: list[str]) -> DataFrame:
+    return spark.read.parquet(*(f"{state_dir}/{table}/run={run}" for run in runs))
+
+
 def done_meters(spark: SparkSession, given_log: DataFrame, state_dir: str, dataset: str) -> DataFrame:
     """Meters of ``dataset`` already finished: in the given log or in this job's own log."""
     logs = given_log.select(*LOG_COLUMNS)
-    own = f"{state_dir}/completed_meters"
-    if path_exists(spark, own):
-        logs = logs.unionByName(spark.read.parquet(own).select(*LOG_COLUMNS))
+    runs = current_entry(spark, state_dir)[1].get("runs", [])
+    if runs:
+        logs = logs.unionByName(_published(spark, state_dir, "completed_meters", runs).select(*LOG_COLUMNS))
     return logs.where(F.col("dataset") == dataset).select("unique_id").distinct()
 
 
@@ -33,101 +39,92 @@ def resume_daily_features(spark: SparkSession, readings: DataFrame, given_log: D
     """Daily features for meters not yet done; appended to the feature table and logged.
 
     Meters listed as done (exact id match) are removed by an anti join right
-    after the scan, before any shuffle of their readings.  New rows are added
-    as a new run folder of ``<state_dir>/daily_features``, newly written
-    meters are appended to ``<state_dir>/completed_meters``.  Returns the rows
-    added by this run.
+    after the scan, before any shuffle of their readings.  The new rows and the
+    log of their meters are written as a run of ``<state_dir>/daily_features`` and
+    of ``<state_dir>/completed_meters``, and count from the moment when the run is
+    published: after a stop anywhere, the next call does all of its meters again.
+    Returns the rows added by this run.
     """
+    number, entry = current_entry(spark, state_dir)
     done = done_meters(spark, given_log, state_dir, dataset)
     todo = readings.join(done, "unique_id", "left_anti")
     features = D.daily_features(R.daily_profiles(todo, params.step_minutes, order_col), params)
-    new_rows = write_table(features, f"{state_dir}/daily_features")
+    run = new_run_id()
+    features.write.parquet(f"{state_dir}/daily_features/run={run}")
+    new_rows = _published(spark, state_dir, "daily_features", [run])
     finished = new_rows.select("unique_id").distinct().select(
         F.col("unique_id").cast("string").alias("unique_id"), F.lit(dataset).alias("dataset"),
         F.localtimestamp().alias("finished_at"))
-    finished.write.mode("append").parquet(f"{state_dir}/completed_meters")
+    finished.write.parquet(f"{state_dir}/completed_meters/run={run}")
+    publish(spark, state_dir, number, {"runs": [*entry.get("runs", []), run]})
     return new_rows
 
 
 def read_resumed_features(spark: SparkSession, state_dir: str) -> DataFrame:
-    """All rows appended so far by :func:`resume_daily_features` (every run)."""
-    return spark.read.parquet(f"{state_dir}/daily_features").drop("run")
+    """All rows appended so far by :func:`resume_daily_features` (every published run)."""
+    return _published(spark, state_dir, "daily_features", current_entry(spark, state_dir)[1]["runs"])
 
 
 def _bucket(col: str = "unique_id") -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(FEATURE_BUCKETS)).cast("int")
 
 
+def _publish_buckets(rows: DataFrame, path: str, after: int, buckets: dict[str, str]) -> DataFrame:
+    """Write ``rows`` with their ``bucket`` as a new run, which from then on holds these buckets."""
+    spark, run = rows.sparkSession, new_run_id()
+    rows.write.partitionBy("bucket").parquet(f"{path}/run={run}")
+    written = [b.removeprefix("bucket=") for b in list_dirs(spark, f"{path}/run={run}") if b.startswith("bucket=")]
+    publish(spark, path, after, {"buckets": buckets | dict.fromkeys(written, run)})
+    return read_feature_table(spark, path)
+
+
 def write_feature_table(features: DataFrame, path: str) -> DataFrame:
-    """Write version 0 of a daily feature table, split into hash buckets of the meter id.
+    """Write a new daily feature table, split into hash buckets of the meter id.
 
-    Layout: ``<path>/bucket=<b>/version=<v>``.  A merge adds new versions of
-    the buckets it changes; the current table is the latest version of every
-    bucket, so nothing is ever overwritten.
+    Layout: ``<path>/run=<run>/bucket=<b>``.  A merge writes the buckets that it
+    changes as a new run; the published entry names the run of every bucket, so
+    nothing is ever overwritten.
     """
-    (features.withColumn("bucket", _bucket()).withColumn("version", F.lit(0)).write.mode("errorifexists")
-     .partitionBy("bucket", "version").parquet(path))
-    return read_feature_table(features.sparkSession, path)
+    return _publish_buckets(features.withColumn("bucket", _bucket()), path, 0, {})
 
 
-def _current_versions(spark: SparkSession, path: str) -> dict[int, int]:
-    current = {}
-    for b in list_dirs(spark, path):
-        if b.startswith("bucket="):
-            versions = [int(v.split("=", 1)[1]) for v in list_dirs(spark, f"{path}/{b}") if v.startswith("version=")]
-            if versions:
-                current[int(b.split("=", 1)[1])] = max(versions)
-    return current
+def _read_buckets(spark: SparkSession, path: str, buckets: dict[str, str]) -> DataFrame:
+    return spark.read.option("basePath", path).parquet(*(f"{path}/run={run}/bucket={b}" for b, run in buckets.items()))
 
 
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
-    """Current rows: the latest version of each bucket (found by listing folders, not by scanning)."""
-    current = _current_versions(spark, path)
-    paths = [f"{path}/bucket={b}/version={v}" for b, v in sorted(current.items())]
-    return spark.read.option("basePath", path).parquet(*paths).drop("bucket", "version")
+    """Current rows of a table written by :func:`write_feature_table`."""
+    return _read_buckets(spark, path, current_entry(spark, path)[1]["buckets"]).drop("bucket", "run")
 
 
 def merge_daily_features(spark: SparkSession, table_path: str, updates: DataFrame) -> DataFrame:
     """Merge ``updates`` into the feature table by (unique_id, date): updates replace or add keys.
 
-    Only the buckets holding an updated meter get a new version, written as
-    the bucket's current rows without the updated keys plus the updates.
+    Only the buckets holding an updated meter are written again, as their current
+    rows without the updated keys plus the updates.  If another merge is published
+    meanwhile, this one fails and changes nothing.
     """
-    current_versions = _current_versions(spark, table_path)
-    upd = updates.withColumn("bucket", _bucket())
-    touched = sorted(r["bucket"] for r in upd.select("bucket").distinct().collect())
-    paths = [f"{table_path}/bucket={b}/version={current_versions[b]}" for b in touched if b in current_versions]
-    keep_cols = [c for c in updates.columns]
-    if paths:
-        current = spark.read.option("basePath", table_path).parquet(*paths).select(*keep_cols, "bucket")
-        kept = current.join(upd.select("unique_id", "date"), ["unique_id", "date"], "left_anti")
-        merged = kept.unionByName(upd)
-    else:
-        merged = upd
-    staged = merged.withColumn("version", F.lit(None).cast("int"))
-    next_version = {b: current_versions.get(b, -1) + 1 for b in touched}
-    mapping = F.create_map(*[x for b, v in next_version.items() for x in (F.lit(b), F.lit(v))]) if touched else None
-    if mapping is not None:
-        staged = staged.withColumn("version", F.element_at(mapping, F.col("bucket")))
-        staged.write.mode("append").partitionBy("bucket", "version").parquet(table_path)
-    return read_feature_table(spark, table_path)
-
-
-def changed_meters(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Meters whose rows differ between two reading sets (by reading_id presence)."""
-    return after.join(before.select("reading_id", "unique_id"), ["reading_id", "unique_id"], "left_anti") \
-        .select("unique_id").distinct()
-
-
-def upsert_daily_features(spark: SparkSession, table_path: str, previous: DataFrame, current: DataFrame,
+    number, entry = current_entry(spark, table_path)
+    merged = write_table(updates.withColumn("bucket", _bucket()), f"{table_path}/_updates")
+    touched = {str(r["bucket"]) for r in merged.select("bucket").distinct().collect()}
+    if not touched:
+        return read_feature_table(spark, table_path)
+    held = {b: run for b, run in entry["buckets"].items() if b in touched}
+    if held:
+        current = _read_buckets(spark, table_path, held).select(*merged.columns)
+        merged = merged.unionByName(current.join(merged.select("unique_id", "date"), ["unique_id", "date"], "left_anti"))
+    return _publish_buckets(merged, table_path, number, entry["buckets"])
+
+
+def upsert_daily_features(spark: SparkSession, table_path: str, arrivals: DataFrame, readings: DataFrame,
                           params: DailyParams = DailyParams()) -> DataFrame:
-    """Recompute features only for meters with new readings and merge them into the table.
+    """Recompute features only for meters with ``arrivals`` and merge them into the table.
 
-    A day's features depend on its meter's neighbouring days (interpolation
-    crosses midnight), so whole meters are recomputed; meters without new rows
-    keep their stored rows, which equal a full recomputation.
+    ``readings`` are all readings, the new arrivals included.  A day's features
+    depend on its meter's neighbouring days (interpolation crosses midnight), so
+    whole meters are recomputed; meters without arrivals keep their stored rows,
+    which equal a full recomputation.
     """
-    affected = changed_meters(previous, current)
-    rows = current.join(affected, "unique_id", "left_semi")
+    rows = readings.join(arrivals.select("unique_id").distinct(), "unique_id", "left_semi")
     updates = D.daily_features(R.daily_profiles(rows, params.step_minutes), params)
     return merge_daily_features(spark, table_path, updates)
