@@ -15,6 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .medians import exact_medians
+
+
 @dataclass(frozen=True)
 class QualityRules:
     """A meter is rejected when any rule holds (thresholds are inclusive)."""
@@ -122,10 +125,8 @@ def weekday_medians(readings: DataFrame, approx_accuracy: int | None = None) ->
     """Median of the non-missing y per meter and weekday (exact unless ``approx_accuracy``)."""
     valid = readings.where(F.col("y").isNotNull()).select("unique_id", weekday(F.col("timestamp")).alias("wd"), "y")
     if approx_accuracy:
-        med = F.percentile_approx("y", 0.5, approx_accuracy)
-    else:
-        med = F.median("y")
-    return valid.groupBy("unique_id", "wd").agg(med.alias("median_y"))
+        return valid.groupBy("unique_id", "wd").agg(F.percentile_approx("y", 0.5, approx_accuracy).alias("median_y"))
+    return exact_medians(valid, ["unique_id", "wd"], "y").withColumnRenamed("median", "median_y")
 
 
 def impute_weekday_median(readings: DataFrame, approx_accuracy: int | None = None) -> DataFrame:

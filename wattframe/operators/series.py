@@ -32,6 +32,7 @@ from ..functions import series_blocks as B
 from ..functions import series_math as M
 from ..functions.decomposition import LAGS, Decomposition, component_sums
 from ..functions.smoothing import Smoothing, carried
+from .medians import exact_medians
 
 SEASONAL_PERIOD = 48
 
@@ -185,21 +186,22 @@ def block_features(z: DataFrame, period: int = SEASONAL_PERIOD) -> DataFrame:
     defined = z.where(F.col("z").isNotNull()).select("unique_id", "t", "z")
     consts = defined.groupBy("unique_id").agg(
         F.count(F.lit(1)).alias("n"), F.avg("z").alias("zbar"), F.min("z").alias("zmin"),
-        F.max("z").alias("zmax"), F.median("z").alias("med"))
+        F.max("z").alias("zmax"))
     n_max = consts.agg(F.max("n")).first()[0] or 0
     lags = B.max_lag(int(n_max), period)
     halo = lags + 3
     own = defined.withColumn("block", F.floor((F.col("t") - 1) / size)).withColumn("halo", F.lit(False))
     before = defined.where(F.pmod(F.col("t") - 1, F.lit(size)) >= size - halo) \
         .withColumn("block", F.floor((F.col("t") - 1) / size) + 1).withColumn("halo", F.lit(True))
-    rows = own.unionByName(before).join(consts.select("unique_id", "med", "zmin", "zmax", "zbar"), "unique_id")
+    rows = own.unionByName(before).join(consts.select("unique_id", "zmin", "zmax", "zbar"), "unique_id") \
+        .join(exact_medians(defined, ["unique_id"], "z"), "unique_id")
     schema = _block_schema(lags)
 
     def per_block(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("t")
         first = pdf.iloc[0]
         part = B.block_partials(pdf["t"].to_numpy(), pdf["z"].to_numpy(dtype="float64"),
-                                pdf["halo"].to_numpy(dtype=bool), float(first["med"]), float(first["zmin"]),
+                                pdf["halo"].to_numpy(dtype=bool), float(first["median"]), float(first["zmin"]),
                                 float(first["zmax"]), float(first["zbar"]), lags)
         if part["n"] == 0:
             return pd.DataFrame(columns=[f.name for f in schema.fields])
