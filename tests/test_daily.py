@@ -176,11 +176,9 @@ def test_other_sources_match_brute_force(spark, data_root, dataset):
     data_dir = f"{data_root}/sf0.01"
     adapted = canonical_source(spark, data_dir, dataset).select("unique_id", "timestamp", "y", "seq")
     pdf = adapted.toPandas()
-    pdf["order"] = [s["row"] for s in pdf["seq"]]
-    pdf = pdf.drop(columns=["seq"])
     pdf["y"] = pdf["y"].astype("float64")
     assert len(pdf) <= pq.ParquetFile(f"{data_dir}/{table}.parquet").metadata.num_rows
-    want = brute.profiles(pdf, step, order_col="order")
+    want = brute.profiles(pdf, step, order_col="seq")
     feats = daily_jobs.source_daily_features(spark, data_dir, dataset)
     got = {(r.unique_id, r.date): r.asDict() for r in feats.collect()}
     assert set(got) == set(want)

@@ -60,6 +60,22 @@ def test_file_order_decides_first_delivery(spark):
     assert dedupe_readings(adapted, "seq").first().y == 5.0
 
 
+def test_earlier_files_come_first_in_one_number(spark):
+    from wattframe.operators.regularize import dedupe_readings
+
+    folder = tempfile.mkdtemp(prefix="run-") + "/read ings%20é"
+    for part, first in (("p=2", 30.0), ("p=10", 20.0), ("p=1", 10.0)):
+        rows = [(f"b{k % 3}", datetime(2023, 1, 1), first + k) for k in range(6)]
+        spark.createDataFrame(rows, "unique_id string, ds timestamp_ntz, y double").coalesce(1).write.parquet(f"{folder}/{part}")
+    adapted = S.adapt_building_hourly(S.read_table(spark, folder, "building_hourly", file_order=True))
+    assert adapted.schema["seq"].dataType.typeName() == "long"
+    ordered = [r.y for r in adapted.orderBy("seq").collect()]
+    assert ordered == [first + k for first in (10.0, 20.0, 30.0) for k in range(6)]
+    kept = dedupe_readings(adapted, "seq")
+    assert sorted(r.y for r in kept.collect()) == [10.0, 11.0, 12.0]
+    assert "SortAggregate" not in kept._jdf.queryExecution().toString()
+
+
 def test_ingest_quarantines_bad_lines(spark):
     base = tempfile.mkdtemp(prefix="run-")
     header = ";".join(f.name for f in S.INTERVAL_EXPORT_SCHEMA.fields)

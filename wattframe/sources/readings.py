@@ -120,17 +120,36 @@ def validate_schema(actual: T.StructType, declared: T.StructType, table: str) ->
             )
 
 
+#: Bits of a position that count rows within a file; the others number up to eight million files.
+ROW_BITS = 40
+#: Files whose paths are sent to every task; more are left to the planner, which knows their size.
+BROADCAST_FILES = 100_000
+
+
+def file_positions(df: DataFrame) -> DataFrame:
+    """Add ``seq``, which rises with the files of ``df`` in order of their paths, and within a file with its rows."""
+    # local paths are listed with three slashes, and named with one where they are read
+    files = sorted(f.replace("file:///", "file:/", 1) for f in df.inputFiles())
+    row = F.col("_metadata.row_index")
+    if len(files) < 2:
+        return df.withColumn("seq", row)
+    numbers = df.sparkSession.createDataFrame(list(enumerate(files)), "_number long, _listed string")
+    if len(files) <= BROADCAST_FILES:
+        numbers = F.broadcast(numbers)
+    placed = df.withColumns({"_file": F.col("_metadata.file_path"), "_row": row})
+    known = F.when(F.col("_number").isNull(), F.raise_error(F.concat(F.lit("unlisted file "), "_file")).cast("long"))
+    seq = F.shiftleft(F.coalesce(F.col("_number"), known), ROW_BITS) + F.col("_row")
+    return placed.join(numbers, F.col("_file") == F.col("_listed"), "left").select(*df.columns, seq.alias("seq"))
+
+
 def read_table(spark: SparkSession, path: str, table: str, file_order: bool = False,
                validate: bool = True) -> DataFrame:
-    """Read a source table with its declared schema; optionally add ``seq`` (file position)."""
+    """Read a source table with its declared schema; optionally add ``seq`` (:func:`file_positions`)."""
     schema = SCHEMAS[table]
     if validate:
         validate_schema(spark.read.parquet(path).schema, schema, table)
     df = spark.read.schema(schema).parquet(path)
-    if file_order:
-        df = df.withColumn("seq", F.struct(F.col("_metadata.file_path").alias("file"),
-                                           F.col("_metadata.row_index").alias("row")))
-    return df
+    return file_positions(df) if file_order else df
 
 
 def read_source(spark: SparkSession, data_dir: str, table: str, file_order: bool = False) -> DataFrame:
