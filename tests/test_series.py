@@ -167,6 +167,12 @@ def test_blockwise_smoothing_equals_the_fit_in_one_piece(mixed_series, period):
     assert got == {u: w for u, w in want.items() if w[0] is not None}
 
 
+@pytest.mark.parametrize("period", [0, 24, 48, 96])
+def test_carried_states_take_no_more_room_than_readings(period):
+    fit = Smoothing(20 if period else 100, period)
+    assert (2 + period) * len(fit.points()[0]) <= fit.size < 10**6
+
+
 def test_hurst_over_prefixes_equals_the_fit_in_one_piece(mixed_series, monkeypatch):
     monkeypatch.setattr(X, "SUM_BLOCK", 32)
     z, series = mixed_series

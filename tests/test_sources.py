@@ -116,6 +116,11 @@ def test_feature_export_round_trip(spark):
     assert folders == ["unique_id=m1", "unique_id=m2"]
     back = spark.read.option("header", True).csv(os.path.join(base, "csv"))
     assert "index" not in back.columns and back.count() == 2
+    # rows of a meter that come from many tasks still make one file
+    days = F.explode(F.transform(F.sequence(F.lit(0), F.lit(39)), lambda k: F.date_add("date", k)))
+    export_features_csv(df.withColumn("date", days).repartition(5), os.path.join(base, "many"))
+    parts = [len([f for f in files if f.endswith(".csv")]) for _, _, files in os.walk(os.path.join(base, "many")) if files]
+    assert [p for p in parts if p] == [1, 1]
 
 
 def test_export_quarantine_keeps_the_line_as_delivered(spark, tmp_path):

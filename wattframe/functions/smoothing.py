@@ -14,23 +14,28 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Positions of a block, but for rounding to whole seasons.
+#: Least positions of a block, but for rounding to whole seasons.
 BLOCK = 32_768
 
 
 @dataclass(frozen=True)
 class Smoothing:
-    """Additive trend, and an additive season if ``period`` is given; weights are 1/steps, 2/steps, ... below 1."""
+    """Additive trend, and an additive season if ``period`` is given; weights are 1/steps, 2/steps, ... below 1.
+
+    Without a given ``block`` length, a block has at least as many positions as
+    its state has numbers, so that carried states take no more room than readings.
+    """
 
     steps: int
     period: int = 0
-    block: int = BLOCK
+    block: int = 0
 
     @property
     def size(self) -> int:
         """Positions of a block: whole seasons, and at least what the start values need."""
         season = max(self.period, 1)
-        return season * max(3, self.block // season)
+        state = (2 + self.period) * (self.steps - 1) ** self.weights
+        return season * max(3, -(-(self.block or max(BLOCK, state)) // season))
 
     @property
     def weights(self) -> int:

@@ -29,13 +29,14 @@ def features_as_text(features: DataFrame) -> DataFrame:
 
 
 def export_features_csv(features: DataFrame, path: str) -> DataFrame:
-    """Write features as comma-separated text with a header, one folder per meter, into a new ``path``.
+    """Write features as comma-separated text with a header, one folder and file per meter, into a new ``path``.
 
+    Rows are dealt by meter first, so that the files do not grow with the number of tasks.
     Returns the exported rows (arrays as text).  NULL is written as an empty
     field and an empty string as a quoted empty field, so both survive a read.
     """
     out = features_as_text(features)
-    (out.write.mode("errorifexists").partitionBy("unique_id").option("header", True)
+    (out.repartition("unique_id").write.mode("errorifexists").partitionBy("unique_id").option("header", True)
      .option("nullValue", "").option("emptyValue", '""').csv(path))
     return out
 
