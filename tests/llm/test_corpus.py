@@ -84,6 +84,34 @@ def test_masking_replaces_confirmed_spans_only(spark):
     assert got == "iban <IBAN>, GB83 WEST 1234 5698 7654 32 and token = <SECRET>"
 
 
+def test_texts_with_very_many_addresses(spark):
+    # addresses made up for the test
+    text = "".join(f"mail a{i}@example.org, é " for i in range(50_000))
+    rows = personal_data.with_personal_spans(spark.createDataFrame([(text,)], "text string"))
+    row = rows.select("*", personal_data.masked(F.col("text"), F.col("personal_spans")).alias("masked")).first()
+    assert [(s.start, s.end) for s in row.personal_spans] == [m.span() for m in re.finditer(r"a[0-9]+@example\.org", text)]
+    assert {s.score for s in row.personal_spans} == {1.0}
+    assert row.masked == "mail <EMAIL>, é " * 50_000
+
+
+def test_long_secrets_are_found(spark):
+    # a key made up for the test
+    row = personal_data.with_personal_spans(spark.createDataFrame([("key " + "ab12" * 100,)], "text string")).first()
+    assert [(s.kind, s.start, s.end) for s in row.personal_spans] == [("secret", 4, 404)]
+
+
+def test_quality_verdicts_can_be_filtered(spark, data_root):
+    judged = quality_rules.document_quality(spark, os.path.join(data_root, "sf0.001"))
+    rows = judged.collect()
+    for column in ("kept", "base_failed"):
+        assert judged.where(column).count() == sum(r[column] for r in rows)
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect()}
+    for r in rows:
+        assert r.n_symbols == len(re.findall(r"[#*$%&|<>]", texts[r.doc_id]))
+        assert r.base_failed == (r.n_words < 10 or 100 * r.n_repeat_words > 20 * r.n_words)
+        assert r.kept == (not r.broken_rules) and not (r.kept and r.base_failed)
+
+
 def test_quality_measures_equal_brute_force(docs):
     for r in quality_rules.with_measures(docs).collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", r.text or "")
@@ -174,6 +202,22 @@ def test_passages_with_half_a_hash_in_common_are_kept(spark):
     assert [r.n_removed for r in substring_dedup.without_repeats(docs).collect()] == [0, 0]
 
 
+def test_rows_delivered_twice_lose_no_text(spark, docs):
+    twice = docs.union(docs.where("doc_id % 3 = 0")).repartition(3)
+    got = {(r.doc_id, r.n_removed, r.kept_text) for r in substring_dedup.without_repeats(twice).collect()}
+    assert got == {(r.doc_id, r.n_removed, r.kept_text) for r in substring_dedup.without_repeats(docs).collect()}
+    one_text = spark.createDataFrame([(5, " ".join(map(str, range(60))))] * 2, "doc_id long, text string")
+    assert [r.n_removed for r in substring_dedup.without_repeats(one_text.coalesce(1)).collect()] == [0, 0]
+
+
+def test_leaks_in_repeated_rows_and_unspaced_scripts(spark):
+    texts = ["one two three four five six seven eight nine ten", "河边的老石屋旁边有一座绿色的小山", "short"]
+    docs = spark.createDataFrame([(i, f"Before, {t}. After") for i, t in enumerate(texts)] * 2, "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(texts)) * 2, "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.n_tiles, r.coverage) for r in decontamination.leaked_items(docs, items).collect()}
+    assert found == {(0, 0): (1, 1.0), (1, 1): (1, 1.0)}
+
+
 def test_leaks_are_found_in_any_order_and_case(spark):
     item = "What is the name of the long river that runs past the old stone house near the green hill"
     first, second = item[: item.index(" that")], item[item.index("that") :]

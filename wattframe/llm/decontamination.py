@@ -28,7 +28,10 @@ SEED_TOKENS = 5
 MIN_COVERAGE = 0.8
 #: Up to this many seeds of items are sent to every task; more are joined by a shuffle.
 BROADCAST_SEEDS = 1_000_000
-_TOKEN = re.compile(r"[^\W_]+")
+#: Scripts written without spaces between words: Thai to Khmer, kana and Chinese characters.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+#: A run of letters and digits, or one character of an unspaced script.
+_TOKEN = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -72,9 +75,9 @@ def seeds_of(texts: DataFrame, id_col: str, text_col: str, size: int = SEED_TOKE
 
 
 def tiles(doc_at: np.ndarray, item_at: np.ndarray, size: int) -> list[tuple[int, int, int]]:
-    """Greedy tiles (document position, item position, tokens) from the positions of matching seeds."""
-    order = np.lexsort((item_at, doc_at - item_at))
-    doc_at, item_at = doc_at[order], item_at[order]
+    """Greedy tiles (document position, item position, tokens) from the positions of matching seeds, repeats included."""
+    away, item_at = np.unique(np.column_stack([doc_at - item_at, item_at]), axis=0).T
+    doc_at = away + item_at
     step = (np.diff(item_at) == 1) & (np.diff(doc_at) == 1)
     first = np.flatnonzero(np.append(True, ~step))
     lengths = np.diff(np.append(first, len(doc_at))) + size - 1

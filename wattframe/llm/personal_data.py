@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattframe.functions.arrays import let
 from wattframe.llm.shared import read_documents
 
 MIN_SCORE = 0.5
@@ -98,30 +99,62 @@ KINDS = (
         "iban|account|bank",
         passes_mod_97,
     ),
-    Kind("secret", r"(?<![A-Za-z0-9])[0-9a-fA-F]{32,128}(?![A-Za-z0-9])", 0.3, "token|key|secret|password"),
+    Kind("secret", r"(?<![A-Za-z0-9])[0-9a-fA-F]{32,}+(?![A-Za-z0-9])", 0.3, "token|key|secret|password"),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
-def _spans_of(text: Column, rank: int, kind: Kind) -> Column:
+#: Code points of a block of text, and elements that are combined at once.
+_BLOCK = 1024
+_COMBINED = 64
+
+
+def _blocks(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), F.lit(0))
+
+
+def _cut(blocks: Column, start: Column, end: Column) -> Column:
+    """The text from ``start`` to ``end``, without a search for them from the start of the text."""
+    first = F.floor(start / _BLOCK).cast("int")
+    held = F.slice(blocks, first + 1, F.floor(end / _BLOCK).cast("int") - first + 1)
+    return F.substring(F.array_join(held, ""), start - first * _BLOCK + 1, end - start)
+
+
+def _before(values: Column, combine, start: int) -> Column:
+    """For each of the ``values`` (at least one), all values before it combined with ``start``.
+
+    Values are combined in blocks, and the blocks in blocks of their own: a fold
+    with a list as its state would copy the list at every step.
+    """
+    fold = lambda array, first, n: F.aggregate(F.slice(array, first + 1, n), F.lit(start), combine)
+    n_blocks = lambda array: F.floor((F.size(array) - 1) / _COMBINED).cast("int")
+    block = lambda i: F.floor(i / _COMBINED).cast("int")
+    blocks_of = lambda array: F.transform(F.sequence(F.lit(0), n_blocks(array)), lambda k: fold(array, k * _COMBINED, F.lit(_COMBINED)))
+
+    def at(i: Column, blocks: Column, wider: Column) -> Column:
+        whole = combine(fold(wider, F.lit(0), block(block(i))), fold(blocks, block(block(i)) * _COMBINED, block(i) % _COMBINED))
+        return combine(whole, fold(values, block(i) * _COMBINED, i % _COMBINED))
+
+    return let(blocks_of(values), lambda b: let(blocks_of(b), lambda w: F.transform(values, lambda _, i: at(i, b, w))))
+
+
+def _spans_of(text: Column, blocks: Column, rank: int, kind: Kind) -> Column:
     """Spans of one kind, in order: an array of start, rank, end, kind and score; empty without a match."""
-    pieces = F.split(F.regexp_replace(text, kind.pattern, f"{_OPEN}$0{_CLOSE}"), f"[{_OPEN}{_CLOSE}]")
-    empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    # every other piece is a match
+    split = F.split(F.regexp_replace(text, kind.pattern, f"{_OPEN}$0{_CLOSE}"), f"[{_OPEN}{_CLOSE}]")
 
-    def add(state: Column, piece: Column, is_match: Column) -> Column:
-        end = state["at"] + F.length(piece)
-        span = F.struct(state["at"].alias("start"), end.alias("end"), piece.alias("value"))
-        found = F.when(is_match, F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.alias("at"), (~is_match).alias("inside"), found.alias("found"))
+    def matches(pieces: Column, starts: Column) -> Column:
+        place = lambda p, at: F.struct(at.alias("start"), (at + F.length(p)).alias("end"), p.alias("value"))
+        return F.filter(F.zip_with(pieces, starts, place), lambda _, i: i % 2 == 1)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), empty.alias("found"))
-    found = F.aggregate(pieces, start, lambda s, p: add(s, p, s["inside"]), lambda s: s["found"])
+    starts = lambda pieces: let(F.transform(pieces, F.length), lambda n: _before(n, lambda a, b: a + b, 0))
+    found = let(split, lambda pieces: matches(pieces, starts(pieces)))
     if kind.confirmed:
         found = F.filter(found, lambda s: kind.confirmed(s["value"]))
 
     def scored(s: Column) -> Column:
         from_ = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-        before = F.lower(F.substring(text, from_ + 1, s["start"] - from_))
+        before = F.lower(_cut(blocks, from_, s["start"]))
         bonus = F.when(before.rlike(rf"\b(?:{kind.context})"), CONTEXT_SCORE).otherwise(0.0)
         return F.struct(
             s["start"].alias("start"),
@@ -145,7 +178,8 @@ def personal_spans(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     marked = text.contains(_OPEN) | text.contains(_CLOSE)
     text = F.when(marked, F.translate(text, _OPEN + _CLOSE, _OTHER * 2)).otherwise(text)
-    return F.sort_array(F.concat(*(_spans_of(text, rank, kind) for rank, kind in enumerate(KINDS))))
+    found = lambda t: let(_blocks(t), lambda b: F.concat(*(_spans_of(t, b, rank, kind) for rank, kind in enumerate(KINDS))))
+    return F.sort_array(let(text, found))
 
 
 def with_personal_spans(docs: DataFrame, text_col: str = "text", out: str = "personal_spans") -> DataFrame:
@@ -155,19 +189,16 @@ def with_personal_spans(docs: DataFrame, text_col: str = "text", out: str = "per
 def masked(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind in angle brackets; an overlapping span is taken in by the first."""
 
-    def put(state: Column, s: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        more = F.concat(state["out"], between, F.lit("<"), F.upper(s["kind"]), F.lit(">"))
-        return F.struct(
-            F.greatest(state["at"], s["end"]).alias("at"),
-            F.when(s["start"] >= state["at"], more).otherwise(state["out"]).alias("out"),
-        )
+    def joined(blocks: Column, spans: Column, ends: Column) -> Column:
+        name = lambda s: F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">"))
+        replaced = F.zip_with(spans, ends, lambda s, at: F.when(s["start"] >= at, F.concat(_cut(blocks, at, s["start"]), name(s))))
+        rest = _cut(blocks, F.array_max(F.transform(spans, lambda s: s["end"])), F.length(text))
+        return F.concat(F.array_join(replaced, ""), rest)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = F.aggregate(
-        spans, start, put, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))
-    )
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    # where the text goes on after all spans before each one
+    ends = lambda spans: let(F.transform(spans, lambda s: s["end"]), lambda e: _before(e, lambda a, b: F.greatest(a, b), 0))
+    whole = let(_blocks(text), lambda b: let(spans, lambda s: joined(b, s, ends(s))))
+    return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 
 def _of_kinds(spans: Column, *kinds: str) -> Column:

@@ -117,7 +117,9 @@ def with_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         },
     )
     measured = reduce(lambda df, columns: df.withColumns(columns), steps, docs)
-    return measured.drop("_words", "_lines", "_windows", "_placed", "_repeated")
+    # filters on rows of a generator are not moved below it, where they would repeat every expression they use
+    measures = [name for columns in steps for name in columns if not name.startswith("_")]
+    return measured.select(*(F.col(c) for c in docs.columns), F.inline(F.array(F.struct(*measures))))
 
 
 def failed_rules(rules: tuple[Rule, ...]) -> Column:

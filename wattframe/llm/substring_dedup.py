@@ -82,8 +82,11 @@ def _compare(docs: list[tuple[int, np.ndarray]], size: int) -> pa.RecordBatch |
         return None
     doc, start, full, anchor, at = map(np.concatenate, zip(*parts, strict=True))
     order = np.lexsort((start, doc, full))
-    again = np.zeros(len(full), bool)
-    again[order[1:]] = full[order[1:]] == full[order[:-1]]
+    leads = np.append(True, full[order[1:]] != full[order[:-1]])
+    first = order[np.maximum.accumulate(np.where(leads, np.arange(len(order)), 0))]
+    again = np.empty(len(full), bool)
+    # a row that is delivered twice does not repeat itself
+    again[order] = (doc[order] != doc[first]) | (start[order] != start[first])
     # neighbours that share their anchor, or are settled alike, make one row
     joined = (doc[1:] == doc[:-1]) & (start[1:] == start[:-1] + 1) & (again[1:] == again[:-1]) & (again[1:] | (at[1:] == at[:-1]))
     first, n = _runs(np.append(True, ~joined))
@@ -155,7 +158,7 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """Runs (``doc``, ``start``, ``n``) of windows whose words also start earlier.
 
     Earlier is a smaller ``doc``, or the same one and a smaller start; ``docs``
-    has unique longs or nulls in ``doc`` and UTF-8 bytes in ``text``.
+    has longs or nulls in ``doc``, one text for each, and UTF-8 bytes in ``text``.
     """
     ship_package(docs.sparkSession)
     windows = docs.where("doc IS NOT NULL").select("doc", "text").mapInArrow(_compared(size), _FOUND)
@@ -165,7 +168,8 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     met = windows.withColumn("others", F.count("*").over(Window.partitionBy("anchor"))).where("settled OR others > 1")
     compared = with_runs(docs, met, "start", "n", "settled").mapInArrow(_extended(size), _EXTENDED)
     compared = compared.select(F.coalesce("first", F.xxhash64("doc")).alias("first"), "second", "doc", "start", "n")
-    rank = F.row_number().over(Window.partitionBy("first", "second").orderBy("doc", "start"))
+    # rows delivered twice share a rank
+    rank = F.dense_rank().over(Window.partitionBy("first", "second").orderBy("doc", "start"))
     return compared.withColumn("rank", rank).where("second IS NULL OR rank > 1").select("doc", "start", "n")
 
 
@@ -206,8 +210,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """One row per document: ``id_col``, ``n_words``, ``n_removed`` and ``kept_text``.
 
     A word is removed if a window of ``size`` words covers it whose words also
-    start earlier in the corpus.  Null texts have no words.  Ids must be unique
-    longs; a document without an id is kept whole and compared with no other.
+    start earlier in the corpus.  Null texts have no words.  Ids are longs, one for
+    each text; rows delivered twice count as one document and give the same result
+    twice.  A document without an id is kept whole and compared with no other.
     """
     rows = docs.select(F.col(id_col).alias("doc"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     kept = F.arrow_udf(_kept(size), "n_words long, n_removed long, kept_text string")("text", "runs")
