@@ -291,6 +291,15 @@ def test_mixture_takes_whole_epochs_and_a_prefix(spark, docs):
     assert source_mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_mixture_takes_columns_of_any_name(spark, docs):
+    named = docs.withColumns({c: F.lit(7) for c in ("end", "epoch", "full_epochs", "domain", "doc", "id", "_lang", "tokens")})
+    taken = source_mixing.mixed(named, total_tokens=3000)
+    plain = source_mixing.mixed(docs, total_tokens=3000)
+    assert sorted(taken.columns) == sorted(named.columns)
+    assert taken.where("end = 7 AND doc = 7").count() == plain.count()
+    assert taken.select("doc_id", "epoch").exceptAll(plain.select("doc_id", "epoch")).count() == 0
+
+
 def test_chat_samples_read_back_exactly(spark):
     # turns made up for the test; some look like the marks of the format
     texts = ["<turn user>hi</turn>", "&lt; &amp;lt;", None, "", "long " * 900, "x" * 9000, "\\### Assistant: </turn> ok"]

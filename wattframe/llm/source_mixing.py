@@ -90,7 +90,7 @@ def mixed(
     source's documents exceed its budget by none.  Null languages and sources
     are families of their own.  Texts without words are taken with the full
     epochs only, or with the prefix that they fall in.  Rows that repeat an id
-    are taken together.
+    are taken together.  A column ``epoch`` of ``docs`` is replaced.
     """
     named = {"domain": source_domain(), "lang": F.coalesce("lang", F.lit("")), "source": F.coalesce("source", F.lit(""))}
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -123,10 +123,13 @@ def mixed(
     )
     ends = inside.groupBy(*LEVELS).agg(F.min(F.when(F.col("until") > F.col("rest"), F.col("place"))).alias("end"))
     cuts = stored(plan.join(ends, list(LEVELS), "left").select(*(F.col(c).alias(f"_{c}") for c in LEVELS), "full_epochs", "end"), "source_cuts")
-    keyed = docs.join(cuts, [c == F.col(f"_{k}") for k, c in named.items()])
-    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "full_epochs", F.col(id_col)), 1)
+    # the documents' own columns are kept apart, whatever their names
+    kept = [c for c in docs.columns if c != "epoch"]
+    keyed = docs.select(F.struct(*kept).alias("doc"), F.col(id_col).alias("id"), *(c.alias(k) for k, c in named.items()))
+    keyed = keyed.join(cuts, [F.col(k) == F.col(f"_{k}") for k in LEVELS])
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "full_epochs", "id"), 1)
     epochs = F.col("full_epochs") + F.when(place < F.col("end"), 1).otherwise(0)
-    return keyed.where(epochs > 0).select(*docs.columns, F.explode(F.sequence(F.lit(1), epochs)).alias("epoch"))
+    return keyed.where(epochs > 0).select("doc.*", F.explode(F.sequence(F.lit(1), epochs)).alias("epoch"))
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
