@@ -61,6 +61,33 @@ def test_segment_load_takes_the_entry_in_force(spark, register):
     }
 
 
+def test_regional_peaks_equal_a_plain_loop(spark, sf001):
+    from collections import defaultdict
+
+    from wattframe.plans.fleet_jobs import regional_peak_demand_job
+    from wattframe.sources.readings import read_meter_readings
+
+    rows = R.interpolate_gaps(read_meter_readings(spark, sf001)).where("y IS NOT NULL").toPandas()
+    entries = defaultdict(list)
+    for e in spark.read.parquet(f"{sf001}/meter_register.parquet").collect():
+        entries[e.unique_id].append((e.valid_from, e.entry_id, e.region))
+    loads, own = defaultdict(lambda: defaultdict(list)), defaultdict(dict)
+    regions = {}
+    for uid, at, day, y in zip(rows["unique_id"], rows["timestamp"], rows["date"], rows["y"], strict=True):
+        if (uid, day) not in regions:
+            regions[uid, day] = max((e for e in entries[uid] if e[0] <= day), key=lambda e: e[:2], default=(None,))[-1]
+        key = regions[uid, day], day.replace(day=1)
+        loads[key][at].append(y)
+        own[key][uid] = max(y, own[key].get(uid, y))
+    got = {(r.region, r.month): r for r in regional_peak_demand_job(spark, sf001).collect()}
+    assert set(got) == set(loads)
+    for key, r in got.items():
+        highest = max(map(sum, loads[key].values()))
+        assert r.peak_kwh == pytest.approx(highest) and sum(loads[key][r.peak_at]) == pytest.approx(highest)
+        assert r.meters == len(loads[key][r.peak_at]) and r.own_peaks_kwh == pytest.approx(sum(own[key].values()))
+        assert r.coincidence is None or r.coincidence == pytest.approx(r.peak_kwh / r.own_peaks_kwh)
+
+
 @pytest.mark.parametrize("kinds", [0, 2, 9])
 def test_clusters_are_numbered_and_nearest(spark, kinds):
     # nine kinds of day: three groups of three that differ little

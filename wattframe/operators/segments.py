@@ -30,6 +30,17 @@ def entry_periods(register: DataFrame) -> DataFrame:
     return entries.select("unique_id", "valid_from", until.alias("until"), "entry.*")
 
 
+def with_entry_in_force(rows: DataFrame, register: DataFrame) -> DataFrame:
+    """``rows`` with what the register says of their meter on their ``date``; NULL without an entry."""
+    periods = entry_periods(register).withColumnRenamed("unique_id", "entry_of")
+    in_force = (
+        (F.col("unique_id") == F.col("entry_of"))
+        & (F.col("date") >= F.col("valid_from"))
+        & (F.col("until").isNull() | (F.col("date") < F.col("until")))
+    )
+    return rows.join(periods, in_force, "left").select(*rows.columns, *DIMENSIONS)
+
+
 def segment_quality(metrics: DataFrame, register: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Meters, rows, missing and zero shares and rejected meters per value of each dimension.
 
@@ -60,15 +71,9 @@ def segment_load(features: DataFrame, profiles: DataFrame, register: DataFrame,
     means = ["load_mean", "business_sum", "nonbusiness_sum", "peak_count"]
     days = features.select("unique_id", "date", *means).unionByName(
         profiles.select("unique_id", "date", "v"), allowMissingColumns=True)
-    periods = entry_periods(register).withColumnRenamed("unique_id", "entry_of")
-    in_force = (
-        (F.col("unique_id") == F.col("entry_of"))
-        & (F.col("date") >= F.col("valid_from"))
-        & (F.col("until").isNull() | (F.col("date") < F.col("until")))
-    )
     has_peak = F.when(F.col("peak_count").isNotNull(), (F.col("peak_count") > 0).cast("double"))
     return (
-        days.join(periods, in_force, "left")
+        with_entry_in_force(days, register)
         .groupBy(F.trunc("date", "month").alias("month"), *DIMENSIONS)
         .agg(
             F.countDistinct("unique_id").alias("meters"),
@@ -78,3 +83,28 @@ def segment_load(features: DataFrame, profiles: DataFrame, register: DataFrame,
             F.array(*[F.avg(F.get("v", F.lit(i))) for i in range(slots)]).alias("profile"),
         )
     )
+
+
+def regional_peaks(rows: DataFrame) -> DataFrame:
+    """Per region and month: when its meters together drew most, and how far their own peaks coincide with that.
+
+    ``rows`` has ``region``, ``unique_id``, ``timestamp`` and ``y``.  The earliest of
+    several equal peaks counts.  ``coincidence`` is the share of the common peak in
+    the sum of the meters' own ones.
+    """
+    keyed = rows.where("y IS NOT NULL").withColumn("month", F.trunc("timestamp", "month"))
+    loads = keyed.groupBy("region", "month", "timestamp").agg(F.sum("y").alias("load"), F.count("*").alias("meters"))
+    highest = F.min_by(F.struct("timestamp", "load", "meters"), F.struct(-F.col("load"), "timestamp"))
+    peaks = loads.groupBy("region", "month").agg(highest.alias("peak"))
+    own = keyed.groupBy("region", "month", "unique_id").agg(F.max("y").alias("y")).groupBy("region", "month").agg(F.sum("y").alias("own"))
+    own = own.withColumnsRenamed({"region": "own_region", "month": "own_month"})
+    same = F.col("region").eqNullSafe(F.col("own_region")) & (F.col("month") == F.col("own_month"))
+    return peaks.join(own, same).select(
+        "region",
+        "month",
+        F.col("peak.timestamp").alias("peak_at"),
+        F.col("peak.load").alias("peak_kwh"),
+        F.col("peak.meters").alias("meters"),
+        F.col("own").alias("own_peaks_kwh"),
+        F.try_divide("peak.load", "own").alias("coincidence"),
+    )

@@ -35,6 +35,14 @@ def segment_load_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.segment_load(features, profiles, _register(spark, data_dir), READINGS.slots)
 
 
+def regional_peak_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly peak demand of each supply region, from readings without one-slot gaps; these are stored with their region."""
+    readings = R.interpolate_gaps(read_meter_readings(spark, data_dir), READINGS.step_minutes)
+    placed = S.with_entry_in_force(readings.where("y IS NOT NULL"), _register(spark, data_dir))
+    stored = write_table(placed.select("region", "unique_id", "timestamp", "y"), table_location(spark, "regional_load/readings"))
+    return write_table(S.regional_peaks(stored), table_location(spark, "regional_load/peaks"))
+
+
 def cluster_load_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's cluster; the clusters' centres and sizes are written as a table of their own."""
     shapes = write_table(C.load_shapes(readings_profiles(spark, data_dir), READINGS.slots),
