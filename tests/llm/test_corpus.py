@@ -269,6 +269,17 @@ def test_no_letters_or_no_labels_is_undetermined(spark, docs):
     assert rows.select(language_id.predicted_language(spark, "text", none).alias("x")).where("x.lang_pred <> 'und'").count() == 0
 
 
+def test_long_texts_have_the_trigrams_of_their_stretches(monkeypatch):
+    text = "The old house, 12 rivers " * 40
+    whole = np.concatenate(list(language_id.trigrams(text)))
+    for size in (1, 7, 64):
+        monkeypatch.setattr(language_id, "_STRETCH", size)
+        assert (np.concatenate(list(language_id.trigrams(text))) == whole).all()
+    letters = "".join(c if c.isalpha() else " " for c in f" {text.lower()} ")
+    packed = [sum(ord(c) << s for c, s in zip(letters[i - 1 : i + 2], (42, 21, 0))) for i in range(1, len(letters) - 1) if letters[i] != " "]
+    assert whole.tolist() == packed
+
+
 def test_budgets_go_to_siblings_first(spark):
     leaves = spark.createDataFrame(
         [("crawl", "en", "a", 1000), ("crawl", "en", "b", 10), ("curated", "en", "c", 100), ("curated", "de", "d", 20)],
@@ -317,12 +328,28 @@ def test_chat_samples_read_back_exactly(spark):
     assert samples and all(s.formatted.startswith("<turn system>") for s in samples)
 
 
+def test_answers_keep_their_question(spark):
+    # turns made up for the test: questions longer than a whole span, with and without counted tokens
+    turns = [(1, i, ["user", "assistant"][i % 2], f"{i} " + "x" * (9000 if i in (2, 6) else 50), n) for i in range(9) for n in [[None, 2000][i == 4]]]
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string, counted long")
+    for tokens, longest in ((None, (2, 6)), ("counted", (2, 4, 6))):
+        samples = chat_format.chat_samples(rows, tokens=tokens).orderBy("sample").collect()
+        assert [s.sample for s in samples] == list(range(len(longest) + 1))
+        for s in samples:
+            for start, _ in s.loss:
+                answer = int(s.formatted[start:].split()[0])
+                assert f"<turn user>{answer - 1} " in s.formatted
+
+
 def test_operators_take_empty_tables(spark, docs):
     none = docs.limit(0)
     assert simhash_dedup.near_duplicate_groups(none).count() == 0
     assert substring_dedup.without_repeats(none).count() == 0
     assert license_scan.license_matches(none).count() == 0
     assert decontamination.leaked_items(none, docs.withColumnRenamed("doc_id", "item_id")).count() == 0
+    assert none.select(personal_data.personal_spans(F.col("text"))).count() == 0
+    turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert chat_format.conversation_digests(turns).count() == 0
 
 
 def test_tiles_do_not_overlap():

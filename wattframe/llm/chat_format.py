@@ -36,8 +36,15 @@ def unescaped(text: Column) -> Column:
     return text
 
 
+def estimated_tokens(text: Column) -> Column:
+    return F.ceil(F.length(text) / CHARS_PER_TOKEN)
+
+
 def chat_samples(
-    conversations: DataFrame, span_tokens: int = SPAN_TOKENS, history_tokens: int = HISTORY_TOKENS
+    conversations: DataFrame,
+    span_tokens: int = SPAN_TOKENS,
+    history_tokens: int = HISTORY_TOKENS,
+    tokens: str | None = None,
 ) -> DataFrame:
     """One row per sample: ``conv_id``, ``sample``, ``formatted``, ``n_repeated`` and ``loss``.
 
@@ -45,22 +52,35 @@ def chat_samples(
     and ``text``.  Null roles and texts are empty.  Turns are taken in the order
     of ``turn``, nulls first, and rows that repeat it by role and text.
     ``n_repeated`` counts the turns a sample repeats at its start, and ``loss``
-    lists the start and end of its targets in ``formatted``, in code points.  A
-    sample exceeds the two budgets by no more than its last turn and the system turn.
+    lists the start and end of its targets in ``formatted``, in code points.
+
+    ``tokens`` names a column with the number of tokens of each text, counted by
+    the tokenizer of the model to be trained; without it, or where it is null,
+    the number is estimated from the length.  A sample always repeats the turn
+    before its span, however long, so that no answer is learned without its
+    question, and earlier turns while they fit into ``history_tokens``.  Besides
+    that turn, the last turn of the span and the system turn, a sample keeps to
+    the two budgets.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    turns = conversations.select("conv_id", "turn", role.alias("role"), text.alias("text"))
+    estimate = estimated_tokens(text)
+    size = (F.coalesce(F.col(tokens), estimate) if tokens else estimate) + 1
+    turns = conversations.select("conv_id", "turn", role.alias("role"), text.alias("text"), size.alias("size"))
     ordered = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    tokens = F.ceil(F.length("text") / CHARS_PER_TOKEN) + 1
-    before = F.coalesce(F.sum(tokens).over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    before = F.coalesce(F.sum("size").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = turns.withColumns({"at": F.row_number().over(ordered), "before": before})
-    placed = placed.withColumn("span", F.floor(F.col("before") / span_tokens))
+    # a long turn can reach over whole spans in which no turn starts, so the others are numbered anew
+    stretch = F.floor(F.col("before") / span_tokens)
+    follows = F.coalesce((stretch > F.lag(stretch).over(ordered)).cast("long"), F.lit(0))
+    placed = placed.withColumn("first", follows).withColumn("span", F.sum("first").over(ordered))
     last = F.max("span").over(Window.partitionBy("conv_id"))
+    span_end = F.max(F.struct("at", (F.col("before") + F.col("size")).alias("end"))).over(Window.partitionBy("conv_id", "span"))
+    placed = placed.withColumns({"last": last, "span_end": span_end})
     is_system = (F.col("role") == SYSTEM_ROLE) & (F.col("at") == 1)
-    is_history = (F.col("before") >= (F.col("span") + 1) * span_tokens - history_tokens) & (F.col("span") < last)
+    recent = (F.col("at") == F.col("span_end.at")) | (F.col("span_end.end") - F.col("before") <= history_tokens)
     samples = (
-        F.when(is_system, F.sequence(F.lit(0).cast("long"), last))
-        .when(is_history, F.array(F.col("span"), F.col("span") + 1))
+        F.when(is_system, F.sequence(F.lit(0).cast("long"), "last"))
+        .when(recent & (F.col("span") < F.col("last")), F.array(F.col("span"), F.col("span") + 1))
         .otherwise(F.array("span"))
     )
     dealt = placed.withColumn("samples", samples).withColumn("sample", F.explode("samples"))
@@ -88,7 +108,7 @@ def chat_samples(
         return F.struct((stop + len(end)).alias("at"), loss.alias("loss"))
 
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("loss"))
-    return grouped.where(F.exists("parts", lambda p: p["new"])).select(
+    return grouped.select(
         "conv_id",
         "sample",
         F.array_join(written, "").alias("formatted"),

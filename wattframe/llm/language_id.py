@@ -32,6 +32,7 @@ MIN_RELATIVE_SHARE = 0.25
 SLOTS_PER_TRIGRAM = 8
 PROBES = 3
 _BATCH_CHARS = 2_000_000
+_STRETCH = 1 << 18
 _SPACE = 32
 #: Odd 64-bit multipliers, one per probe.
 _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
@@ -48,12 +49,17 @@ def _letters() -> np.ndarray:
     return table
 
 
-def trigrams(text: str) -> np.ndarray:
-    """The trigrams of letters and word ends in ``text``, three code points packed into each number."""
-    points = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)
-    c = _letters()[points]
-    grams = (c[:-2] << np.uint64(42)) | (c[1:-1] << np.uint64(21)) | c[2:]
-    return grams[c[1:-1] != _SPACE]
+def trigrams(text: str) -> Iterator[np.ndarray]:
+    """The trigrams of letters and word ends in ``text``, three code points packed into each number.
+
+    They come in stretches of at most ``_STRETCH``, so that a long text needs no long arrays.
+    """
+    for start in range(0, len(text), _STRETCH):
+        end = start + _STRETCH
+        around = (text[start - 1] if start else " ") + text[start:end] + (text[end : end + 1] or " ")
+        c = _letters()[np.frombuffer(around.encode("utf-32-le"), np.uint32)]
+        grams = (c[:-2] << np.uint64(42)) | (c[1:-1] << np.uint64(21)) | c[2:]
+        yield grams[c[1:-1] != _SPACE]
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,12 +77,12 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for text, lang in zip(batch.column(0), batch.column(1), strict=True):
             lang = lang.as_py()
-            grams = trigrams(text.as_py())
-            waiting.setdefault(lang, []).append(grams)
-            sizes[lang] = sizes.get(lang, 0) + len(grams)
-            if sizes[lang] > _BATCH_CHARS:
-                yield counted(lang, waiting.pop(lang))
-                sizes[lang] = 0
+            for grams in trigrams(text.as_py()):
+                waiting.setdefault(lang, []).append(grams)
+                sizes[lang] = sizes.get(lang, 0) + len(grams)
+                if sizes[lang] > _BATCH_CHARS:
+                    yield counted(lang, waiting.pop(lang))
+                    sizes[lang] = 0
     for lang, parts in waiting.items():
         yield counted(lang, parts)
 
@@ -100,8 +106,8 @@ class LanguageFilters:
         fill = np.array([np.mean(slices[k // 8] >> (k % 8) & 1) for k in range(len(languages))])
         return cls(languages, slices, fill)
 
-    def shares(self, grams: np.ndarray) -> np.ndarray:
-        """Per language, the share of ``grams`` that it contains, without the expected false positives."""
+    def hits(self, grams: np.ndarray) -> np.ndarray:
+        """Per language, how many of ``grams`` its filter contains."""
         probes = _probes(grams, self.slices.shape[1])
         hits = []
         for plane in self.slices:
@@ -109,15 +115,20 @@ class LanguageFilters:
             for probe in probes[1:]:
                 mask &= plane[probe]
             hits.append(np.bincount(mask, minlength=256) @ _BITS)
-        share = np.concatenate(hits)[: len(self.languages)] / len(grams)
-        false = self.fill**PROBES
-        return np.clip((share - false) / np.maximum(1 - false, 1e-9), 0, 1)
+        return np.concatenate(hits)[: len(self.languages)]
 
     def decide(self, text: str | None) -> tuple[str, float]:
-        grams = trigrams(text) if text else ()
-        if not len(grams) or not self.languages:
+        """The language with the largest share of the text's trigrams, less the expected false positives."""
+        if not text or not self.languages:
             return UNDETERMINED, 0.0
-        shares = self.shares(grams)
+        n, hits = 0, np.zeros(len(self.languages))
+        for grams in trigrams(text):
+            n += len(grams)
+            hits += self.hits(grams)
+        if not n:
+            return UNDETERMINED, 0.0
+        false = self.fill**PROBES
+        shares = np.clip((hits / n - false) / np.maximum(1 - false, 1e-9), 0, 1)
         best = int(np.argmax(shares))
         return self.languages[best], float(shares[best])
 
