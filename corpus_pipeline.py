@@ -30,8 +30,12 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id."""
-    return _without(docs, near_duplicate_groups(docs).where("doc_id <> component_id"), "near_duplicates")
+    """Of each group of near duplicates the document with the smallest id, and of rows that repeat id and text one."""
+    kept = _without(docs, near_duplicate_groups(docs).where("doc_id <> component_id"), "near_duplicates")
+    twice = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
+    # only the rows of repeated ids are shuffled with their texts
+    once = kept.join(twice, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return kept.join(twice, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
