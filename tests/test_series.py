@@ -70,8 +70,8 @@ def test_known_processes(spark):
 
 def test_crossing_points_and_flat_spots_by_hand(spark):
     z = np.array([0.0, 1.0, -1.0, 2.0, 2.1, 2.2, -3.0])
-    assert M.crossing_points(z) == 2
-    assert M.flat_spots(np.array([0.0, 0.05, 0.07, 1.0, 0.5, 0.5])) == 3
+    assert W.crossing_points(z) == 2
+    assert W.flat_spots(np.array([0.0, 0.05, 0.07, 1.0, 0.5, 0.5])) == 3
 
 
 def test_tile_features_match_numpy(spark):
@@ -120,12 +120,12 @@ def test_pacf_recursion_on_ar1_acf():
 def test_arch_lm_and_unit_roots_defined_on_long_series():
     rng = np.random.default_rng(11)
     z = rng.normal(size=500)
-    assert 0 <= M.arch_lm(z) <= 1
+    assert 0 <= W.arch_lm(z) <= 1
     walk = np.cumsum(rng.normal(size=500))
     walk = (walk - walk.mean()) / walk.std(ddof=1)
-    assert M.unitroot_kpss(walk) > M.unitroot_kpss(z)
-    assert M.unitroot_pp(z) < M.unitroot_pp(walk)
-    assert M.arch_lm(z[:20]) is None
+    assert W.unitroot_kpss(walk) > W.unitroot_kpss(z)
+    assert W.unitroot_pp(z) < W.unitroot_pp(walk)
+    assert W.arch_lm(z[:20]) is None
 
 
 def test_block_features_equal_whole_series_kernels(spark, sf001, monkeypatch):
@@ -135,13 +135,14 @@ def test_block_features_equal_whole_series_kernels(spark, sf001, monkeypatch):
     monkeypatch.setattr(series_blocks, "BLOCK", 256)
     z = X.standardize_series(cleaned_readings(spark, sf001)).cache()
     blocked = {r.unique_id: r.asDict() for r in X.block_features(z).collect()}
-    whole = {r.unique_id: r.asDict() for r in X.sequential_features(z, X.BLOCK_GROUPS).collect()}
+    series = z.where("z IS NOT NULL").toPandas().sort_values("t").groupby("unique_id")["z"]
+    whole = {uid: W.block_groups(values.to_numpy(), X.SEASONAL_PERIOD) for uid, values in series}
     assert set(blocked) == set(whole) and blocked
     for uid, row in blocked.items():
         for name, value in row.items():
-            other = whole[uid][name]
             if name == "unique_id":
                 continue
+            other = whole[uid][name]
             assert (value is None) == (other is None), (uid, name, value, other)
             if value is not None:
                 assert value == pytest.approx(other, rel=1e-6, abs=1e-9), (uid, name, value, other)
@@ -235,3 +236,34 @@ def test_nonlinearity_from_blocks_matches_a_direct_fit():
             assert got is None
         else:
             assert got == pytest.approx(_least_squares_nonlinearity(z), rel=1e-6)
+
+
+@pytest.mark.parametrize("at_once", [1 << 20, 64])
+def test_entropy_of_long_series_equals_the_transform_at_once(spark, at_once):
+    rng = np.random.default_rng(5)
+    t = np.arange(600)
+    series = {f"n{n}": rng.normal(size=n) for n in (3, 4, 5, 64, 65, 257, 600)} | {"sine": np.sin(2 * math.pi * 30 * t / 600)}
+    z = X.standardize_series(frame(spark, series | {"gap": [1.0, None, 2.0, 4.0, 3.0]}))
+    got = {r.unique_id: r.entropy for r in X.spectral_entropy(z, at_once).collect()}
+    want = {uid: W.spectral_entropy((y - y.mean()) / y.std(ddof=1)) for uid, y in series.items() if len(y) > 3}
+    assert got == pytest.approx(want, abs=1e-9)
+    assert got["sine"] < 1e-9
+
+
+def test_heterogeneity_in_blocks_equals_the_fit_in_one_piece(spark):
+    rng = np.random.default_rng(6)
+    changing, variance = [0.0], 1.0
+    for _ in range(2999):
+        variance = 0.1 + 0.3 * changing[-1] ** 2 + 0.6 * variance
+        changing.append(rng.normal() * math.sqrt(variance))
+    following = np.convolve(rng.normal(size=400), [1, 0.7, 0.4], "valid")
+    series = {"changing": np.array(changing), "following": following, "short": rng.normal(size=20)}
+    z = X.standardize_series(frame(spark, series))
+    for size in (1 << 14, 700):
+        got = {r.unique_id: r.asDict() for r in X.heterogeneity(z, size).collect()}
+        for uid in ("changing", "following"):
+            y = series[uid]
+            want = W.heterogeneity((y - y.mean()) / y.std(ddof=1))
+            assert {k: got[uid][k] for k in want} == pytest.approx(want, rel=1e-6), (uid, size)
+        assert got["changing"]["garch_r2"] < got["changing"]["arch_r2"] / 3
+        assert "short" not in got

@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 
-from wattframe.functions.series_math import ACF_LAGS, _f, acf
+from wattframe.functions.series_math import ACF_LAGS, PACF_LAGS, _bartlett_lag, _f, pacf_from_acf
 
 HOLT_GRID = np.arange(1, 100) / 100.0
 HW_GRID = np.arange(1, 20) / 20.0
@@ -191,3 +191,197 @@ def stl_group(z: np.ndarray, m: int, trend_span: int, low_span: int) -> dict:
     out["peak"] = int(np.argmax(seasonal)) % m + 1
     out["trough"] = int(np.argmin(seasonal)) % m + 1
     return out
+
+
+def acf(x: np.ndarray, max_lag: int) -> np.ndarray | None:
+    """r_1..r_max_lag with centring by the mean; None if too short or the denominator is 0."""
+    n = len(x)
+    if n < max_lag + 1:
+        return None
+    c = x - x.mean()
+    denom = float(np.dot(c, c))
+    if denom == 0:
+        return None
+    return np.array([np.dot(c[k:], c[:-k]) / denom for k in range(1, max_lag + 1)])
+
+
+def acf_at(x: np.ndarray, lag: int) -> float | None:
+    n = len(x)
+    if n < lag + 1:
+        return None
+    c = x - x.mean()
+    denom = float(np.dot(c, c))
+    if denom == 0:
+        return None
+    return float(np.dot(c[lag:], c[:-lag]) / denom)
+
+
+def acf_group(z: np.ndarray, m: int) -> dict:
+    d1 = np.diff(z)
+    d2 = np.diff(d1)
+    out = {}
+    for prefix, x in (("x", z), ("diff1", d1), ("diff2", d2)):
+        r1 = acf_at(x, 1)
+        r10 = acf(x, ACF_LAGS)
+        out[f"{prefix}_acf1"] = _f(r1)
+        out[f"{prefix}_acf10"] = _f(np.sum(r10 ** 2)) if r10 is not None else None
+    out["seas_acf1"] = _f(acf_at(z, m))
+    return out
+
+
+def pacf_group(z: np.ndarray, m: int) -> dict:
+    d1 = np.diff(z)
+    d2 = np.diff(d1)
+    out = {}
+    for name, x in (("x_pacf5", z), ("diff1x_pacf5", d1), ("diff2x_pacf5", d2)):
+        r = acf(x, PACF_LAGS)
+        p = pacf_from_acf(r) if r is not None else None
+        out[name] = _f(np.sum(p ** 2)) if p is not None else None
+    r = acf(z, m)
+    p = pacf_from_acf(r) if r is not None else None
+    out["seas_pacf"] = _f(p[m - 1]) if p is not None else None
+    return out
+
+
+def crossing_points(z: np.ndarray) -> int:
+    above = z <= np.median(z)
+    return int(np.count_nonzero(above[1:] != above[:-1]))
+
+
+def flat_spots(z: np.ndarray) -> int | None:
+    lo, hi = z.min(), z.max()
+    if hi == lo:
+        return None
+    bins = np.maximum(1, np.ceil(10 * (z - lo) / (hi - lo)))
+    change = np.flatnonzero(bins[1:] != bins[:-1])
+    edges = np.concatenate([[-1], change, [len(z) - 1]])
+    return int(np.max(np.diff(edges)))
+
+
+def spectral_entropy(z: np.ndarray) -> float | None:
+    n = len(z)
+    k = n // 2
+    if k < 2:
+        return None
+    spec = np.abs(np.fft.fft(z)[1:k + 1]) ** 2
+    total = spec.sum()
+    if total <= 0:
+        return None
+    p = spec / total
+    p = p[p > 0]
+    return _f(-np.sum(p * np.log(p)) / math.log(k))
+
+
+def unitroot_kpss(z: np.ndarray) -> float | None:
+    n = len(z)
+    lag = _bartlett_lag(n)
+    if n <= lag + 1:
+        return None
+    e = z - z.mean()
+    s = np.cumsum(e)
+    s2 = np.dot(e, e) / n
+    for k in range(1, lag + 1):
+        s2 += 2 * (1 - k / (lag + 1)) * np.dot(e[k:], e[:-k]) / n
+    if s2 <= 0:
+        return None
+    return _f(np.dot(s, s) / (n * n * s2))
+
+
+def _ols(x: np.ndarray, y: np.ndarray):
+    """Least-squares coefficients and residuals; None when the design is rank deficient."""
+    coef, _, rank, _ = np.linalg.lstsq(x, y, rcond=None)
+    if rank < x.shape[1]:
+        return None
+    return coef, y - x @ coef
+
+
+def unitroot_pp(z: np.ndarray) -> float | None:
+    n_all = len(z)
+    lag = _bartlett_lag(n_all)
+    x, y = z[:-1], z[1:]
+    n = len(y)
+    if n <= lag + 2:
+        return None
+    q = float(np.sum((x - x.mean()) ** 2))
+    if q == 0:
+        return None
+    fit = _ols(np.column_stack([np.ones(n), x]), y)
+    if fit is None:
+        return None
+    coef, u = fit
+    rho = coef[1]
+    s2 = np.dot(u, u) / n
+    lam = s2
+    for k in range(1, lag + 1):
+        lam += 2 * (1 - k / (lag + 1)) * np.dot(u[k:], u[:-k]) / n
+    return _f(n * (rho - 1) - (n * n / (2 * q)) * (lam - s2))
+
+
+def arch_lm(z: np.ndarray, lags: int = 12) -> float | None:
+    n = len(z)
+    if n < 27:
+        return None
+    q = z ** 2
+    y = q[lags:]
+    cols = [np.ones(len(y))] + [q[lags - k:n - k] for k in range(1, lags + 1)]
+    fit = _ols(np.column_stack(cols), y)
+    if fit is None:
+        return None
+    _, resid = fit
+    tss = float(np.sum((y - y.mean()) ** 2))
+    if tss == 0:
+        return None
+    return _f(1 - np.dot(resid, resid) / tss)
+
+
+def nonlinearity(z: np.ndarray) -> float | None:
+    x, y = z[:-1], z[1:]
+    n = len(y)
+    if n < 5:
+        return None
+    base = _ols(np.column_stack([np.ones(n), x]), y)
+    if base is None:
+        return None
+    _, u = base
+    cubic = _ols(np.column_stack([np.ones(n), x, x ** 2, x ** 3]), u)
+    if cubic is None:
+        return None
+    _, r = cubic
+    sse0, sse1 = float(np.dot(u, u)), float(np.dot(r, r))
+    if sse1 == 0 or sse0 == 0:
+        return None
+    return _f(10 * (n * math.log(sse0 / sse1)) / len(z))
+
+
+def block_groups(z: np.ndarray, m: int) -> dict:
+    return acf_group(z, m) | pacf_group(z, m) | {
+        "crossing_points": crossing_points(z), "flat_spots": flat_spots(z), "unitroot_kpss": unitroot_kpss(z),
+        "unitroot_pp": unitroot_pp(z), "arch_lm": arch_lm(z), "nonlinearity": nonlinearity(z)}
+
+
+def heterogeneity(z: np.ndarray) -> dict:
+    """Autoregression by solving the Yule-Walker equations of every order, variances by their plain recursion."""
+    n = len(z)
+    cov = np.array([z[k:] @ z[: n - k] / n for k in range(int(10 * math.log10(n)) + 1)])
+    fits = [(n * math.log(cov[0]), np.zeros(0), cov[0])]
+    for p in range(1, len(cov)):
+        phi = np.linalg.solve(cov[np.abs(np.subtract.outer(range(p), range(p)))], cov[1 : p + 1])
+        left = cov[0] - phi @ cov[1 : p + 1]
+        fits.append((n * math.log(left) + 2 * p, phi, left))
+    _, phi, mean = min(fits, key=lambda f: f[0])
+    p = len(phi)
+    x = np.array([z[t] - sum(phi[k] * z[t - 1 - k] for k in range(p)) for t in range(p, n)])
+    best = None
+    for b in range(50):
+        for a in range(50 - b):
+            alpha, beta = a / 50, b / 50
+            variances = [mean]
+            for value in x[:-1]:
+                variances.append(mean * (1 - alpha - beta) + alpha * value**2 + beta * variances[-1])
+            variances = np.array(variances)
+            misfit = np.sum(np.log(variances) + x**2 / variances)
+            if best is None or misfit < best[0] - 1e-9:
+                best = (misfit, variances)
+    e = x / np.sqrt(best[1])
+    sums = [float(np.sum(acf(v**2, 12) ** 2)) for v in (x, e)]
+    return {"arch_acf": sums[0], "garch_acf": sums[1], "arch_r2": arch_lm(x), "garch_r2": arch_lm(e)}

@@ -1,9 +1,4 @@
-"""NumPy kernels for whole-series features of one standardised series ``z``.
-
-These run inside Spark tasks (see :func:`wattframe.operators.series.sequential_features`).
-Every function returns ``None`` where a feature is undefined.  A series that
-holds a NaN (a NULL z) gets ``None`` for every feature.
-"""
+"""Constants and recursions that the whole-series features have in common."""
 
 from __future__ import annotations
 
@@ -22,29 +17,6 @@ def _f(x) -> float | None:
     return x if math.isfinite(x) else None
 
 
-def acf(x: np.ndarray, max_lag: int) -> np.ndarray | None:
-    """r_1..r_max_lag with centring by the mean; None if too short or the denominator is 0."""
-    n = len(x)
-    if n < max_lag + 1:
-        return None
-    c = x - x.mean()
-    denom = float(np.dot(c, c))
-    if denom == 0:
-        return None
-    return np.array([np.dot(c[k:], c[:-k]) / denom for k in range(1, max_lag + 1)])
-
-
-def acf_at(x: np.ndarray, lag: int) -> float | None:
-    n = len(x)
-    if n < lag + 1:
-        return None
-    c = x - x.mean()
-    denom = float(np.dot(c, c))
-    if denom == 0:
-        return None
-    return float(np.dot(c[lag:], c[:-lag]) / denom)
-
-
 def pacf_from_acf(r: np.ndarray) -> np.ndarray | None:
     """Partial autocorrelations phi_kk, k = 1..len(r), by the Durbin-Levinson recursion."""
     out = []
@@ -61,244 +33,5 @@ def pacf_from_acf(r: np.ndarray) -> np.ndarray | None:
     return np.array(out)
 
 
-def acf_group(z: np.ndarray, m: int) -> dict:
-    d1 = np.diff(z)
-    d2 = np.diff(d1)
-    out = {}
-    for prefix, x in (("x", z), ("diff1", d1), ("diff2", d2)):
-        r1 = acf_at(x, 1)
-        r10 = acf(x, ACF_LAGS)
-        out[f"{prefix}_acf1"] = _f(r1)
-        out[f"{prefix}_acf10"] = _f(np.sum(r10 ** 2)) if r10 is not None else None
-    out["seas_acf1"] = _f(acf_at(z, m))
-    return out
-
-
-def pacf_group(z: np.ndarray, m: int) -> dict:
-    d1 = np.diff(z)
-    d2 = np.diff(d1)
-    out = {}
-    for name, x in (("x_pacf5", z), ("diff1x_pacf5", d1), ("diff2x_pacf5", d2)):
-        r = acf(x, PACF_LAGS)
-        p = pacf_from_acf(r) if r is not None else None
-        out[name] = _f(np.sum(p ** 2)) if p is not None else None
-    r = acf(z, m)
-    p = pacf_from_acf(r) if r is not None else None
-    out["seas_pacf"] = _f(p[m - 1]) if p is not None else None
-    return out
-
-
-def crossing_points(z: np.ndarray) -> int:
-    above = z <= np.median(z)
-    return int(np.count_nonzero(above[1:] != above[:-1]))
-
-
-def flat_spots(z: np.ndarray) -> int | None:
-    lo, hi = z.min(), z.max()
-    if hi == lo:
-        return None
-    bins = np.maximum(1, np.ceil(10 * (z - lo) / (hi - lo)))
-    change = np.flatnonzero(bins[1:] != bins[:-1])
-    edges = np.concatenate([[-1], change, [len(z) - 1]])
-    return int(np.max(np.diff(edges)))
-
-
-def spectral_entropy(z: np.ndarray) -> float | None:
-    n = len(z)
-    k = n // 2
-    if k < 2:
-        return None
-    spec = np.abs(np.fft.fft(z)[1:k + 1]) ** 2
-    total = spec.sum()
-    if total <= 0:
-        return None
-    p = spec / total
-    p = p[p > 0]
-    return _f(-np.sum(p * np.log(p)) / math.log(k))
-
-
 def _bartlett_lag(n: int) -> int:
     return int(math.floor(4 * (n / 100.0) ** 0.25))
-
-
-def unitroot_kpss(z: np.ndarray) -> float | None:
-    n = len(z)
-    lag = _bartlett_lag(n)
-    if n <= lag + 1:
-        return None
-    e = z - z.mean()
-    s = np.cumsum(e)
-    s2 = np.dot(e, e) / n
-    for k in range(1, lag + 1):
-        s2 += 2 * (1 - k / (lag + 1)) * np.dot(e[k:], e[:-k]) / n
-    if s2 <= 0:
-        return None
-    return _f(np.dot(s, s) / (n * n * s2))
-
-
-def _ols(x: np.ndarray, y: np.ndarray):
-    """Least-squares coefficients and residuals; None when the design is rank deficient."""
-    coef, _, rank, _ = np.linalg.lstsq(x, y, rcond=None)
-    if rank < x.shape[1]:
-        return None
-    return coef, y - x @ coef
-
-
-def unitroot_pp(z: np.ndarray) -> float | None:
-    n_all = len(z)
-    lag = _bartlett_lag(n_all)
-    x, y = z[:-1], z[1:]
-    n = len(y)
-    if n <= lag + 2:
-        return None
-    q = float(np.sum((x - x.mean()) ** 2))
-    if q == 0:
-        return None
-    fit = _ols(np.column_stack([np.ones(n), x]), y)
-    if fit is None:
-        return None
-    coef, u = fit
-    rho = coef[1]
-    s2 = np.dot(u, u) / n
-    lam = s2
-    for k in range(1, lag + 1):
-        lam += 2 * (1 - k / (lag + 1)) * np.dot(u[k:], u[:-k]) / n
-    return _f(n * (rho - 1) - (n * n / (2 * q)) * (lam - s2))
-
-
-def arch_lm(z: np.ndarray, lags: int = 12) -> float | None:
-    n = len(z)
-    if n < 27:
-        return None
-    q = z ** 2
-    y = q[lags:]
-    cols = [np.ones(len(y))] + [q[lags - k:n - k] for k in range(1, lags + 1)]
-    fit = _ols(np.column_stack(cols), y)
-    if fit is None:
-        return None
-    _, resid = fit
-    tss = float(np.sum((y - y.mean()) ** 2))
-    if tss == 0:
-        return None
-    return _f(1 - np.dot(resid, resid) / tss)
-
-
-def nonlinearity(z: np.ndarray) -> float | None:
-    x, y = z[:-1], z[1:]
-    n = len(y)
-    if n < 5:
-        return None
-    base = _ols(np.column_stack([np.ones(n), x]), y)
-    if base is None:
-        return None
-    _, u = base
-    cubic = _ols(np.column_stack([np.ones(n), x, x ** 2, x ** 3]), u)
-    if cubic is None:
-        return None
-    _, r = cubic
-    sse0, sse1 = float(np.dot(u, u)), float(np.dot(r, r))
-    if sse1 == 0 or sse0 == 0:
-        return None
-    return _f(10 * (n * math.log(sse0 / sse1)) / len(z))
-
-
-def _ar_residuals(z: np.ndarray, max_order: int = 10) -> np.ndarray | None:
-    """Residuals of the least-squares AR(p) fit with the lowest AIC, p = 1..max_order."""
-    n = len(z)
-    best = None
-    for p in range(1, max_order + 1):
-        if n - p < 2 * (p + 1):
-            break
-        x = np.column_stack([np.ones(n - p)] + [z[p - k:n - k] for k in range(1, p + 1)])
-        fit = _ols(x, z[p:])
-        if fit is None:
-            continue
-        resid = fit[1]
-        rss = float(np.dot(resid, resid))
-        if rss <= 0:
-            continue
-        aic = (n - p) * math.log(rss / (n - p)) + 2 * (p + 1)
-        if best is None or aic < best[0]:
-            best = (aic, resid)
-    return None if best is None else best[1]
-
-
-def _squared_acf_sum(x: np.ndarray, lags: int = 12) -> float | None:
-    r = acf(x ** 2, lags)
-    return _f(np.sum(r ** 2)) if r is not None else None
-
-
-GARCH_ALPHA = np.arange(1, 31) / 100.0
-GARCH_BETA = np.arange(50, 99) / 100.0
-
-
-def garch_standardized(x: np.ndarray) -> np.ndarray | None:
-    """Standardised residuals of a GARCH(1,1) fit chosen by Gaussian likelihood on a grid.
-
-    The intercept follows from variance targeting, omega = var(x) (1 - alpha - beta).
-    """
-    a = GARCH_ALPHA[:, None].repeat(len(GARCH_BETA), 1).ravel()
-    b = GARCH_BETA[None, :].repeat(len(GARCH_ALPHA), 0).ravel()
-    keep = a + b < 0.999
-    a, b = a[keep], b[keep]
-    var = float(np.mean(x ** 2))
-    if var <= 0:
-        return None
-    omega = var * (1 - a - b)
-    sig2 = np.full(a.shape, var)
-    loglik = np.zeros(a.shape)
-    for t in range(len(x)):
-        loglik -= 0.5 * (np.log(sig2) + x[t] ** 2 / sig2)
-        sig2 = omega + a * x[t] ** 2 + b * sig2
-    k = int(np.argmax(loglik))
-    sig2 = np.empty(len(x))
-    cur = var
-    for t in range(len(x)):
-        sig2[t] = cur
-        cur = omega[k] + a[k] * x[t] ** 2 + b[k] * cur
-    return x / np.sqrt(sig2)
-
-
-def heterogeneity_group(z: np.ndarray) -> dict:
-    out = {"arch_acf": None, "garch_acf": None, "arch_r2": None, "garch_r2": None}
-    x = _ar_residuals(z)
-    if x is None or len(x) < 27:
-        return out
-    out["arch_acf"] = _squared_acf_sum(x)
-    out["arch_r2"] = arch_lm(x)
-    e = garch_standardized(x)
-    if e is not None:
-        out["garch_acf"] = _squared_acf_sum(e)
-        out["garch_r2"] = arch_lm(e)
-    return out
-
-
-def compute_groups(z: np.ndarray, groups: list[str], m: int) -> dict:
-    """All requested feature groups for one series; everything None when z holds a NaN."""
-    if len(z) == 0 or np.isnan(z).any():
-        return {}
-    out: dict = {}
-    for g in groups:
-        if g == "acf":
-            out.update(acf_group(z, m))
-        elif g == "pacf":
-            out.update(pacf_group(z, m))
-        elif g == "crossing":
-            out["crossing_points"] = crossing_points(z)
-        elif g == "flat":
-            out["flat_spots"] = flat_spots(z)
-        elif g == "entropy":
-            out["entropy"] = spectral_entropy(z)
-        elif g == "kpss":
-            out["unitroot_kpss"] = unitroot_kpss(z)
-        elif g == "pp":
-            out["unitroot_pp"] = unitroot_pp(z)
-        elif g == "arch":
-            out["arch_lm"] = arch_lm(z)
-        elif g == "nonlinearity":
-            out["nonlinearity"] = nonlinearity(z)
-        elif g == "heterogeneity":
-            out.update(heterogeneity_group(z))
-        else:
-            raise ValueError(f"unknown feature group {g!r}")
-    return out

@@ -15,7 +15,8 @@ How the work is spread:
   decomposition run in NumPy over blocks of bounded length, whose results are
   combined by Spark.
 * Prefix ranges are Spark windows and aggregates.
-* The periodogram and the GARCH fit still take a meter's whole series in one task; see :mod:`wattframe.functions.series_math`.
+* The periodogram and the GARCH fit have modules of their own, :mod:`wattframe.operators.spectrum`
+  and :mod:`wattframe.operators.volatility`.
 """
 
 from __future__ import annotations
@@ -29,10 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import series_blocks as B
-from ..functions import series_math as M
 from ..functions.decomposition import LAGS, Decomposition, component_sums
 from ..functions.smoothing import Smoothing, carried
 from .medians import exact_medians
+from .spectrum import spectral_entropy
+from .volatility import heterogeneity
 
 SEASONAL_PERIOD = 48
 
@@ -131,32 +133,6 @@ def _feature_schema(groups: list[str]) -> T.StructType:
     return T.StructType(fields)
 
 
-def sequential_features(z: DataFrame, groups: list[str], period: int = SEASONAL_PERIOD) -> DataFrame:
-    """Feature groups that need the ordered series, computed per meter in NumPy."""
-    schema = _feature_schema(groups)
-    names = [f.name for f in schema.fields[1:]]
-
-    def per_meter(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("t")
-        values = pdf["z"].to_numpy(dtype="float64", na_value=float("nan"))
-        out = M.compute_groups(values, groups, period)
-        row = {"unique_id": pdf["unique_id"].iloc[0]}
-        row.update({n: out.get(n) for n in names})
-        return pd.DataFrame([row], columns=["unique_id", *names])
-
-    from ..plans.shipping import ship_package
-
-    spark = z.sparkSession
-    ship_package(spark)
-    # An explicit partition count keeps adaptive execution from merging the
-    # (small) input into a few tasks: the per-meter work is CPU-bound, so
-    # meters must spread over every core even when their rows are few.
-    tasks = max(spark.sparkContext.defaultParallelism,
-                int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    spread = z.select("unique_id", "t", "z").repartition(tasks, "unique_id")
-    return spread.groupBy("unique_id").applyInPandas(per_meter, schema)
-
-
 BLOCK_GROUPS = ["acf", "pacf", "crossing", "flat", "kpss", "pp", "arch", "nonlinearity"]
 
 
@@ -487,7 +463,6 @@ def series_features(readings: DataFrame, groups: list[str] | None = None,
     out = length.join(tile_features(z, period), "unique_id", "left")
     blocked = [g for g in groups if g in BLOCK_GROUPS]
     smoothing = [g for g in groups if g in SMOOTHING_GROUPS]
-    whole = [g for g in groups if g not in [*BLOCK_GROUPS, *SMOOTHING_GROUPS, "hurst", "stl"]]
     if blocked:
         cols = ["unique_id"] + [c for g in blocked for c in FEATURE_GROUPS[g]]
         out = out.join(block_features(z, period).select(*cols), "unique_id", "left")
@@ -497,6 +472,8 @@ def series_features(readings: DataFrame, groups: list[str] | None = None,
         out = out.join(hurst(z), "unique_id", "left")
     if "stl" in groups:
         out = out.join(decomposition(z, period), "unique_id", "left")
-    if whole:
-        out = out.join(sequential_features(z, whole, period), "unique_id", "left")
+    if "entropy" in groups:
+        out = out.join(spectral_entropy(z), "unique_id", "left")
+    if "heterogeneity" in groups:
+        out = out.join(heterogeneity(z), "unique_id", "left")
     return out

@@ -42,8 +42,10 @@ def _group_table(spark: SparkSession, data_dir: str, group: str) -> DataFrame:
         features = X.hurst(z)
     elif group == "stl":
         features = X.decomposition(z)
+    elif group == "entropy":
+        features = X.spectral_entropy(z)
     else:
-        features = X.sequential_features(z, [group])
+        features = X.heterogeneity(z)
     # Meters whose series is undefined (a NULL reading, one value, no spread) get NULL features.
     meters = z.select("unique_id").distinct()
     return meters.join(features.select("unique_id", *X.FEATURE_GROUPS[group]), "unique_id", "left")
