@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from wattframe.sources.readings import METER_READINGS_SCHEMA
@@ -46,8 +47,9 @@ def test_daily_energy_with_files_out_of_order_and_a_stop(spark, tmp_path):
     assert sorted(tuple(r[c] for c in columns) for r in got.values()) == want
 
 
-def test_one_alert_per_gap_also_for_silent_meters(spark, tmp_path):
-    """Hourly slots and gaps of three; readings made up for the test, in order of arrival."""
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (3, 1, 0, 2), (2, 0, 3, 1)])
+def test_one_alert_per_gap_also_for_silent_meters(spark, tmp_path, order):
+    """Hourly slots and gaps of three; readings made up for the test, whose files come in any order."""
     source, result, checkpoint = (str(tmp_path / name) for name in ("in", "result", "checkpoint"))
     files = [
         # missing from 2:00 on day 1; the reading at 5:00 has no value
@@ -56,7 +58,7 @@ def test_one_alert_per_gap_also_for_silent_meters(spark, tmp_path):
         [_row(7, 9, 0, 1.0, 9)],
         [_row(8, 15, 0, 1.0, 15)],
     ]
-    for i, rows in enumerate(files):
+    for i, rows in enumerate(files[k] for k in order):
         spark.createDataFrame(rows, METER_READINGS_SCHEMA).coalesce(1).write.parquet(f"{source}/file={i}")
         S.run_to_end(S.start_gap_alerts(S.read_arrivals(spark, source), result, checkpoint, 3, 60))
     got = sorted((r.gap_start, r.reached_at, r.alert_at) for r in S.read_gap_alerts(spark, result).collect())

@@ -195,26 +195,35 @@ def start_gap_alerts(stream: DataFrame, result_path: str, checkpoint: str, min_s
     Dates close as in :func:`start_daily_energy`.  A micro-batch that closes
     dates reads only their on-time rows and, per meter, the last valid slot
     before them, so an open gap is continued and a silent meter alerts as well.
-    An alert is never taken back: on-time rows are expected in order of arrival.
+    Files may come in any order: where on-time rows of a date that is closed already
+    turn up, the alerts of their meters are found anew and replace the earlier ones.
     """
     spark = stream.sparkSession
     per_day = 1440 // step_minutes
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("y", R.nan_to_null(F.col("y"))).withColumn("date", F.to_date("timestamp"))
-        write_batch(rows.where(on_time(rows)).select(*READING_COLUMNS, "date"), f"{result_path}/ontime", batch_id,
-                    partition_by=["date"])
+        timely = rows.where(on_time(rows)).select(*READING_COLUMNS, "date")
+        write_batch(timely, f"{result_path}/ontime", batch_id, partition_by=["date"])
         write_batch(batch.agg(F.max("arrived_at").alias("arrived")), f"{result_path}/progress", batch_id)
         closed, before = _closed_dates(spark, result_path, batch_id)
-        if closed is None or closed == before:
+        if closed is None:
             return
         landed = _on_time_rows(spark, result_path).where(F.col("date") <= F.lit(closed))
+        revised = timely.where(F.col("date") <= F.lit(before)).select("unique_id").distinct()
         if before is None:
             seen = spark.createDataFrame([], "unique_id string, slot long")
         else:
-            landed = landed.where(F.col("date") > F.lit(before))
+            anew = not revised.isEmpty()
+            if closed == before and not anew:
+                return
             log = read_batches(spark, f"{result_path}/valid", "unique_id string, slot long")
-            seen = log.where(F.col("batch") < batch_id).groupBy("unique_id").agg(F.max("slot").alias("slot"))
+            seen = log.where(F.col("batch") < batch_id).groupBy("unique_id").agg(F.max_by("slot", "batch").alias("slot"))
+            recent = landed.where(F.col("date") > F.lit(before))
+            if anew:
+                seen = seen.join(revised, "unique_id", "left_anti")
+                recent = recent.join(revised, "unique_id", "left_anti").unionByName(landed.join(revised, "unique_id", "left_semi"))
+            landed = recent
         kept = R.dedupe_readings(landed.select("reading_id", "unique_id", "timestamp", "y"))
         slot = global_slot(F.col("timestamp"), step_minutes)
         # a new meter's slots begin with its first reading, as if the slot before had been valid
@@ -226,11 +235,15 @@ def start_gap_alerts(stream: DataFrame, result_path: str, checkpoint: str, min_s
         reached = F.col("slot") + min_slots
         alerts = known.withColumn("following", following).where(reached < F.col("following"))
         if before is not None:  # gaps that were long enough before have had their alert
-            alerts = alerts.where(reached >= (epoch_day(F.lit(before)) + 1) * per_day)
+            known_before = reached < (epoch_day(F.lit(before)) + 1) * per_day
+            alerts = alerts.join(revised.withColumn("anew", F.lit(True)), "unique_id", "left").where(
+                ~known_before | F.col("anew"))
         midnight = F.lit("1970-01-01").cast("date")
         alerts = alerts.select("unique_id", slot_timestamp(midnight, F.col("slot") + 1, step_minutes).alias("gap_start"),
                                slot_timestamp(midnight, reached, step_minutes).alias("reached_at"))
-        write_batch(alerts.withColumn("alert_at", close_at(F.col("reached_at"))), f"{result_path}/alerts", batch_id)
+        alerts = alerts.withColumn("alert_at", close_at(F.col("reached_at")))
+        # a row without a gap says that the meter's earlier alerts no longer count
+        write_batch(alerts.unionByName(revised, allowMissingColumns=True), f"{result_path}/alerts", batch_id)
         write_batch(known.join(seen.withColumnRenamed("slot", "old"), "unique_id", "left")
                     .where("old IS NULL OR slot > old").groupBy("unique_id").agg(F.max("slot").alias("slot")),
                     f"{result_path}/valid", batch_id)
@@ -240,9 +253,11 @@ def start_gap_alerts(stream: DataFrame, result_path: str, checkpoint: str, min_s
 
 
 def read_gap_alerts(spark: SparkSession, result_path: str) -> DataFrame:
-    return read_batches(spark, f"{result_path}/alerts",
-                        "unique_id string, gap_start timestamp_ntz, reached_at timestamp_ntz, "
-                        "alert_at timestamp_ntz").drop("batch")
+    log = read_batches(spark, f"{result_path}/alerts",
+                       "unique_id string, gap_start timestamp_ntz, reached_at timestamp_ntz, alert_at timestamp_ntz")
+    revised = log.where("gap_start IS NULL").groupBy("unique_id").agg(F.max("batch").alias("since"))
+    current = log.where("gap_start IS NOT NULL").join(revised, "unique_id", "left").where("since IS NULL OR batch >= since")
+    return current.drop("batch", "since")
 
 
 def _closable_features(rows: DataFrame, bounds: DataFrame | None, closed_through: Column | None,
