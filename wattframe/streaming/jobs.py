@@ -369,12 +369,14 @@ def finish_daily_features(spark: SparkSession, result_path: str, params: DailyPa
     return read_batches(spark, f"{result_path}/features").drop("batch")
 
 
-def read_arrivals(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the reading files of ``folder`` in arrival order, ``files_per_batch`` files per micro-batch."""
+def read_arrivals(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Stream the reading files of ``folder`` in arrival order, ``files_per_batch`` files (None: all new ones) per micro-batch."""
     from ..sources.readings import METER_READINGS_SCHEMA
 
-    return (spark.readStream.schema(METER_READINGS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+    reader = spark.readStream.schema(METER_READINGS_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def run_to_end(queries: StreamingQuery | list[StreamingQuery]) -> None:
