@@ -69,3 +69,17 @@ def test_one_alert_per_gap_also_for_silent_meters(spark, tmp_path, order):
         (at(4, 13), at(4, 15), at(7, 0)),
         (at(9, 1), at(9, 3), at(12, 0)),  # still open when the input ends
     ]
+
+
+def test_first_deliveries_are_kept_without_state(spark, tmp_path):
+    """Readings made up for the test; the first delivery of the second timestamp comes in the later file."""
+    source, result, checkpoint = (str(tmp_path / name) for name in ("in", "result", "checkpoint"))
+    files = [
+        [_row(1, 1, 0, 1.0, 2), _row(4, 1, 1, 4.0, 2), _row(4, 1, 1, 4.0, 2)],
+        [_row(2, 1, 1, None, 3), _row(3, 1, 0, 3.0, 3), _row(5, 1, 2, 5.0, 3)],
+    ]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, METER_READINGS_SCHEMA).coalesce(1).write.parquet(f"{source}/file={i}")
+        S.run_to_end(S.start_dedupe(S.read_arrivals(spark, source), result, checkpoint))
+    assert sorted((r.reading_id, r.y) for r in S.read_dedupe(spark, result).collect()) == [(1, 1.0), (2, None), (5, 5.0)]
+    assert not (tmp_path / "checkpoint" / "state").exists()

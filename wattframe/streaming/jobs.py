@@ -7,7 +7,7 @@ survive restarts: state lives in the checkpoint, and every sink writes a new
 attempt of a folder named after the batch id, of which readers take one, so a
 replayed batch changes nothing.
 
-Keyed change logs (dedupe, quality metrics) hold one folder per micro-batch
+Keyed change logs (quality metrics, daily energy) hold one folder per micro-batch
 with the rows whose state changed; :func:`latest_per_key` reads the current
 table from them.
 """
@@ -62,18 +62,21 @@ def start_dedupe(stream: DataFrame, result_path: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
     """Keep, per (unique_id, timestamp), the delivery with the smallest reading_id.
 
-    A streaming aggregation holds one state row per key; each micro-batch emits
-    the keys whose minimum changed.
+    Every micro-batch writes its own first delivery per key, and
+    :func:`read_dedupe` takes the first of those.  So nothing is held between
+    batches, however many readings have been delivered.
     """
-    first = stream.withColumn("y", R.nan_to_null(F.col("y"))).groupBy("unique_id", "timestamp").agg(
-        F.min_by(F.struct("reading_id", "y", "arrived_at"), F.col("reading_id")).alias("r"))
-    out = first.select("r.reading_id", "unique_id", "timestamp", "r.y", "r.arrived_at")
-    return (out.writeStream.outputMode("update").foreachBatch(_write_batch(result_path))
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("y", R.nan_to_null(F.col("y"))).select(*READING_COLUMNS)
+        write_batch(R.dedupe_readings(rows), result_path, batch_id)
+
+    return (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def read_dedupe(spark: SparkSession, result_path: str) -> DataFrame:
-    return latest_per_key(spark, result_path, ["unique_id", "timestamp"]).select(*READING_COLUMNS)
+    return R.dedupe_readings(read_batches(spark, result_path).select(*READING_COLUMNS))
 
 
 def start_quality_metrics(stream: DataFrame, result_path: str, checkpoint: str,
