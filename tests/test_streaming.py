@@ -83,3 +83,18 @@ def test_first_deliveries_are_kept_without_state(spark, tmp_path):
         S.run_to_end(S.start_dedupe(S.read_arrivals(spark, source), result, checkpoint))
     assert sorted((r.reading_id, r.y) for r in S.read_dedupe(spark, result).collect()) == [(1, 1.0), (2, None), (5, 5.0)]
     assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_a_waiting_day_reads_earlier_rows_of_its_own_meter_only(spark, tmp_path):
+    """Rows made up for the test: M1 has waited since January 5th when dates from the 20th on can change."""
+    result = str(tmp_path)
+    waiting = "SELECT 'M1' AS unique_id, date'2023-01-05' AS date"
+    S.write_batch(spark.sql(waiting), f"{result}/waiting", 3)
+    dates = "explode(array(date'2023-01-03', date'2023-01-04', date'2023-01-19', date'2023-01-20')) AS date"
+    rows = spark.sql(f"SELECT unique_id, {dates} FROM VALUES ('M1'), ('M2') AS t(unique_id)")
+    start = F.lit("2023-01-20").cast("date")
+    found, since = S._changeable(spark, result, 4, rows, start)
+    assert sorted((r.unique_id, r.date.day) for r in found.collect()) == [("M1", 4), ("M1", 19), ("M1", 20), ("M2", 20)]
+    assert spark.range(1).select(since).first()[0].day == 4
+    # in the next batch nothing waits any more
+    assert sorted((r.unique_id, r.date.day) for r in S._changeable(spark, result, 5, rows, start)[0].collect()) == [("M1", 20), ("M2", 20)]

@@ -117,8 +117,7 @@ def start_daily_energy(stream: DataFrame, result_path: str, checkpoint: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("y", R.nan_to_null(F.col("y"))).withColumn("date", F.to_date("timestamp"))
-        write_batch(rows.where(on_time(rows)).select(*READING_COLUMNS, "date"), f"{result_path}/ontime", batch_id,
-                    partition_by=["date"])
+        _land_on_time(rows.where(on_time(rows)).select(*READING_COLUMNS, "date"), result_path, batch_id)
         write_batch(rows.where(~on_time(rows)).groupBy("unique_id", "date").agg(F.count(F.lit(1)).alias("late_rows")),
                     f"{result_path}/late", batch_id)
         write_batch(batch.agg(F.max("arrived_at").alias("arrived")), f"{result_path}/progress", batch_id)
@@ -141,6 +140,11 @@ def start_daily_energy(stream: DataFrame, result_path: str, checkpoint: str,
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def _land_on_time(timely: DataFrame, result_path: str, batch_id: int) -> None:
+    # one file per date, however many tasks read the batch
+    write_batch(timely.repartition("date"), f"{result_path}/ontime", batch_id, partition_by=["date"])
+
+
 def _on_time_rows(spark: SparkSession, result_path: str) -> DataFrame:
     from ..sources.readings import METER_READINGS_SCHEMA
 
@@ -207,7 +211,7 @@ def start_gap_alerts(stream: DataFrame, result_path: str, checkpoint: str, min_s
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("y", R.nan_to_null(F.col("y"))).withColumn("date", F.to_date("timestamp"))
         timely = rows.where(on_time(rows)).select(*READING_COLUMNS, "date")
-        write_batch(timely, f"{result_path}/ontime", batch_id, partition_by=["date"])
+        _land_on_time(timely, result_path, batch_id)
         write_batch(batch.agg(F.max("arrived_at").alias("arrived")), f"{result_path}/progress", batch_id)
         closed, before = _closed_dates(spark, result_path, batch_id)
         if closed is None:
@@ -264,13 +268,14 @@ def read_gap_alerts(spark: SparkSession, result_path: str) -> DataFrame:
 
 
 def _closable_features(rows: DataFrame, bounds: DataFrame | None, closed_through: Column | None,
-                       params: DailyParams) -> tuple[DataFrame, DataFrame | None]:
+                       params: DailyParams, days_path: str) -> tuple[DataFrame, DataFrame | None]:
     """Features of complete days whose own data and neighbours can no longer change.
 
     A day qualifies when the next day is closed and, if its last slot is filled
     from a later reading, that reading lies in a closed day.  With
     ``closed_through`` NULL every complete day qualifies (the stream has ended).
-    Also returns the complete days still waiting for a later reading.
+    Also returns the complete days still waiting for a later reading; both are
+    taken from the complete days, which are written under ``days_path``.
     """
     n = params.slots
     days = R.grid_days(rows, params.step_minutes, "reading_id", interpolate=False, bounds=bounds)
@@ -282,8 +287,9 @@ def _closable_features(rows: DataFrame, bounds: DataFrame | None, closed_through
         needs_forward = F.get(F.col("v_raw"), F.lit(n - 1)).isNull()
         head_date = F.date_from_unix_date(F.floor(F.col("next_head.g") / n).cast("int"))
         forward_known = ~needs_forward | (F.col("next_head").isNotNull() & (head_date <= closed_through))
-        waiting = complete.where(next_day_closed & ~forward_known).select("unique_id", "date")
-        complete = complete.where(next_day_closed & forward_known)
+        closed = write_table(complete.where(next_day_closed).withColumn("final", forward_known), days_path)
+        waiting = closed.where("NOT final").select("unique_id", "date")
+        complete = closed.where("final")
     profiles = R.profiles_from_days(complete, n)
     return D.daily_features(profiles, params), waiting
 
@@ -296,8 +302,9 @@ def start_daily_features(stream: DataFrame, result_path: str, checkpoint: str, p
     (partitioned by date), the meters' first and last reading times under
     ``<result_path>/bounds`` and its latest arrival time, then recomputes only
     the dates that can still change: from the day before the first day that
-    became closable (or the first day still waiting for a later reading)
-    onwards, read through date-partition pruning.  Days that became final and
+    became closable onwards, and for meters with days still waiting for a later
+    reading from the day before the first of those, read through date-partition
+    pruning.  Days that became final and
     were not written before are appended to ``<result_path>/features``.
     """
     spark = stream.sparkSession
@@ -305,7 +312,7 @@ def start_daily_features(stream: DataFrame, result_path: str, checkpoint: str, p
     def process(batch: DataFrame, batch_id: int) -> None:
         timely = batch.withColumn("y", R.nan_to_null(F.col("y"))).where(on_time(batch)) \
             .select(*READING_COLUMNS).withColumn("date", F.to_date("timestamp"))
-        write_batch(timely, f"{result_path}/ontime", batch_id, partition_by=["date"])
+        _land_on_time(timely, result_path, batch_id)
         write_batch(timely.groupBy("unique_id").agg(F.min("timestamp").alias("first_ts"),
                                                      F.max("timestamp").alias("last_ts")),
                     f"{result_path}/bounds", batch_id)
@@ -325,6 +332,24 @@ def _meter_bounds(spark: SparkSession, result_path: str, step_minutes: int) -> D
                       global_slot(F.col("last_ts"), step_minutes).alias("g_hi"))
 
 
+def _changeable(spark: SparkSession, result_path: str, batch_id: int, rows: DataFrame,
+                start: Column) -> tuple[DataFrame, Column]:
+    """Rows from ``start`` on, earlier ones of meters with days that wait for a later reading, and the first date of all.
+
+    A waiting day needs its meter's rows from the day before it on, and no other meter's.
+    """
+    recent = rows.where(F.col("date") >= start)
+    if not list_dirs(spark, f"{result_path}/waiting"):
+        return recent, start
+    waiting = read_batches(spark, f"{result_path}/waiting", "unique_id string, date date").where(F.col("batch") == batch_id - 1)
+    meters = waiting.groupBy("unique_id").agg(F.date_sub(F.min("date"), 1).alias("since"))
+    oldest = meters.agg(F.min("since")).first()[0]
+    if oldest is None:
+        return recent, start
+    earlier = rows.where((F.col("date") < start) & (F.col("date") >= F.lit(oldest))).join(meters, "unique_id")
+    return recent.unionByName(earlier.where("date >= since").select(*rows.columns)), F.least(start, F.lit(oldest))
+
+
 def _emit(spark: SparkSession, result_path: str, params: DailyParams, batch_id: int, final: bool) -> None:
     from ..sources.readings import METER_READINGS_SCHEMA
 
@@ -332,6 +357,7 @@ def _emit(spark: SparkSession, result_path: str, params: DailyParams, batch_id:
     rows = read_batches(spark, f"{result_path}/ontime", schema)
     closed_through = None
     bounds = None
+    since = None
     if not final:
         progress = read_batches(spark, f"{result_path}/progress", "arrived timestamp_ntz")
         arrivals = progress.groupBy().agg(
@@ -341,23 +367,19 @@ def _emit(spark: SparkSession, result_path: str, params: DailyParams, batch_id:
             return
         # The last fully closed date: its closing midnight is at or before the latest arrival.
         closed_through = F.date_sub(F.to_date(F.lit(arrivals["now"])), CLOSE_AFTER_DAYS)
-        # Days that can change in this batch start at the first one not closable before it,
-        # or at the oldest day still waiting for a later reading; one day earlier feeds slot 0.
-        start = F.date_sub(F.to_date(F.lit(arrivals["before"])), CLOSE_AFTER_DAYS + 1) \
-            if arrivals["before"] is not None else None
-        waiting_dir = f"{result_path}/waiting"
-        if start is not None and list_dirs(spark, waiting_dir):
-            oldest = read_batches(spark, waiting_dir, "unique_id string, date date").where(
-                F.col("batch") == batch_id - 1).agg(F.min("date")).first()[0]
-            if oldest is not None:
-                start = F.least(start, F.date_sub(F.lit(oldest), 1))
-        if start is not None:
-            rows = rows.where(F.col("date") >= start)
+        # Days that can change in this batch start at the first one not closable before it;
+        # one day earlier feeds slot 0.
+        if arrivals["before"] is not None:
+            start = F.date_sub(F.to_date(F.lit(arrivals["before"])), CLOSE_AFTER_DAYS + 1)
+            rows, since = _changeable(spark, result_path, batch_id, rows, start)
         bounds = _meter_bounds(spark, result_path, params.step_minutes)
-    features, waiting = _closable_features(rows.select(*READING_COLUMNS), bounds, closed_through, params)
+    features, waiting = _closable_features(rows.select(*READING_COLUMNS), bounds, closed_through, params,
+                                           f"{result_path}/days")
     written = f"{result_path}/features"
     if list_dirs(spark, written):
         done = read_batches(spark, written).select("unique_id", "date")
+        if since is not None:
+            done = done.where(F.col("date") >= since)
         features = features.join(done, ["unique_id", "date"], "left_anti")
         if waiting is not None:
             waiting = waiting.join(done, ["unique_id", "date"], "left_anti")
