@@ -168,6 +168,29 @@ def test_blockwise_smoothing_equals_the_fit_in_one_piece(mixed_series, period):
     assert got == {u: w for u, w in want.items() if w[0] is not None}
 
 
+@pytest.mark.parametrize("period", [0, 8])
+def test_best_smoothing_of_a_whole_series_is_the_one_with_the_least_error(period):
+    fit, rng = Smoothing(20, period), np.random.default_rng(5)
+    for n in (2 * period + 3, 400, 1501):
+        z = np.sin(np.arange(n) * math.pi / 4) + np.cumsum(rng.normal(size=n)) * 0.1
+        state, *places = fit.begin(z)
+        _, errors = fit.advance(z, state, fit.points(), *places)
+        assert fit.best(z) == np.nanargmin(errors)
+    # every point fits a steady rise without error
+    assert Smoothing(20).best(np.arange(50.0)) == 0
+
+
+def test_diverging_smoothing_of_a_long_series_never_wins(spark):
+    z = np.sin(np.arange(24_000) * math.pi / 4) + np.random.default_rng(5).normal(size=24_000)
+    rows = spark.createDataFrame([("long", t, float(v)) for t, v in enumerate(z, 1)], "unique_id string, t long, z double")
+    fit = Smoothing(20, 8, block=8192)
+    state, *places = fit.begin(z)
+    _, errors = fit.advance(z, state, fit.points(), *places)
+    assert np.isnan(errors).any()
+    best = [p[np.nanargmin(errors)] for p in fit.points()]
+    assert X.smoothing_fit(rows, fit).first().weights == pytest.approx(best)
+
+
 @pytest.mark.parametrize("period", [0, 24, 48, 96])
 def test_carried_states_take_no_more_room_than_readings(period):
     fit = Smoothing(20 if period else 100, period)
