@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -14,6 +17,7 @@ from wattframe.functions import series_math as M
 from wattframe.functions.decomposition import Decomposition
 from wattframe.functions.smoothing import Smoothing
 from wattframe.operators import series as X
+from wattframe.plans.shipping import ship_package
 
 SCHEMA = "reading_id long, unique_id string, timestamp timestamp_ntz, y double"
 
@@ -191,6 +195,14 @@ def test_diverging_smoothing_of_a_long_series_never_wins(spark):
     assert X.smoothing_fit(rows, fit).first().weights == pytest.approx(best)
 
 
+def test_jobs_side_by_side_add_the_package_once():
+    added = []
+    context = SimpleNamespace(applicationId="side by side", addPyFile=lambda path: (time.sleep(0.1), added.append(path)))
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(ship_package, [SimpleNamespace(sparkContext=context)] * 4))
+    assert len(added) == 1
+
+
 @pytest.mark.parametrize("period", [0, 24, 48, 96])
 def test_carried_states_take_no_more_room_than_readings(period):
     fit = Smoothing(20 if period else 100, period)
