@@ -172,6 +172,16 @@ def test_blockwise_smoothing_equals_the_fit_in_one_piece(mixed_series, period):
     assert got == {u: w for u, w in want.items() if w[0] is not None}
 
 
+def test_long_tables_are_sorted_by_more_tasks(spark, monkeypatch):
+    readings = frame(spark, {"a": np.arange(600.0), "b": np.arange(50.0)})
+    want = sorted(X.ordered_series(readings).collect())
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) + 5
+    monkeypatch.setattr(X, "SORTED_ROWS", 650 // tasks)
+    dealt = X.ordered_series(readings)
+    assert "RepartitionByExpression" in dealt._jdf.queryExecution().logical().toString()
+    assert sorted(dealt.collect()) == want
+
+
 @pytest.mark.parametrize("period", [0, 8])
 def test_best_smoothing_of_a_whole_series_is_the_one_with_the_least_error(period):
     fit, rng = Smoothing(20, period), np.random.default_rng(5)
