@@ -62,6 +62,32 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark):
     assert suffix_dedup.without_repeated_strings(docs.limit(0)).count() == 0
 
 
+def test_a_passage_in_very_many_texts_makes_few_rows_for_each(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SORTED_ROWS", 20)
+    rng = random.Random(5)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    passage = letters(400)
+    texts = [f"{letters(150)}{passage}{letters(150)}" for _ in range(100)]
+    made = []
+    stored = suffix_dedup.stored
+
+    def counted(df, name):
+        table = stored(df, name)
+        if name == "parted_pieces":
+            made.append(table.count())
+        return table
+
+    monkeypatch.setattr(suffix_dedup, "stored", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: tuple(r[1:]) for r in suffix_dedup.without_repeated_strings(docs).collect()}
+    assert got == dict(enumerate(_expected(texts)))
+    rows = docs.selectExpr("doc_id AS id", "doc_id AS first", "0L AS second", "CAST(text AS BINARY) AS text")
+    runs = suffix_dedup.repeated_strings(rows)
+    # every text has 201 repeated strings
+    assert runs.count() < 30 * len(texts)
+    assert made and max(made) <= 12 * len(texts)
+
+
 def test_suffixes_are_in_order():
     rng = random.Random(1)
     for _ in range(500):

@@ -13,14 +13,16 @@ together, so the array is made in parts:
    of repeated passages.  They are dealt by seed, each task sorts their suffixes
    by the difference cover algorithm (:mod:`wattframe.llm.suffix_order`), and
    neighbours that agree in SPAN bytes are repeats.
-3. Seeds with very many different pieces are not dealt to one task: their
-   strings are counted one by one, by two 64-bit hashes.
+3. Seeds with very many different pieces are not dealt to one task.  Their
+   pieces are parted by the place of the seed within a string, and the strings of
+   a part have a longer stretch in common, by which they are dealt like seeds.
+   Groups that are still too large are parted again, at last into single strings.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +49,9 @@ _DOC = "first long, second long"
 _FOUND = f"seed long, content long, copies int, {_DOC}, start int, n int"
 _CUT = f"seed long, copies int, {_DOC}, start int, text binary"
 _REPEATED = f"{_DOC}, start int, n int"
+_PART = f"part long, content long, {_CUT}"
+#: How many places of the seed make one part, round by round: a quarter of the places before, at last a single one.
+PART_PLACES = (38, 10, 3, 1)
 
 
 def _table(**columns: np.ndarray) -> pa.RecordBatch:
@@ -202,20 +207,74 @@ def _sorted_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _repeated_in(waiting)
 
 
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per string of SPAN bytes in the pieces, with two hashes."""
-    for batch in batches:
-        data, bounds = flat_bytes(batch.column(5))
-        for low in range(0, batch.num_rows, SORTED_ROWS):
-            edges = bounds[low : low + SORTED_ROWS + 1]
-            part = data[edges[0] : edges[-1]]
-            n = np.diff(edges) - SPAN + 1
-            piece = np.repeat(np.arange(len(n)), n)
-            inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            at = (edges[:-1] - edges[0])[piece] + inside
-            own = {name: batch.column(name).to_numpy()[low : low + SORTED_ROWS][piece] for name in ("copies", "first", "second", "start")}
-            hashes = {f"hash{k}": _string_hashes(part, SPAN, b)[at].view(np.int64) for k, b in enumerate(_BASES)}
-            yield _table(**hashes, **own | {"start": (own["start"] + inside).astype(np.int32)})
+def _stretch_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, base: int) -> np.ndarray:
+    sums = _sums(data, base)
+    return (sums[end] - sums[start]) * _powers(base)[1][start] + (end - start).astype(np.uint64)
+
+
+def _seed_places(data: np.ndarray, bounds: np.ndarray, seed: np.ndarray) -> np.ndarray:
+    """Where each piece in ``data`` has its seed: at the first occurrence that all strings of the piece hold."""
+    size = np.diff(bounds)
+    hashes = _string_hashes(data, SEED_BYTES, _BASES[0])
+    piece = np.repeat(np.arange(len(size)), size)[: len(hashes)]
+    last_string = bounds[1:] - SPAN
+    at = np.flatnonzero((hashes == seed[piece]) & (np.arange(len(hashes)) >= last_string[piece]))
+    return at[np.unique(piece[at], return_index=True)[1]]
+
+
+def _parted(places: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Parts every piece into strings that have the seed within the same ``places``.
+
+    ``part`` is a hash of the bytes that all strings with these places hold, so equal strings are in equal parts.
+    """
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, SORTED_ROWS):
+                some = batch.slice(low, SORTED_ROWS)
+                data, bounds = flat_bytes(some.column("text"))
+                own = {name: some.column(name).to_numpy() for name in ("seed", "copies", "first", "second", "start")}
+                seed_at = _seed_places(data, bounds, own["seed"].view(np.uint64))
+                # the place of the seed in the last and in the first string of each piece
+                least, most = seed_at - (bounds[1:] - SPAN), seed_at - bounds[:-1]
+                count = most // places - least // places + 1
+                piece = np.repeat(np.arange(len(count)), count)
+                number = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + (least // places)[piece]
+                low_place, high_place = number * places, np.minimum((number + 1) * places - 1, SPAN - SEED_BYTES)
+                at = seed_at[piece]
+                begin = at - np.minimum(high_place, most[piece])
+                end = at - np.maximum(low_place, least[piece]) + SPAN
+                shared = _stretch_hashes(data, at - low_place, at - high_place + SPAN, _BASES[0])
+                taken = {name: values[piece] for name, values in own.items()}
+                view = memoryview(data)
+                yield _table(
+                    part=_mixed(_mixed(shared) + number.astype(np.uint64)).view(np.int64),
+                    content=_mixed(_stretch_hashes(data, begin, end, _BASES[1])).view(np.int64),
+                    **taken | {"start": (taken["start"] + begin - bounds[:-1][piece]).astype(np.int32)},
+                    text=pa.array([bytes(view[a:b]) for a, b in zip(begin.tolist(), end.tolist(), strict=True)], pa.binary()),
+                )
+
+    return parts
+
+
+def _crowded_out(pieces: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Repeated runs among the ``pieces`` of crowded seeds, and what is left of them in groups small enough to be sorted."""
+    repeated, small = [], []
+    for places in PART_PLACES:
+        parts = stored(pieces.mapInArrow(_parted(places), _PART), "parted_pieces")
+        if parts.isEmpty():
+            break
+        common = parts.groupBy("part").agg(F.count("*").alias("rows"), (F.min("content") != F.max("content")).alias("differ"))
+        met = parts.join(common.where("rows > 1").select("part", "differ", (F.col("rows") > SORTED_ROWS).alias("crowded")), "part")
+        place = F.struct("first", "second", "start", "seed", "text")
+        distinct = met.groupBy("part", "content", "differ", "crowded").agg(F.sum("copies").cast("int").alias("copies"), F.min(place).alias("place"))
+        # a piece with several copies is known to be repeated
+        copied = met.where("copies = 1").join(distinct.where("copies > 1").select("part", "content"), ["part", "content"], "left_semi")
+        repeated.append(copied.select("first", "second", "start", (F.octet_length("text") - (SPAN - 1)).alias("n")))
+        differing = distinct.where("differ").select("part", "crowded", "copies", "place.*")
+        small.append(differing.where("NOT crowded").select(F.col("part").alias("seed"), "copies", "first", "second", "start", "text"))
+        pieces = differing.where("crowded").select("seed", "copies", "first", "second", "start", "text")
+    return repeated, small
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
@@ -242,12 +301,10 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
 
     listed = pieces.select("crowded", "seed", "copies", "place.*")
     cut = lambda some: with_found(docs, some, "seed", "copies", "start", "n").where("found IS NOT NULL").mapInArrow(_cut, _CUT)
-    by_seed = cut(listed.where("NOT crowded")).repartition("seed").sortWithinPartitions("seed")
-    strings = cut(listed.where("crowded")).mapInArrow(_strings, f"hash0 long, hash1 long, copies int, {_DOC}, start int")
-    counted = strings.groupBy("hash0", "hash1").agg(F.count("*").alias("times")).where("times > 1")
-    one_by_one = strings.where("copies = 1").join(counted, ["hash0", "hash1"], "left_semi").withColumn("n", F.lit(1))
-    columns = ("first", "second", "start", "n")
-    return settled.select(*columns).union(by_seed.mapInArrow(_sorted_out, _REPEATED)).union(one_by_one.select(*columns))
+    crowded = stored(listed.where("crowded"), "crowded_pieces")
+    repeated, small = ([], []) if crowded.isEmpty() else _crowded_out(cut(crowded))
+    by_seed = reduce(DataFrame.union, small, cut(listed.where("NOT crowded"))).repartition("seed").sortWithinPartitions("seed")
+    return reduce(DataFrame.union, repeated, settled.select("first", "second", "start", "n")).union(by_seed.mapInArrow(_sorted_out, _REPEATED))
 
 
 def with_found(docs: DataFrame, found: DataFrame, *columns: str) -> DataFrame:
