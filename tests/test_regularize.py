@@ -36,6 +36,16 @@ def test_interpolation_crosses_midnight(spark):
     assert grid[datetime(2023, 5, 2, 0)] == 5.0
 
 
+def test_readings_of_large_tables_are_deduplicated_in_more_tasks(spark, monkeypatch):
+    df = series(spark, range(300)).unionByName(series(spark, range(300, 600)).withColumn("reading_id", F.col("reading_id") + 300))
+    want = sorted(R.dedupe_readings(df).collect())
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) + 5
+    monkeypatch.setattr(R, "TASK_ROWS", 600 // tasks)
+    got = R.dedupe_readings(df)
+    assert "RepartitionByExpression" in got._jdf.queryExecution().logical().toString()
+    assert sorted(got.collect()) == want and len(want) == 300
+
+
 def test_first_delivery_wins_even_when_missing(spark):
     rows = [(1, "m", T0, None), (2, "m", T0, 5.0), (3, "m", T0 + timedelta(hours=1), 2.0)]
     df = spark.createDataFrame(rows, SCHEMA)
