@@ -106,3 +106,16 @@ def test_groups_larger_than_one_suffix_array_stay_whole(monkeypatch):
     )
     found = [doc for part in suffix_dedup._sorted_out(iter([batch])) for doc in part.column(0).to_pylist()]
     assert sorted(found) == [0, 1, 3, 4]
+
+
+def test_only_texts_with_crowded_pieces_are_shuffled_for_them(spark):
+    docs = spark.range(50).selectExpr("id", "id AS first", "0L AS second", "CAST(CAST(id AS STRING) AS BINARY) AS text")
+    pieces = spark.createDataFrame([(7, 0), (7, 0), (9, 0)], "first long, second long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        held = suffix_dedup._holding(docs, pieces)
+        assert sorted(r.id for r in held.collect()) == [7, 9]
+        assert "SortMergeJoin" not in held._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

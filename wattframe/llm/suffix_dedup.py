@@ -41,6 +41,8 @@ _BYTES_AT_ONCE = 1 << 20
 #: Rows of one seed up to which its pieces are sorted in one task, and bytes sorted at once; the rows' pieces fit in these.
 SORTED_ROWS = 1024
 SORTED_BYTES = 1 << 19
+#: Texts whose keys every task gets, so that only these texts are shuffled and not all.
+FEW_TEXTS = 1 << 20
 #: Bases of two independent polynomial hashes.
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 _PLACE_BITS = np.uint64(21)
@@ -277,6 +279,12 @@ def _crowded_out(pieces: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
     return repeated, small
 
 
+def _holding(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The texts that hold any of the stored ``pieces``, picked out where they are read if the pieces are in few texts."""
+    keys = pieces.select("first", "second").distinct()
+    return docs.join(F.broadcast(keys), ["first", "second"], "left_semi") if keys.count() <= FEW_TEXTS else docs
+
+
 def repeated_strings(docs: DataFrame) -> DataFrame:
     """Runs (``first``, ``second``, ``start``, ``n``) of strings of SPAN bytes that also start anywhere else.
 
@@ -300,9 +308,9 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     settled = met.where("copies = 0 OR NOT differ").union(copied)
 
     listed = pieces.select("crowded", "seed", "copies", "place.*")
-    cut = lambda some: with_found(docs, some, "seed", "copies", "start", "n").where("found IS NOT NULL").mapInArrow(_cut, _CUT)
+    cut = lambda some, texts=docs: with_found(texts, some, "seed", "copies", "start", "n").where("found IS NOT NULL").mapInArrow(_cut, _CUT)
     crowded = stored(listed.where("crowded"), "crowded_pieces")
-    repeated, small = ([], []) if crowded.isEmpty() else _crowded_out(cut(crowded))
+    repeated, small = ([], []) if crowded.isEmpty() else _crowded_out(cut(crowded, _holding(docs, crowded)))
     by_seed = reduce(DataFrame.union, small, cut(listed.where("NOT crowded"))).repartition("seed").sortWithinPartitions("seed")
     return reduce(DataFrame.union, repeated, settled.select("first", "second", "start", "n")).union(by_seed.mapInArrow(_sorted_out, _REPEATED))
 
