@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
@@ -16,6 +17,7 @@ from tests import whole_series as W
 from wattframe.functions import series_math as M
 from wattframe.functions.decomposition import Decomposition
 from wattframe.functions.smoothing import Smoothing
+from wattframe.operators import regularize
 from wattframe.operators import series as X
 from wattframe.plans.shipping import ship_package
 
@@ -182,6 +184,17 @@ def test_long_tables_are_sorted_by_more_tasks(spark, monkeypatch):
     assert sorted(dealt.collect()) == want
 
 
+def test_series_of_long_tables_are_transformed_by_more_tasks(spark, monkeypatch):
+    z = X.standardize_series(frame(spark, {name: np.arange(60.0) % 7 for name in "abcdefghij"}))
+    want = sorted(X.spectral_entropy(z).collect())
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism) + 5
+    monkeypatch.setattr(regularize, "TASK_ROWS", 600 // tasks)
+    dealt = X.spectral_entropy(z)
+    plan = dealt._jdf.queryExecution().logical().toString()
+    assert re.search(rf"RepartitionByExpression \[unique_id#\d+\], {600 // (600 // tasks)}\b", plan)
+    assert sorted(dealt.collect()) == want
+
+
 @pytest.mark.parametrize("period", [0, 8])
 def test_best_smoothing_of_a_whole_series_is_the_one_with_the_least_error(period):
     fit, rng = Smoothing(20, period), np.random.default_rng(5)
