@@ -109,3 +109,17 @@ def test_readings_are_not_sorted_to_drop_flat_days(spark):
         assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_few_stored_flat_days_leave_the_readings_where_they_are(spark):
+    rows = [(i, "m", datetime(2023, 5, 1 + i // 3), float(i)) for i in range(9)]
+    df = spark.createDataFrame(rows, "reading_id long, unique_id string, timestamp timestamp_ntz, y double")
+    flat = spark.createDataFrame([("m", rows[0][2].date())], "unique_id string, date date")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = Q.drop_flat_days(df, flat, stored=True)
+        assert sorted(r.reading_id for r in kept.collect()) == list(range(3, 9))
+        assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
